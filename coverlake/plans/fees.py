@@ -34,7 +34,7 @@ def policy_fees(versions: DataFrame) -> DataFrame:
                     F.coalesce(F.col("f.amount"), F.lit(0)).alias("amount")))
 
 
-def billing_fees(fees: DataFrame, terms: DataFrame, codes: DataFrame) -> DataFrame:
+def billing_fees(fees: DataFrame, terms: DataFrame, codes: DataFrame, keep_account: bool = False) -> DataFrame:
     """Paid account and statement fees of accounts with an active term."""
     active = terms.where(F.col("policy_condition") == ACTIVE_CONDITION).select("account_number").distinct()
     account = ((F.col("source") == "ACCOUNT") & F.col("fee_code").isin(ACCOUNT_FEE_CODES)
@@ -45,7 +45,8 @@ def billing_fees(fees: DataFrame, terms: DataFrame, codes: DataFrame) -> DataFra
     f = f.join(active, "account_number", "left_semi")
     short = code_lookup(codes, "FEE", "category", "short_code")
     f = f.join(short, f["fee_code"].cast("string") == short["code"], "left")
-    return f.select(F.col("paid_date").alias("fee_date"),
+    extra = ["account_number"] if keep_account else []
+    return f.select(*extra, F.col("paid_date").alias("fee_date"),
                     F.when(F.col("source") == "ACCOUNT", F.lit("Billing")).otherwise(F.lit("Statement")).alias("fee_source"),
                     F.col("short_code").alias("fee_code"), "amount")
 
