@@ -185,3 +185,18 @@ def earned_unearned_as_of(spark: SparkSession, folder: str, as_of: str = DEFAULT
     plan, location, units and commission."""
     t = Tables(spark, folder)
     return earned_unearned(t.policy_versions, t.coverage_premiums, t.billing_terms, t.code_values, as_of)
+
+
+# Reference SQL (DuckDB dialect) stating what the billing plan label returns, used to test it.
+BILLING_PLAN_LABEL_SQL = """
+SELECT t.policy_num,
+       CASE WHEN bool_or(coalesce(c.description = 'Settlement Deduction', false)) THEN 'Settlement Deduction'
+            WHEN bool_or(coalesce(c.description IN ('Monthly', 'Weekly') OR contains(c.description, 'Direct Bill'), false))
+            THEN 'Direct Bill'
+            ELSE '' END AS billing_plan,
+       count(*) AS terms
+FROM billing_terms t
+LEFT JOIN (SELECT code, max(description) AS description FROM code_values WHERE code_type = 'PAY_PLAN' GROUP BY code) c
+       ON c.code = CAST(t.pay_plan AS VARCHAR)
+GROUP BY t.policy_num
+"""

@@ -60,3 +60,36 @@ def claim_measures_by_month(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     out = claim_measures(t.claim_postings, t.code_values)
     return out.withColumnRenamed("period_start", "month").drop("period_end")
+
+
+# Reference SQL (DuckDB dialect) stating what the monthly claims measures return, used to test them.
+CLAIM_MEASURES_BY_MONTH_SQL = """
+WITH p AS (
+  SELECT CAST(date_trunc('month', cp.acc_date) AS DATE) AS month, cp.company,
+         CASE WHEN cp.lob = 'PA' THEN 'PPA' ELSE cp.lob END AS lob, cp.policy_state,
+         CASE WHEN cp.cov_stat_code = 'LIA' THEN cp.cov_code ELSE cp.cov_stat_code END AS cov,
+         cp.amount, t.category
+  FROM claim_postings cp
+  JOIN (SELECT code, max(category) AS category FROM code_values WHERE code_type = 'POSTING_TYPE' GROUP BY code) t
+    ON t.code = cp.opr_type
+  WHERE cp.sup_valid = '1' AND cp.rev_trans_flg = '0' AND (cp.approval_status IS NULL OR cp.approval_status = 'A')
+    AND cp.company IN (SELECT code FROM code_values WHERE code_type = 'COMPANY' AND is_valid)),
+s AS (
+  SELECT month, company, lob, policy_state,
+         CASE WHEN cov = 'UMBI' THEN 'UMB' WHEN cov = 'UMPD' THEN 'UMP' ELSE cov END AS coverage,
+         sum(CASE WHEN category = 'R' THEN amount ELSE 0 END) AS r, sum(CASE WHEN category = 'C' THEN amount ELSE 0 END) AS c,
+         sum(CASE WHEN category = 'V' THEN amount ELSE 0 END) AS v, sum(CASE WHEN category = 'N' THEN amount ELSE 0 END) AS n,
+         sum(CASE WHEN category = '%' THEN amount ELSE 0 END) AS pct, sum(CASE WHEN category = '^' THEN amount ELSE 0 END) AS hat,
+         sum(CASE WHEN category = 'P' THEN amount ELSE 0 END) AS p, sum(CASE WHEN category = '1' THEN amount ELSE 0 END) AS p1,
+         sum(CASE WHEN category = 'E' THEN amount ELSE 0 END) AS e, sum(CASE WHEN category = '2' THEN amount ELSE 0 END) AS e2,
+         sum(CASE WHEN category = 'S' THEN amount ELSE 0 END) AS s, sum(CASE WHEN category = '3' THEN amount ELSE 0 END) AS s3,
+         sum(CASE WHEN category = 'X' THEN amount ELSE 0 END) AS x, sum(CASE WHEN category = '4' THEN amount ELSE 0 END) AS x4,
+         sum(CASE WHEN category = 'Y' THEN amount ELSE 0 END) AS y, sum(CASE WHEN category = '5' THEN amount ELSE 0 END) AS y5
+  FROM p GROUP BY 1, 2, 3, 4, 5)
+SELECT month, company, lob, policy_state, coverage,
+       CAST((r - c) + (v - n) + (pct - hat) - ((s - s3) + (x - x4) + (y - y5)) AS DECIMAL(18,2)) AS incurred,
+       CAST((p - p1) + (e - e2) - ((s - s3) + (x - x4) + (y - y5)) AS DECIMAL(18,2)) AS paid,
+       CAST((p - p1) - ((s - s3) + (x - x4) + (y - y5)) AS DECIMAL(18,2)) AS paid_loss,
+       CAST(e - e2 AS DECIMAL(18,2)) AS paid_expense
+FROM s
+"""

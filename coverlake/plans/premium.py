@@ -246,3 +246,21 @@ def inforce_at_month_end(spark: SparkSession, folder: str, first_month: str = DE
     t = Tables(spark, folder)
     return _monthly(inforce(t.policy_versions, t.coverage_premiums,
                             month_periods(spark, first_month, last_month)))
+
+
+# Reference SQL (DuckDB dialect) stating what monthly written premium returns, used to test it.
+WRITTEN_PREMIUM_BY_MONTH_SQL = """
+WITH j AS (
+  SELECT CAST(date_trunc('month', greatest(CAST(timezone('UTC', v.txn_date) AS DATE), v.txn_effective_date)) AS DATE) AS month,
+         v.company, upper(trim(v.product)) AS policy_type, v.state AS policy_state,
+         CASE WHEN c.coverage = 'UMBI' THEN 'UMB' WHEN c.coverage = 'UMPD' THEN 'UMP' ELSE c.coverage END AS coverage,
+         coalesce(c.effective_premium, 0) AS prem, v.txn_type
+  FROM policy_versions v
+  JOIN (SELECT DISTINCT * FROM coverage_premiums) c ON c.policy_ref = v.policy_ref
+  WHERE v.txn_status = 'Committed')
+SELECT month, company, policy_type, policy_state, coverage,
+       CAST(sum(CASE WHEN txn_type <> 'Cancellation' THEN prem ELSE 0 END) AS DECIMAL(18,2)) AS grosswritten,
+       CAST(sum(CASE WHEN txn_type <> 'Cancellation' THEN prem ELSE 0 END) - sum(prem) AS DECIMAL(18,2)) AS cancelled,
+       CAST(sum(prem) AS DECIMAL(18,2)) AS netwritten
+FROM j GROUP BY 1, 2, 3, 4, 5
+"""

@@ -470,3 +470,44 @@ def approx_premium_quantiles(spark: SparkSession, folder: str, accuracy: int = 1
             .select("coverage", "rows", F.col("q")[0].cast(MONEY).alias("p50"), F.col("q")[1].cast(MONEY).alias("p90"),
                     F.col("min_premium").cast(MONEY), F.col("max_premium").cast(MONEY)))
 
+
+
+# Reference SQL (DuckDB dialect) stating what some reports return, used to test them.
+
+PARSE_POLICY_NUMBERS_SQL = """
+SELECT policy_number,
+       substr(policy_number, 1, 2) AS state,
+       substr(policy_number, 1, 4) AS prefix,
+       substr(split_part(policy_number, '-', 1), 5) AS serial,
+       split_part(policy_number, '-', 1) AS base_number,
+       CASE WHEN strpos(policy_number, '-') = 0 THEN 0
+            WHEN regexp_full_match(substr(policy_number, strpos(policy_number, '-') + 1), '[0-9]+')
+            THEN TRY_CAST(substr(policy_number, strpos(policy_number, '-') + 1) AS INTEGER) END AS term
+FROM (SELECT DISTINCT policy_number FROM policy_versions)
+"""
+
+ACCOUNT_LATEST_TERM_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY account_number, policy_num ORDER BY effective_date DESC, term_id DESC) AS rn,
+         count(*) OVER (PARTITION BY account_number, policy_num) AS terms
+  FROM billing_terms)
+SELECT r.account_number, r.policy_num, r.term_id, r.effective_date, r.expiration_date, r.pay_plan, r.policy_condition,
+       r.terms, a.branch
+FROM ranked r LEFT JOIN billing_accounts a ON a.account_number = r.account_number
+WHERE r.rn = 1
+"""
+
+ACTIVE_POLICIES_SQL = """
+SELECT policy_number, count(*) AS current_rows, coalesce(bool_or(is_non_owner), false) AS non_owner
+FROM policy_versions
+WHERE is_current
+GROUP BY policy_number
+HAVING bool_or(policy_status IS NULL OR policy_status NOT IN (
+        'Policy Cancelled', 'Renewed', 'Expired', 'Renewal-Offered', 'Policy In Force-Renewal', 'Application',
+        'Rescind Request Pending Approval', 'Reinstate Initiated', 'Reinstatement Request Pending Approval',
+        'Reinstatement Request Rejected', 'Reinstatement Request On Hold', 'Reinstatement Signature Pending',
+        'Reinstatement Signature Completed', 'Reinstatement Initiated - Payment Pending',
+        'Reinstatement Initiated - Payment Received', 'Renewal Expired', 'Renewal Offered - Payment Pending',
+        'Renewal Offered - Pending Approval', 'Renewal-Offered Expired', 'Renewal-Offered Initiated'))
+   AND NOT coalesce(bool_or(policy_status = 'Policy Cancelled'), false)
+"""
