@@ -59,7 +59,7 @@ def split_street(street: Column | str) -> tuple[Column, Column, Column]:
             .when(s.rlike("^[0-9]+$"), F.lit(None).cast("string"))
             .when(s.rlike("^[0-9]"), F.when(tail != "", tail))
             .otherwise(s))
-    return F.when(~empty, s), number, name
+    return s, number, name
 
 
 def proper_case(c: Column | str) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverlake.functions.text import (base_number, insured_full_name, join_names, policy_prefix,
+from coverlake.functions.text import (base_number, insured_full_name, policy_prefix,
                                       policy_state, policy_type, proper_case, renewal_term, split_street)
 from coverlake.operators.relational import code_lookup, latest_per_key
 from coverlake.sources.tables import Tables
@@ -300,7 +300,7 @@ def call_list(versions: DataFrame, as_of: str) -> DataFrame:
     v = versions.where(F.col("is_current") & F.col("policy_status").isin(CALL_LIST_STATUSES)
                        & (F.col("txn_effective_date") >= F.date_sub(F.lit(as_of).cast("date"), 30)))
     phones = v.select("*", F.explode(F.filter("communications", lambda e: e["type"] == "Phone")).alias("c"))
-    name = proper_case(join_names(F.col("insured.first_name"), F.col("insured.last_name")))
+    name = proper_case(F.concat_ws(" ", F.col("insured.first_name"), F.col("insured.last_name")))
     return phones.select("policy_number", "policy_status", "effective_date", "expiration_date", "txn_effective_date",
                          "reason", name.alias("insured_name"), F.col("c.value").alias("phone"), "agent_code").distinct()
 

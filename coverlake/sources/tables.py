@@ -12,9 +12,16 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverlake.session import use_job_settings
+
 
 def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Scan one table by folder and name (projection and filters push down)."""
+    """Scan one table by folder and name (projection and filters push down).
+
+    Jobs compute calendar dates of instants in UTC and rely on adaptive
+    execution, so reading a job's input applies those session settings.
+    """
+    use_job_settings(spark)
     return spark.read.format(fmt).load(f"{folder.rstrip('/')}/{name}.{fmt}")
 
 

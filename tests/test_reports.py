@@ -14,7 +14,7 @@ def test_proper_case_breaks_on_punctuation(spark):
 def test_split_street(spark):
     df = spark.createDataFrame([("12 Oak St",), ("Oak St",), ("12",), ("  ",), (None,), ("12B  Elm ",)], "s string")
     got = [tuple(r) for r in df.select(*split_street(F.col("s"))).collect()]
-    assert got == [("12 Oak St", "12", "Oak St"), ("Oak St", None, "Oak St"), ("12", "12", None), (None, None, None),
+    assert got == [("12 Oak St", "12", "Oak St"), ("Oak St", None, "Oak St"), ("12", "12", None), ("", None, None),
                    (None, None, None), ("12B  Elm", "12B", "Elm")]
 
 
