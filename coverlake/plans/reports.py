@@ -511,3 +511,20 @@ HAVING bool_or(policy_status IS NULL OR policy_status NOT IN (
         'Renewal Offered - Pending Approval', 'Renewal-Offered Expired', 'Renewal-Offered Initiated'))
    AND NOT coalesce(bool_or(policy_status = 'Policy Cancelled'), false)
 """
+
+SPLIT_INSURED_STREETS_SQL = """
+WITH s AS (SELECT policy_ref, trim(insured.street) AS street FROM policy_versions)
+SELECT policy_ref, street,
+       CASE WHEN street IS NULL OR street = '' THEN NULL
+            WHEN regexp_full_match(street, '[0-9]+') THEN street
+            WHEN regexp_matches(street, '^[0-9]')
+            THEN CASE WHEN strpos(street, ' ') > 0 THEN substr(street, 1, strpos(street, ' ') - 1) ELSE street END
+       END AS street_number,
+       CASE WHEN street IS NULL OR street = '' THEN NULL
+            WHEN regexp_full_match(street, '[0-9]+') THEN NULL
+            WHEN regexp_matches(street, '^[0-9]')
+            THEN CASE WHEN strpos(street, ' ') > 0 THEN nullif(trim(substr(street, strpos(street, ' ') + 1)), '') END
+            ELSE street
+       END AS street_name
+FROM s
+"""
