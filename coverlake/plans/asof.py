@@ -200,3 +200,22 @@ LEFT JOIN (SELECT code, max(description) AS description FROM code_values WHERE c
        ON c.code = CAST(t.pay_plan AS VARCHAR)
 GROUP BY t.policy_num
 """
+
+COVERAGE_GROUP_PREMIUM_SQL = """
+WITH k AS (SELECT *, row_number() OVER (PARTITION BY policy_number ORDER BY txn_number DESC, policy_ref DESC) AS rn
+           FROM policy_versions WHERE txn_status = 'Committed' AND txn_effective_date < DATE '2025-09-30'),
+v AS (SELECT policy_number, policy_ref FROM k WHERE rn = 1 AND upper(trim(product)) = 'CA'),
+c AS (SELECT policy_ref,
+        sum(CASE WHEN coverage IN ('AutoLiability', 'HiredAuto', 'NonOwnedAuto', 'MedicalPayments', 'UM-UIM') THEN annual_premium ELSE 0 END) AS al,
+        sum(CASE WHEN coverage IN ('Collision', 'Comp', 'HiredPD') THEN annual_premium ELSE 0 END) AS pd,
+        sum(CASE WHEN coverage IN ('GeneralLiability', 'WarehouseGL') THEN annual_premium ELSE 0 END) AS gl,
+        sum(CASE WHEN coverage IN ('Cargo') THEN annual_premium ELSE 0 END) AS im,
+        sum(CASE WHEN coverage IN ('PIP') THEN annual_premium ELSE 0 END) AS pip
+      FROM (SELECT DISTINCT * FROM coverage_premiums) GROUP BY policy_ref)
+SELECT v.policy_number, v.policy_ref,
+       CAST(coalesce(c.al, 0) AS DECIMAL(18,2)) AS al, CAST(coalesce(c.pd, 0) AS DECIMAL(18,2)) AS pd,
+       CAST(coalesce(c.gl, 0) AS DECIMAL(18,2)) AS gl, CAST(coalesce(c.im, 0) AS DECIMAL(18,2)) AS im,
+       CAST(coalesce(c.pip, 0) AS DECIMAL(18,2)) AS pip,
+       CAST(coalesce(c.al, 0) + coalesce(c.pd, 0) + coalesce(c.gl, 0) + coalesce(c.im, 0) + coalesce(c.pip, 0) AS DECIMAL(18,2)) AS total
+FROM v LEFT JOIN c ON c.policy_ref = v.policy_ref
+"""

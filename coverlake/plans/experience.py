@@ -22,7 +22,7 @@ from coverlake.operators.relational import latest_per_key
 from coverlake.plans import claims as claims_
 from coverlake.plans import fees as fees_
 from coverlake.plans import premium
-from coverlake.session import run_dir
+from coverlake.session import materialize, run_dir
 from coverlake.sources.tables import Tables, read_path, replace_partitions
 
 MONEY = "decimal(18,2)"
@@ -86,11 +86,12 @@ def stacked_measures(t: Tables, periods: DataFrame) -> DataFrame:
     """All experience measures per period and group, zero where a source has no rows."""
     v, c = t.policy_versions, t.coverage_premiums
     point = periods.where(F.col("date_range") == 1)
+    rows = materialize(t.spark, premium.version_coverages(v, c))
     parts = [
-        premium.written_premium(v, c, periods),
-        premium.commission(v, c, periods),
-        premium.earned_premium(v, c, periods).withColumnRenamed("earned_prem", "EarnedPrem"),
-        premium.unearned_premium(v, c, point).withColumnRenamed("unearned_prem", "UnearnedPrem"),
+        premium.written_premium(v, c, periods, rows),
+        premium.commission(v, c, periods, rows),
+        premium.earned_premium(v, c, periods, rows).withColumnRenamed("earned_prem", "EarnedPrem"),
+        premium.unearned_premium(v, c, point, rows).withColumnRenamed("unearned_prem", "UnearnedPrem"),
         premium.inforce(v, c, point),
         claims_.claim_measures(t.claim_postings, t.code_values, periods)
         .withColumnRenamed("lob", "policy_type").withColumnRenamed("incurred", "Incurred")
@@ -177,9 +178,10 @@ def premium_and_paid_loss(spark: SparkSession, folder: str, as_of: str = "2026-0
     t = Tables(spark, folder)
     periods = p4_periods(spark, as_of)
     v, c = t.policy_versions, t.coverage_premiums
+    rows = materialize(spark, premium.version_coverages(v, c))
     parts = [
-        premium.written_premium(v, c, periods).drop("cancelled"),
-        premium.commission(v, c, periods),
+        premium.written_premium(v, c, periods, rows).drop("cancelled"),
+        premium.commission(v, c, periods, rows),
         claims_.claim_measures(t.claim_postings, t.code_values, periods).withColumnRenamed("lob", "policy_type")
         .drop("incurred", "paid"),
     ]

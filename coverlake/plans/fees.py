@@ -65,3 +65,25 @@ def fee_income_by_month(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     out = fee_income(t.policy_versions, t.billing_fees, t.billing_terms, t.code_values)
     return out.withColumnRenamed("period_start", "month").drop("period_end")
+
+
+# Reference SQL (DuckDB dialect) stating what monthly fee income returns, used to test it.
+FEE_INCOME_BY_MONTH_SQL = """
+WITH pol AS (
+  SELECT CAST(date_trunc('month', CAST(timezone('UTC', txn_date) AS DATE)) AS DATE) AS month, 'Policy' AS fee_source,
+         CASE WHEN f.code = 'NSDTRAVELCLUB' THEN 'ADD' ELSE f.code END AS fee_code, coalesce(f.amount, 0) AS amount
+  FROM (SELECT txn_date, unnest(fees_and_taxes) AS f FROM policy_versions WHERE txn_status = 'Committed')
+  WHERE f.code <> 'INSFEE'),
+fee AS (SELECT code, max(category) AS category FROM code_values WHERE code_type = 'FEE' GROUP BY code),
+bill AS (
+  SELECT CAST(date_trunc('month', b.paid_date) AS DATE) AS month,
+         CASE WHEN b.source = 'ACCOUNT' THEN 'Billing' ELSE 'Statement' END AS fee_source, fee.category AS fee_code, b.amount
+  FROM billing_fees b LEFT JOIN fee ON fee.code = CAST(b.fee_code AS VARCHAR)
+  WHERE b.paid_date IS NOT NULL
+    AND b.account_number IN (SELECT account_number FROM billing_terms WHERE policy_condition = 1)
+    AND ((b.source = 'ACCOUNT' AND b.fee_code IN (5, 2, 4) AND b.is_valid = 1 AND b.is_waived = 0)
+      OR (b.source = 'STATEMENT' AND b.fee_code IN (1, 3) AND b.is_valid = 1 AND b.is_waived = 0 AND b.is_reversed = 0)))
+SELECT month, fee_source, fee_code, CAST(sum(amount) AS DECIMAL(18,2)) AS amount
+FROM (SELECT * FROM pol UNION ALL SELECT * FROM bill)
+GROUP BY 1, 2, 3
+"""

@@ -59,9 +59,13 @@ def version_coverages(versions: DataFrame, coverages: DataFrame, unit_required:
     c = distinct_coverages(coverages).select(
         "policy_ref", "unit_id", "coverage", F.col("annual_premium").alias("cov_annual_premium"),
         F.col("effective_premium").alias("cov_effective_premium"))
-    if unit_required:
-        c = c.where(F.col("unit_id").isNotNull())
-    return v.join(c, "policy_ref", "inner")
+    rows = v.join(c, "policy_ref", "inner")
+    return rows.where(F.col("unit_id").isNotNull()) if unit_required else rows
+
+
+def vehicle_rows(rows: DataFrame) -> DataFrame:
+    """Joined rows that name a vehicle (the segment-based measures need one)."""
+    return rows.where(F.col("unit_id").isNotNull())
 
 
 def group_columns(df: DataFrame) -> list[Column]:
@@ -76,9 +80,13 @@ def booking_date(df_booked: Column, effective: Column) -> Column:
 
 # ---------------------------------------------------------------- written premium and commission
 
-def written_premium(versions: DataFrame, coverages: DataFrame, periods: DataFrame | None = None) -> DataFrame:
-    """Gross, cancelled and net written premium per period (default: booking month) and group."""
-    rows = version_coverages(versions, coverages)
+def written_premium(versions: DataFrame, coverages: DataFrame, periods: DataFrame | None = None,
+                    rows: DataFrame | None = None) -> DataFrame:
+    """Gross, cancelled and net written premium per period (default: booking month) and group.
+
+    ``rows`` may pass ``version_coverages(versions, coverages)`` computed once for several measures.
+    """
+    rows = version_coverages(versions, coverages) if rows is None else rows
     rows, pcols = periodize(rows, periods, booking_date(F.col("booked_date"), F.col("txn_effective_date")))
     prem = F.coalesce(F.col("cov_effective_premium"), F.lit(0))
     out = (rows.groupBy(*pcols, *group_columns(rows))
@@ -98,13 +106,15 @@ def commission_rate(coverage: Column, agent_commission: Column) -> Column:
     cls = (F.when(coverage.isin(LIABILITY_CLASS_COVERAGES), F.lit("LBO"))
            .when(coverage.isin(PHYSICAL_CLASS_COVERAGES), F.lit("LBP")))
     matching = F.filter(rates, lambda r: F.coalesce(r["t"] == cls, F.lit(False)) | (r["t"] == coverage))
-    return F.aggregate(matching, F.lit(0).cast("decimal(9,4)").cast("decimal(18,4)"),
-                       lambda acc, r: (acc + r["v"]).cast("decimal(18,4)"))
+    zero = F.lit(0).cast("decimal(18,4)")
+    total = F.aggregate(matching, zero, lambda acc, r: (acc + r["v"]).cast("decimal(18,4)"))
+    return F.coalesce(total, zero)
 
 
-def commission(versions: DataFrame, coverages: DataFrame, periods: DataFrame | None = None) -> DataFrame:
+def commission(versions: DataFrame, coverages: DataFrame, periods: DataFrame | None = None,
+               rows: DataFrame | None = None) -> DataFrame:
     """Agent commission on written premium per period (default: booking month) and group."""
-    rows = version_coverages(versions, coverages)
+    rows = version_coverages(versions, coverages) if rows is None else rows
     rows, pcols = periodize(rows, periods, booking_date(F.col("booked_date"), F.col("txn_effective_date")))
     rate = commission_rate(F.col("coverage"), F.col("agent_commission"))
     rows = rows.withColumn("_amount", F.coalesce(F.col("cov_effective_premium"), F.lit(0)) * rate / 100)
@@ -149,15 +159,18 @@ def effective_days(txn_type: Column, E: Column, X: Column, D: Column, S: Column,
             .otherwise(F.datediff(N, E)))
 
 
-def earned_premium(versions: DataFrame, coverages: DataFrame, periods: DataFrame) -> DataFrame:
+def earned_premium(versions: DataFrame, coverages: DataFrame, periods: DataFrame,
+                   rows: DataFrame | None = None) -> DataFrame:
     """Earned premium per period and group by the effective-days ladder.
 
-    Segments depend on the period: only versions booked before the period end
-    take part, so the period is part of the window key.
+    Segments depend on the period end: only versions booked before it take
+    part, so the period end is part of the window key.  Segments are built
+    once per distinct period end and then matched to the periods ending there.
     """
-    rows = version_coverages(versions, coverages, unit_required=True)
-    rows = before_period_end(rows, periods, F.col("booked_date"))
-    seg = _segments(rows, list(periods.columns))
+    rows = vehicle_rows(version_coverages(versions, coverages) if rows is None else rows)
+    ends = periods.select("period_end").distinct()
+    seg = _segments(before_period_end(rows, ends, F.col("booked_date")), ["period_end"])
+    seg = seg.join(F.broadcast(periods), "period_end", "inner")
     days = effective_days(F.col("txn_type"), F.col("seg_start"), F.col("seg_end"), F.col("booked_date"),
                           F.col("period_start"), F.col("period_end"))
     earned = F.when((days < 0) | F.col("daily_rate").isNull() | (F.col("policy_status") == POLICY_CANCELLED),
@@ -166,11 +179,14 @@ def earned_premium(versions: DataFrame, coverages: DataFrame, periods: DataFrame
     return out.select(*periods.columns, *GROUP, F.col("e").cast(MONEY).alias("earned_prem"))
 
 
-def unearned_premium(versions: DataFrame, coverages: DataFrame, periods: DataFrame) -> DataFrame:
+def unearned_premium(versions: DataFrame, coverages: DataFrame, periods: DataFrame,
+                     rows: DataFrame | None = None) -> DataFrame:
     """Unearned premium at each period end from the latest transaction per policy and coverage."""
-    rows = version_coverages(versions, coverages, unit_required=True)
-    rows = before_period_end(rows, periods, F.col("booked_date"))
-    last = top_ties_per_key(rows, [*periods.columns, "policy_number", "coverage"], "txn_number")
+    rows = vehicle_rows(version_coverages(versions, coverages) if rows is None else rows)
+    ends = periods.select("period_end").distinct()
+    last = top_ties_per_key(before_period_end(rows, ends, F.col("booked_date")),
+                            ["period_end", "policy_number", "coverage"], "txn_number")
+    last = last.join(F.broadcast(periods), "period_end", "inner")
     days = F.datediff(F.col("expiration_date"), F.col("period_end"))
     rate = daily_rate(F.col("cov_annual_premium"), F.col("effective_date"), F.col("expiration_date"))
     value = F.when((days < 0) | rate.isNull() | (F.col("txn_type") == CANCELLATION)
@@ -264,3 +280,38 @@ SELECT month, company, policy_type, policy_state, coverage,
        CAST(sum(prem) AS DECIMAL(18,2)) AS netwritten
 FROM j GROUP BY 1, 2, 3, 4, 5
 """
+
+COMMISSION_BY_MONTH_SQL = """
+WITH v AS (SELECT * FROM policy_versions WHERE txn_status = 'Committed'),
+rates AS (SELECT DISTINCT policy_ref, e.commission_type AS t, e.value AS val
+          FROM (SELECT policy_ref, unnest(agent_commission) AS e FROM v)
+          WHERE e.transaction_type = 'NEW' AND e.value > 0),
+j AS (
+  SELECT CAST(date_trunc('month', greatest(CAST(timezone('UTC', v.txn_date) AS DATE), v.txn_effective_date)) AS DATE) AS month,
+         v.policy_ref, v.company, upper(trim(v.product)) AS policy_type, v.state AS policy_state, c.coverage AS code,
+         CASE WHEN c.coverage IN ('BI', 'PD', 'UMBI', 'UMPD', 'MP', 'FFH') THEN 'LBO'
+              WHEN c.coverage IN ('CMP', 'COL', 'TOW', 'RNT') THEN 'LBP' END AS cls,
+         coalesce(c.effective_premium, 0) AS prem
+  FROM v JOIN (SELECT DISTINCT * FROM coverage_premiums) c ON c.policy_ref = v.policy_ref)
+SELECT j.month, j.company, j.policy_type, j.policy_state,
+       CASE WHEN j.code = 'UMBI' THEN 'UMB' WHEN j.code = 'UMPD' THEN 'UMP' ELSE j.code END AS coverage,
+       CAST(round(sum(j.prem * coalesce(r.val, 0)) * 0.01, 2) AS DECIMAL(18,2)) AS commission
+FROM j LEFT JOIN rates r ON r.policy_ref = j.policy_ref AND (r.t = j.cls OR r.t = j.code)
+GROUP BY 1, 2, 3, 4, 5
+"""
+
+INFORCE_AT_MONTH_END_SQL = """
+WITH months AS (
+  SELECT CAST(m AS DATE) AS s, CAST(m + INTERVAL 1 MONTH AS DATE) AS n
+  FROM (SELECT unnest(generate_series(TIMESTAMP '2025-01-01', TIMESTAMP '2025-12-01', INTERVAL 1 MONTH)) AS m)),
+v AS (SELECT *, CAST(timezone('UTC', txn_date) AS DATE) AS d FROM policy_versions WHERE txn_status = 'Committed'),
+l AS (SELECT months.s, months.n, v.*,
+             row_number() OVER (PARTITION BY months.s, v.policy_number ORDER BY v.d DESC, v.txn_number DESC, v.policy_ref DESC) AS rn
+      FROM months JOIN v ON v.d < months.n),
+live AS (SELECT * FROM l WHERE rn = 1 AND txn_type <> 'Cancellation' AND expiration_date >= n)
+SELECT live.s AS month, live.company, upper(trim(live.product)) AS policy_type, live.state AS policy_state,
+       CASE WHEN c.coverage = 'UMBI' THEN 'UMB' WHEN c.coverage = 'UMPD' THEN 'UMP' ELSE c.coverage END AS coverage,
+       CAST(sum(c.annual_premium) AS DECIMAL(18,2)) AS inforce_prem, count(DISTINCT live.policy_number) AS inforce_policies
+FROM live JOIN (SELECT DISTINCT * FROM coverage_premiums) c ON c.policy_ref = live.policy_ref
+GROUP BY 1, 2, 3, 4, 5
+"""

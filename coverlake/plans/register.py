@@ -102,3 +102,27 @@ def transaction_register(spark: SparkSession, folder: str, as_of: str = "2026-01
     overwrite(out, target)
     return read_path(spark, target)
 
+
+
+# Reference SQL (DuckDB dialect) stating what the register amounts for June 2025 return, used to test them.
+REGISTER_AMOUNTS_SQL = """
+SELECT policy_ref, policy_number AS policynumber, substr(policy_number, 1, 4) AS policytype,
+       txn_effective_date AS transaction_eff_date,
+       CASE WHEN txn_status = 'Committed' THEN
+              CASE WHEN txn_type IN ('Policy', 'NEW') THEN 'New Business'
+                   WHEN txn_type = 'Cancellation' THEN 'Cancellation - ' || premium_type
+                   ELSE txn_type END
+            ELSE CASE WHEN policy_status = 'Non-Renewal - Added' THEN 'Non-Renewal' ELSE policy_status END
+       END AS transaction_type,
+       CASE WHEN txn_effective_date < DATE '2025-07-01' THEN 'Current' ELSE 'Future' END AS effective_type,
+       CAST(CASE WHEN txn_status = 'Committed' THEN CASE WHEN txn_type = 'Cancellation' THEN -annual_premium ELSE annual_premium END
+                 ELSE 0 END AS DECIMAL(18,2)) AS inforce_prem,
+       CAST(CASE WHEN txn_status = 'Committed' THEN coalesce(effective_premium, 0) ELSE 0 END AS DECIMAL(18,2)) AS written_prem
+FROM policy_versions
+WHERE CAST(timezone('UTC', txn_date) AS DATE) >= DATE '2025-06-01' AND CAST(timezone('UTC', txn_date) AS DATE) < DATE '2025-07-01'
+  AND (txn_status = 'Committed'
+       OR (txn_status = 'Voided' AND ((txn_type = 'Cancellation' AND policy_status = 'Pending Cancellation')
+                                      OR (txn_type = 'Renewal' AND policy_status = 'Renewal-Offered')
+                                      OR (txn_type = 'Reinstate' AND policy_status = 'Rescind')))
+       OR policy_status = 'Non-Renewal - Added')
+"""

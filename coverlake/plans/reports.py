@@ -528,3 +528,115 @@ SELECT policy_ref, street,
        END AS street_name
 FROM s
 """
+
+_EXPOSURE_SQL = """
+WITH act AS ({active}),
+e AS (SELECT *, row_number() OVER (PARTITION BY policy_number ORDER BY txn_effective_date DESC, policy_ref DESC) AS rn
+      FROM policy_versions
+      WHERE (txn_status = 'Committed' OR (txn_status = 'Voided' AND txn_type IN ('Cancellation', 'Reinstate')))
+        {status_filter}
+        AND length(policy_number) >= 13 AND txn_effective_date <= DATE '2025-09-30'),
+k AS (SELECT * FROM e WHERE rn = 1 AND NOT coalesce(is_non_owner, false) AND policy_number IN (SELECT policy_number FROM act)),
+x AS (
+  SELECT k.policy_number, c.unit_id, c.coverage, k.policy_ref, k.agency_code, c.annual_premium, c.model_year,
+         CAST(CASE WHEN c.coll_deductible = 'NoCov' THEN 0 ELSE TRY_CAST(c.coll_deductible AS INTEGER) END AS INTEGER) AS coll_deductible,
+         CAST(CASE WHEN c.otc_deductible = 'NoCov' THEN 0 ELSE TRY_CAST(c.otc_deductible AS INTEGER) END AS INTEGER) AS otc_deductible,
+         c.symbol_otc, c.symbol_coll, c.garage_street, c.garage_city, c.garage_county, c.garage_postal
+  FROM k JOIN (SELECT DISTINCT * FROM coverage_premiums) c ON c.policy_ref = k.policy_ref
+  WHERE c.unit_id IS NOT NULL AND c.coverage IN ('CMP', 'COL', 'Comp', 'Collision') AND c.annual_premium <> 0
+    AND c.vehicle_status IN ('Active', 'Valid') AND c.is_deleted NOT IN ('1', 'True')
+    AND coalesce(c.otc_deductible, '') <> 'NoCov')
+"""
+
+_DROPPED = "AND policy_status NOT IN ('Policy Cancelled', 'Renewed', 'Expired', 'Renewal-Offered', 'Policy In Force-Renewal')"
+
+CAT_EXPOSURE_SQL = _EXPOSURE_SQL.format(active=ACTIVE_POLICIES_SQL, status_filter=_DROPPED) + "SELECT * FROM x"
+
+CAT_EXPOSURE_BY_VEHICLE_SQL = _EXPOSURE_SQL.format(active=ACTIVE_POLICIES_SQL, status_filter="") + """
+SELECT policy_number, unit_id,
+       CASE WHEN count(DISTINCT coverage) > 1 THEN 'COMP+COLL' ELSE max(coverage) END AS coverage_label,
+       CAST(sum(annual_premium) AS DECIMAL(18,2)) AS premium, max(coll_deductible) AS coll_deductible,
+       max(otc_deductible) AS otc_deductible, max(model_year) AS model_year, max(garage_street) AS garage_street,
+       max(garage_city) AS garage_city, max(garage_county) AS garage_county, max(garage_postal) AS garage_postal
+FROM x GROUP BY policy_number, unit_id
+"""
+
+ZERO_BALANCE_ACCOUNTS_SQL = """
+WITH t AS (SELECT *, row_number() OVER (PARTITION BY account_number ORDER BY effective_date DESC, term_id DESC) AS rn FROM billing_terms),
+s AS (SELECT *, row_number() OVER (PARTITION BY account_number ORDER BY sequence DESC, posted_at DESC, balance DESC) AS rn
+      FROM suspense_items),
+pp AS (SELECT code, max(description) AS d FROM code_values WHERE code_type = 'PAY_PLAN' GROUP BY code),
+pc AS (SELECT code, max(description) AS d FROM code_values WHERE code_type = 'POLICY_CONDITION' GROUP BY code)
+SELECT t.account_number, t.policy_num, t.effective_date, pp.d AS pay_plan_desc, pc.d AS condition_desc,
+       CAST(coalesce(a.balance, 0) AS DECIMAL(18,2)) AS account_balance, CAST(-s.balance AS DECIMAL(18,2)) AS suspense_amount
+FROM t
+LEFT JOIN billing_accounts a ON a.account_number = t.account_number
+JOIN s ON s.account_number = t.account_number AND s.rn = 1
+LEFT JOIN pp ON pp.code = CAST(t.pay_plan AS VARCHAR)
+LEFT JOIN pc ON pc.code = CAST(t.policy_condition AS VARCHAR)
+WHERE t.rn = 1 AND t.pay_plan <> 1 AND coalesce(a.balance, 0) <= 0 AND s.balance > 0
+"""
+
+COMMISSION_TRANSACTIONS_SQL = """
+WITH ag AS (SELECT code, max(description) AS d FROM code_values WHERE code_type = 'AGENT' GROUP BY code),
+pp AS (SELECT code, max(description) AS d FROM code_values WHERE code_type = 'PAY_PLAN' GROUP BY code),
+lt AS (SELECT policy_num, account_number, pay_plan,
+              row_number() OVER (PARTITION BY policy_num, account_number ORDER BY effective_date DESC, term_id DESC) AS rn
+       FROM billing_terms),
+rn AS (SELECT DISTINCT policy_num FROM billing_txns WHERE status = 3 AND status_reason = 5),
+pay AS (SELECT account_number, accounting_date, sum(amount_paid) AS amt FROM payments
+        WHERE updated = 1 AND batch_type IN (SELECT code FROM code_values WHERE code_type = 'BATCH_TYPE' AND category = 'PAYMENT')
+        GROUP BY 1, 2)
+SELECT l.commission_id, l.policy_number, l.account_number, substr(l.policy_number, 1, 2) AS state, l.agent_code,
+       trim(ag.d) AS agent_name, l.insured_name, l.effective_date, l.paid_premium, l.percent, l.amount, l.date_paid,
+       pp.d AS pay_plan, CASE WHEN rn.policy_num IS NOT NULL THEN 'Renewal' ELSE 'New' END AS business_type,
+       CAST(pay.amt AS DECIMAL(18,2)) AS same_day_payments
+FROM commission_lines l
+LEFT JOIN ag ON ag.code = l.agent_code
+LEFT JOIN lt ON lt.policy_num = split_part(l.policy_number, '-', 1) AND lt.account_number = l.account_number AND lt.rn = 1
+LEFT JOIN pp ON pp.code = CAST(lt.pay_plan AS VARCHAR)
+LEFT JOIN rn ON rn.policy_num = split_part(l.policy_number, '-', 1)
+LEFT JOIN pay ON pay.account_number = l.account_number AND pay.accounting_date = l.date_paid
+"""
+
+_FEED_EXTRAS = """
+       CASE WHEN policy_status = 'Pending Cancellation' THEN CAST(0 AS DECIMAL(18,2))
+            WHEN policy_status = 'Policy Cancelled' THEN CAST(effective_premium AS DECIMAL(18,2)) END AS premium_needed,
+       CASE WHEN policy_status IN ('Pending Cancellation', 'Policy Cancelled') AND (DATE '2026-06-30' - effective_date) <= 15
+            THEN 'Eligible for Reinstatement' END AS reinstatement,
+       agency_name || ' (' || agency_code || ')' AS agency_label
+"""
+
+DAILY_TRANSACTIONS_SQL = f"""
+SELECT 'expiration' AS part, policy_ref, policy_number, 'Expired' AS label, effective_date, txn_effective_date, {_FEED_EXTRAS}
+FROM policy_versions WHERE is_current AND policy_status = 'Expired' AND length(policy_number) >= 13
+UNION ALL
+SELECT 'transaction' AS part, policy_ref, policy_number,
+       CASE WHEN txn_status = 'Committed' AND txn_type IN ('Policy', 'NEW') THEN 'New Business'
+            WHEN txn_status = 'Committed' AND txn_type = 'Reinstate' THEN 'Reinstatement'
+            WHEN txn_status = 'Voided' AND txn_type = 'Reinstate' AND policy_status = 'Rescind' THEN 'Reinstatement'
+            WHEN txn_status = 'Voided' AND txn_type = 'Cancellation' THEN 'Pending Cancellation'
+            WHEN txn_status = 'Voided' AND txn_type = 'Renewal' AND effective_date >= DATE '2026-06-30' - INTERVAL 30 DAY
+            THEN 'Renewal Offered'
+            WHEN coalesce(txn_status, '') NOT IN ('Committed', 'Voided')
+                 AND policy_status = 'Pending Cancellation-Signed Application' THEN 'Cancellation Notice'
+            ELSE txn_type END AS label,
+       effective_date, txn_effective_date, {_FEED_EXTRAS}
+FROM policy_versions
+"""
+
+PRIMARY_CONTACTS_SQL = """
+WITH l AS (
+  SELECT policy_ref,
+         list_sort(list_distinct(list_filter(list_transform(
+             list_filter(communications, lambda e: e.type = 'Phone' AND coalesce(e.is_primary, false)), lambda e: trim(e.value)),
+             lambda x: x IS NOT NULL AND x <> ''))) AS phones,
+         list_sort(list_distinct(list_filter(list_transform(
+             list_filter(communications, lambda e: e.type = 'Email' AND coalesce(e.is_primary, false)), lambda e: trim(e.value)),
+             lambda x: x IS NOT NULL AND x <> ''))) AS emails
+  FROM policy_versions)
+SELECT policy_ref,
+       CASE WHEN len(phones) > 0 THEN array_to_string(phones, ', ') END AS phones,
+       CASE WHEN len(emails) > 0 THEN array_to_string(emails, ', ') END AS emails
+FROM l
+"""

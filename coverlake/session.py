@@ -59,3 +59,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(spark: SparkSession, df):
+    """Write a DataFrame used by several branches of a plan to the shared folder once.
+
+    A reliable checkpoint: the rows are computed a single time, later
+    branches read the written files, and a lost executor costs a re-read,
+    not a recomputation of the shuffle that produced them.
+    """
+    shared_dir(spark)
+    return df.checkpoint(eager=True)
