@@ -251,3 +251,133 @@ def reconcile_policy_billing(spark: SparkSession, folder: str, as_of: str = DEFA
 def settled_as_of(now: dt.datetime) -> str:
     """Render an instant as the ``as_of`` text the jobs take."""
     return now.strftime("%Y-%m-%d %H:%M:%S")
+
+
+# Reference SQL (DuckDB dialect) stating what the reconciliation steps return for the default
+# as-of instant (2026-07-01 00:00 UTC, so rows at or before 2026-06-30 23:30 UTC count), used to test them.
+
+POLICY_LEDGER_SQL = """
+SELECT policy_ref, policy_number, billing_account_number, effective_date, txn_number AS number,
+       CAST(timezone('UTC', txn_date) AS DATE) AS transaction_date, txn_type AS transaction_type,
+       CAST(round(effective_premium, 2) AS DECIMAL(18,2)) AS written_premium,
+       CAST(annual_premium AS DECIMAL(18,2)) AS annual_premium, oos_group,
+       CAST(row_number() OVER (PARTITION BY policy_number, oos_group ORDER BY txn_number DESC, policy_ref DESC) AS INTEGER) AS oos_rank,
+       CAST(coalesce(fees, 0) + coalesce(taxes, 0) AS DECIMAL(18,2)) AS feesntaxes, 'Policy' AS source
+FROM policy_versions
+WHERE txn_status = 'Committed' AND txn_type <> 'Non Renewals'
+  AND policy_status NOT IN ('Pending Cancellation', 'Pending Cancellation-Signed Application', 'Rescind',
+                            'Renewal-Offered', 'Non-Renewal - Added', 'Non-Renewal - Removed')
+  AND last_updated_on <= TIMESTAMPTZ '2026-06-30 23:30:00+00'
+"""
+
+BILLING_LEDGER_SQL = """
+WITH t AS (SELECT * FROM billing_txns WHERE time_stamp <= TIMESTAMPTZ '2026-06-30 23:30:00+00'),
+ex AS (SELECT policy_num, effective_date, max(number_io) AS n FROM billing_terms WHERE trim(number_io) <> '' GROUP BY 1, 2),
+ps AS (SELECT regexp_replace(policy_number, '-[0-9]+$', '') AS policy_num, effective_date, max(policy_number) AS n
+       FROM policy_versions GROUP BY 1, 2),
+st AS (SELECT code, max(description) AS d FROM code_values WHERE code_type = 'STATUS_TYPE' GROUP BY code)
+SELECT t.itf_id, coalesce(ex.n, ps.n, t.policy_num) AS policy_number, t.account_number AS billing_account_number,
+       t.effective_date, t.endorsement AS number, t.endorsement_date AS transaction_date, st.d AS transaction_type,
+       CAST(round(t.premium, 2) AS DECIMAL(18,2)) AS written_premium,
+       CAST(t.total_premium_on_term AS DECIMAL(18,2)) AS annual_premium,
+       CAST(coalesce(fee1, 0) + coalesce(fee2, 0) + coalesce(fee3, 0) + coalesce(fee4, 0) + coalesce(fee5, 0)
+            + coalesce(fee6, 0) + coalesce(fee7, 0) + coalesce(fee8, 0) + coalesce(fee9, 0) + coalesce(fee10, 0)
+            + coalesce(tax1, 0) + coalesce(tax2, 0) + coalesce(tax3, 0) + coalesce(tax4, 0) + coalesce(tax5, 0)
+            + coalesce(tax6, 0) AS DECIMAL(18,2)) AS feesntaxes,
+       'Billing' AS source
+FROM t
+LEFT JOIN ex ON ex.policy_num = t.policy_num AND ex.effective_date = t.effective_date
+LEFT JOIN ps ON ps.policy_num = t.policy_num AND ps.effective_date = t.effective_date
+LEFT JOIN st ON st.code = CAST(t.status_reason AS VARCHAR)
+"""
+
+_LEDGERS_CTE = f"""
+pl AS ({POLICY_LEDGER_SQL}),
+bl AS ({BILLING_LEDGER_SQL}),
+ledgers AS (
+  SELECT policy_ref AS row_id, policy_number, billing_account_number, effective_date, number, transaction_date,
+         written_premium, source FROM pl WHERE policy_number IS NOT NULL
+  UNION ALL
+  SELECT itf_id AS row_id, policy_number, billing_account_number, effective_date, number, transaction_date,
+         written_premium, source FROM bl WHERE policy_number IS NOT NULL),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY policy_number, written_premium, source
+                               ORDER BY transaction_date NULLS LAST, number NULLS LAST, row_id) AS occurrence
+  FROM ledgers),
+leftover AS (
+  SELECT * FROM (SELECT *, count(*) OVER (PARTITION BY policy_number, written_premium, occurrence) AS sides FROM numbered)
+  WHERE sides = 1)
+"""
+
+_VARIANCE_CTE = """
+agg AS (
+  SELECT policy_number,
+         count(*) FILTER (WHERE source = 'Policy') AS policy_rows,
+         CAST(coalesce(sum(written_premium) FILTER (WHERE source = 'Policy'), 0) AS DECIMAL(18,2)) AS policy_total,
+         count(*) FILTER (WHERE source = 'Billing') AS billing_rows,
+         CAST(coalesce(sum(written_premium) FILTER (WHERE source = 'Billing'), 0) AS DECIMAL(18,2)) AS billing_total
+  FROM ledgers GROUP BY policy_number),
+variance AS (
+  SELECT policy_number, policy_rows, policy_total, billing_rows, billing_total,
+         CAST(policy_total - billing_total AS DECIMAL(18,2)) AS variance,
+         CAST(abs(policy_total - billing_total) AS DECIMAL(18,2)) AS abs_variance,
+         CASE WHEN abs(policy_total - billing_total) = 0 THEN 'No Variance'
+              WHEN abs(policy_total - billing_total) < 10 THEN 'Low'
+              WHEN abs(policy_total - billing_total) < 100 THEN 'Medium' ELSE 'High' END AS variance_bucket,
+         abs(policy_total - billing_total) >= 1 AS is_material
+  FROM agg)
+"""
+
+POLICY_BILLING_VARIANCE_SQL = f"WITH {_LEDGERS_CTE}, {_VARIANCE_CTE} SELECT * FROM variance"
+
+UNMATCHED_LEDGER_ROWS_SQL = f"""
+WITH {_LEDGERS_CTE}
+SELECT source, policy_number, written_premium, CAST(occurrence AS INTEGER) AS occurrence, billing_account_number,
+       effective_date, transaction_date, number
+FROM leftover
+"""
+
+_CLASSIFIED_CTE = """
+r AS (
+  SELECT *, written_premium <> 0
+              AND bool_or(written_premium > 0) OVER (PARTITION BY policy_number, abs(written_premium))
+              AND bool_or(written_premium < 0) OVER (PARTITION BY policy_number, abs(written_premium)) AS is_reversal
+  FROM leftover),
+classified AS (
+  SELECT *, written_premium = 0 AND bool_or(is_reversal) OVER (PARTITION BY policy_number) AS is_zero_reversal,
+         occurrence > min(occurrence) OVER (PARTITION BY source, policy_number, written_premium, effective_date,
+                                            transaction_date) AS is_duplicate
+  FROM r)
+"""
+
+CLASSIFY_LEFTOVERS_SQL = f"""
+WITH {_LEDGERS_CTE}, {_CLASSIFIED_CTE}
+SELECT source, policy_number, written_premium, CAST(occurrence AS INTEGER) AS occurrence, is_reversal, is_zero_reversal,
+       is_duplicate,
+       CASE WHEN is_reversal THEN 'Reversal' WHEN is_zero_reversal THEN 'Zero Reversal'
+            WHEN is_duplicate THEN 'Duplicate' ELSE 'True Mismatch' END AS category
+FROM classified
+"""
+
+RECONCILIATION_SUMMARY_SQL = f"""
+WITH {_LEDGERS_CTE}, {_VARIANCE_CTE}
+SELECT variance_bucket, count(*) AS policies, count(*) FILTER (WHERE is_material) AS material_policies,
+       count(*) FILTER (WHERE billing_rows = 0) AS without_billing, CAST(sum(abs_variance) AS DECIMAL(18,2)) AS total_abs_variance
+FROM variance GROUP BY variance_bucket
+"""
+
+NET_REVERSAL_ACCOUNTS_SQL = f"""
+WITH {_LEDGERS_CTE},
+a AS (
+  SELECT billing_account_number,
+         CAST(coalesce(sum(written_premium) FILTER (WHERE source = 'Policy'), 0) AS DECIMAL(18,2)) AS policy_net,
+         CAST(coalesce(sum(written_premium) FILTER (WHERE source = 'Billing'), 0) AS DECIMAL(18,2)) AS billing_net,
+         count(*) AS leftovers,
+         (coalesce(bool_or(source = 'Policy' AND written_premium > 0), false)
+          AND coalesce(bool_or(source = 'Policy' AND written_premium < 0), false))
+         OR (coalesce(bool_or(source = 'Billing' AND written_premium > 0), false)
+             AND coalesce(bool_or(source = 'Billing' AND written_premium < 0), false)) AS both_signs
+  FROM leftover WHERE billing_account_number IS NOT NULL GROUP BY billing_account_number)
+SELECT billing_account_number, policy_net, billing_net, leftovers FROM a
+WHERE abs(policy_net) < 0.01 AND abs(billing_net) < 0.01 AND both_signs
+"""
