@@ -74,3 +74,9 @@ def present_text(c: Column | str) -> Column:
     """Text with NaN markers turned to null."""
     c = col_(c)
     return F.when(~c.isin(NAN_TEXTS), c)
+
+
+def is_numeric(c: Column | str) -> Column:
+    """True when the text reads as a number; currency signs and thousands commas are allowed."""
+    t = F.regexp_replace(F.trim(col_(c).cast("string")), r"[$,]", "")
+    return F.coalesce((t != "") & t.try_cast("double").isNotNull(), F.lit(False))

@@ -112,3 +112,20 @@ def coverage_key(code: Column | str) -> Column:
 def policy_type(product: Column | str) -> Column:
     """Product code trimmed and upper-cased."""
     return F.upper(F.trim(col_(product)))
+
+
+def capitalize(c: Column | str) -> Column:
+    """Upper-case the first character and lower-case the rest of the whole text."""
+    c = col_(c)
+    return F.concat(F.upper(F.substring(c, 1, 1)), F.lower(F.substring(c, 2, 1 << 20)))
+
+
+def mailing_line(street: Column | str, po_box: Column | str) -> Column:
+    """The street, followed by ' PO Box <n>' when a box is present."""
+    box = col_(po_box)
+    return F.when(box.isNotNull() & (box != ""), F.concat(col_(street), F.lit(" PO Box "), box)).otherwise(col_(street))
+
+
+def agency_label(name: Column | str, code: Column | str) -> Column:
+    """'Name (Code)'; null when either part is null."""
+    return F.concat(col_(name), F.lit(" ("), col_(code), F.lit(")"))

@@ -109,3 +109,14 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     for k in keys:
         out = out.drop(right[k])
     return out
+
+
+def ordered_string_agg(df: DataFrame, keys: Sequence[str], value: ColumnLike, order: ColumnLike,
+                       sep: str = ", ", name: str = "joined") -> DataFrame:
+    """Join the values of each key in ``order`` (like STRING_AGG ... WITHIN GROUP).
+
+    The joined text holds every value of the group, so it suits small
+    per-entity lists (providers of a policy), not groups of unbounded size.
+    """
+    pairs = F.array_sort(F.collect_list(F.struct(_c(order).alias("o"), _c(value).alias("v"))))
+    return df.groupBy(*keys).agg(F.array_join(F.transform(pairs, lambda p: p["v"]), sep).alias(name))

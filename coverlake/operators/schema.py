@@ -98,3 +98,22 @@ def select_present(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Keep the listed columns that exist, in the given order."""
     have = set(df.columns)
     return df.select(*[F.col(f"`{n}`") for n in names if n in have])
+
+
+def cast_to_schema(df: DataFrame, schema: T.StructType, round_money: bool = True) -> DataFrame:
+    """Order, cast and round columns to an output contract; missing columns become typed nulls.
+
+    Decimal targets are rounded half up to their scale.  Works on empty
+    input, so an empty result still carries the contract schema.
+    """
+    have = set(df.columns)
+    cols = []
+    for f in schema.fields:
+        if f.name not in have:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+            continue
+        c = F.col(f"`{f.name}`")
+        if round_money and isinstance(f.dataType, T.DecimalType):
+            c = F.round(c, f.dataType.scale)
+        cols.append(c.cast(f.dataType).alias(f.name))
+    return df.select(*cols)

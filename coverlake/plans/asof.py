@@ -219,3 +219,25 @@ SELECT v.policy_number, v.policy_ref,
        CAST(coalesce(c.al, 0) + coalesce(c.pd, 0) + coalesce(c.gl, 0) + coalesce(c.im, 0) + coalesce(c.pip, 0) AS DECIMAL(18,2)) AS total
 FROM v LEFT JOIN c ON c.policy_ref = v.policy_ref
 """
+
+
+def _prorated_sql() -> str:
+    from coverlake.plans.premium import half_up_quotient_sql
+    q = half_up_quotient_sql("cents * earned_days", "CAST(term_days AS HUGEINT)")
+    return f"""
+WITH k AS (SELECT *, row_number() OVER (PARTITION BY policy_number ORDER BY txn_number DESC, policy_ref DESC) AS rn
+           FROM policy_versions WHERE txn_status = 'Committed' AND txn_effective_date < DATE '2025-09-30'),
+x AS (SELECT *, CAST(expiration_date - effective_date AS INTEGER) AS term_days,
+             CAST(least(DATE '2025-09-30', expiration_date) - effective_date AS INTEGER) AS earned_days,
+             CAST(annual_premium * 100 AS HUGEINT) AS cents
+      FROM k WHERE rn = 1)
+SELECT policy_number, policy_ref, effective_date, expiration_date, CAST(annual_premium AS DECIMAL(18,2)) AS written,
+       term_days, earned_days,
+       CASE WHEN term_days <> 0 THEN CAST(CAST({q} AS DECIMAL(38,0)) * 0.01 AS DECIMAL(18,2)) END AS earned,
+       CASE WHEN term_days <> 0 THEN CAST(annual_premium - CAST({q} AS DECIMAL(38,0)) * 0.01 AS DECIMAL(18,2)) END AS unearned
+FROM x
+"""
+
+
+# Reference SQL (DuckDB dialect) stating what pro-rata premium as of 2025-09-30 returns, used to test it.
+PRORATED_PREMIUM_AS_OF_SQL = _prorated_sql()

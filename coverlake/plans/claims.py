@@ -34,14 +34,20 @@ def counted_postings(postings: DataFrame, codes: DataFrame) -> DataFrame:
     p = p.join(valid_companies, "company", "left_semi").join(categories, "opr_type", "inner")
     cov = F.when(F.col("cov_stat_code") == "LIA", F.col("cov_code")).otherwise(F.col("cov_stat_code"))
     return p.select("company", F.when(F.col("lob") == "PA", F.lit("PPA")).otherwise(F.col("lob")).alias("lob"),
-                    "policy_state", coverage_key(cov).alias("coverage"), "acc_date", "amount", "category")
+                    "policy_state", coverage_key(cov).alias("coverage"), "acc_date", "amount", "category", "policy_number")
 
 
 def claim_measures(postings: DataFrame, codes: DataFrame, periods: DataFrame | None = None,
-                   group: list[str] | None = None) -> DataFrame:
-    """Incurred, paid, paid loss and paid expense per period (default: accounting month) and group."""
+                   group: list[str] | None = None, policies: DataFrame | None = None) -> DataFrame:
+    """Incurred, paid, paid loss and paid expense per period (default: accounting month) and group.
+
+    With ``policies`` (period columns plus policy_number) only postings of
+    those policies in those periods count.
+    """
     group = group or CLAIM_GROUP
     rows, pcols = periodize(counted_postings(postings, codes), periods, F.col("acc_date"))
+    if policies is not None:
+        rows = rows.join(policies.select(*pcols, "policy_number").distinct(), [*pcols, "policy_number"], "left_semi")
     sums = [F.sum(F.when(F.col("category") == s, F.col("amount")).otherwise(0)).alias(f"s{i}")
             for i, s in enumerate(CATEGORIES)]
     agg = rows.groupBy(*pcols, *group).agg(*sums)

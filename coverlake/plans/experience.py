@@ -82,8 +82,20 @@ def fee_rows(t: Tables, periods: DataFrame) -> DataFrame:
     return rows.groupBy(*periods.columns, *GROUP).agg(F.sum("amount").cast(MONEY).alias("fees"))
 
 
-def stacked_measures(t: Tables, periods: DataFrame) -> DataFrame:
-    """All experience measures per period and group, zero where a source has no rows."""
+def written_policies(rows: DataFrame, periods: DataFrame) -> DataFrame:
+    """(period, policy_number) of policies with written premium rows booked in the period."""
+    from coverlake.operators.periods import assign_periods
+    booked = premium.booking_date(F.col("booked_date"), F.col("txn_effective_date"))
+    return assign_periods(rows.select("policy_number", "booked_date", "txn_effective_date"), periods, booked) \
+        .select(*periods.columns, "policy_number")
+
+
+def stacked_measures(t: Tables, periods: DataFrame, claims_with_premium_only: bool = False) -> DataFrame:
+    """All experience measures per period and group, zero where a source has no rows.
+
+    With ``claims_with_premium_only`` claims count only for policies with
+    written premium in the same period.
+    """
     v, c = t.policy_versions, t.coverage_premiums
     point = periods.where(F.col("date_range") == 1)
     rows = materialize(t.spark, premium.version_coverages(v, c))
@@ -93,7 +105,8 @@ def stacked_measures(t: Tables, periods: DataFrame) -> DataFrame:
         premium.earned_premium(v, c, periods, rows).withColumnRenamed("earned_prem", "EarnedPrem"),
         premium.unearned_premium(v, c, point, rows).withColumnRenamed("unearned_prem", "UnearnedPrem"),
         premium.inforce(v, c, point),
-        claims_.claim_measures(t.claim_postings, t.code_values, periods)
+        claims_.claim_measures(t.claim_postings, t.code_values, periods,
+                               policies=written_policies(rows, periods) if claims_with_premium_only else None)
         .withColumnRenamed("lob", "policy_type").withColumnRenamed("incurred", "Incurred")
         .drop("paid_loss", "paid_expense"),
         fee_rows(t, periods),
@@ -112,8 +125,8 @@ def coverage_descriptions(codes: DataFrame) -> DataFrame:
     return F.broadcast(cov.join(fee, "coverage", "full"))
 
 
-def experience(t: Tables, periods: DataFrame) -> DataFrame:
-    agg = stacked_measures(t, periods)
+def experience(t: Tables, periods: DataFrame, claims_with_premium_only: bool = False) -> DataFrame:
+    agg = stacked_measures(t, periods, claims_with_premium_only)
     agg = agg.join(coverage_descriptions(t.code_values), "coverage", "left")
     desc = F.coalesce(F.col("d1"), F.col("d2"), F.col("coverage"))
     ratio = F.when(F.col("grosswritten") == 0, F.lit(0)).otherwise(F.round(F.col("paid") * 100 / F.col("grosswritten"), 1))
@@ -125,10 +138,11 @@ def experience(t: Tables, periods: DataFrame) -> DataFrame:
                       money[9], F.col("inforce_policies").cast("bigint").alias("inforce_policies"))
 
 
-def experience_report(spark: SparkSession, folder: str, as_of: str = "2026-01-15", months: int = 2) -> DataFrame:
+def experience_report(spark: SparkSession, folder: str, as_of: str = "2026-01-15", months: int = 2,
+                      claims_with_premium_only: bool = False) -> DataFrame:
     """Experience per group for the last closed months: month, year to date and thirteen months."""
     t = Tables(spark, folder)
-    return experience(t, experience_periods(spark, as_of, months))
+    return experience(t, experience_periods(spark, as_of, months), claims_with_premium_only)
 
 
 def refresh(report: DataFrame, target: str) -> None:

@@ -33,6 +33,7 @@ def lineage(spark: SparkSession, versions: DataFrame, max_rounds: int | None = N
     shared_dir(spark)
     finished = None
     rounds = 0
+    cached = []
     while True:
         step = state.join(links, "at", "left")
         nxt = F.col("previous")
@@ -49,13 +50,19 @@ def lineage(spark: SparkSession, versions: DataFrame, max_rounds: int | None = N
             step = step.checkpoint()
         else:
             step = step.cache()
+            cached.append(step)
         done = step.where("done").select("policy_number", "at", "depth", "in_cycle")
         finished = done if finished is None else finished.unionByName(done)
         state = step.where(~F.col("done"))
         if state.isEmpty() or (max_rounds is not None and rounds >= max_rounds):
             break
-    return finished.select("policy_number", F.col("at").alias("root_policy_number"),
-                           F.col("depth").cast("int").alias("depth"), "in_cycle")
+    out = finished.select("policy_number", F.col("at").alias("root_policy_number"),
+                          F.col("depth").cast("int").alias("depth"), "in_cycle")
+    # The result is written once to the shared folder so the cached rounds can be released.
+    out = out.checkpoint()
+    for df in cached:
+        df.unpersist()
+    return out
 
 
 def policy_lineage(spark: SparkSession, folder: str) -> DataFrame:

@@ -315,3 +315,75 @@ SELECT live.s AS month, live.company, upper(trim(live.product)) AS policy_type,
 FROM live JOIN (SELECT DISTINCT * FROM coverage_premiums) c ON c.policy_ref = live.policy_ref
 GROUP BY 1, 2, 3, 4, 5
 """
+
+
+def half_up_quotient_sql(num: str, den: str) -> str:
+    """SQL for num / den of integers rounded half away from zero, exactly (no floating point)."""
+    q = f"((2 * abs({num}) + abs({den})) // (2 * abs({den})))"
+    return f"(CASE WHEN ({num} >= 0) = ({den} > 0) THEN {q} ELSE -{q} END)"
+
+
+_RATE_SQL = ("CASE WHEN expiration_date <> effective_date THEN CAST(CAST(" +
+             half_up_quotient_sql("CAST(ap * 100 AS HUGEINT) * 10000", "CAST(expiration_date - effective_date AS HUGEINT)") +
+             " AS DECIMAL(38,0)) * 0.000001 AS DECIMAL(18,6)) END")
+
+_ROWS_CTE = f"""
+v AS (SELECT *, CAST(timezone('UTC', txn_date) AS DATE) AS d FROM policy_versions WHERE txn_status = 'Committed'),
+j AS (SELECT v.policy_ref, v.policy_number, v.company, v.product, v.state, v.txn_type, v.txn_number, v.d,
+             v.txn_effective_date, v.effective_date, v.expiration_date, v.policy_status,
+             c.unit_id, c.coverage, c.annual_premium AS ap, c.effective_premium AS ep
+      FROM v JOIN (SELECT DISTINCT * FROM coverage_premiums) c ON c.policy_ref = v.policy_ref
+      WHERE c.unit_id IS NOT NULL),
+jr AS (SELECT *, {_RATE_SQL} AS rate FROM j)
+"""
+
+_MONTHS_2025_CTE = """
+months AS (
+  SELECT CAST(m AS DATE) AS s, CAST(m + INTERVAL 1 MONTH AS DATE) AS n
+  FROM (SELECT unnest(generate_series(TIMESTAMP '2025-01-01', TIMESTAMP '2025-12-01', INTERVAL 1 MONTH)) AS m))
+"""
+
+_GROUP_SQL = """company, upper(trim(product)) AS policy_type, state AS policy_state,
+       CASE WHEN coverage = 'UMBI' THEN 'UMB' WHEN coverage = 'UMPD' THEN 'UMP' ELSE coverage END AS coverage"""
+
+COVERAGE_SEGMENTS_SQL = f"""
+WITH {_ROWS_CTE}
+SELECT policy_ref, unit_id, coverage, policy_number, txn_type, policy_status, d AS booked_date,
+       txn_effective_date AS seg_start,
+       coalesce(lead(txn_effective_date) OVER (PARTITION BY policy_number, unit_id, coverage
+                                               ORDER BY txn_number, policy_ref, ap, ep), expiration_date) AS seg_end,
+       CAST(ap AS DECIMAL(18,2)) AS annual_premium, rate AS daily_rate
+FROM jr
+"""
+
+EARNED_PREMIUM_BY_MONTH_SQL = f"""
+WITH {_ROWS_CTE}, {_MONTHS_2025_CTE},
+r AS (SELECT months.s, months.n, jr.*, jr.txn_effective_date AS e,
+             coalesce(lead(jr.txn_effective_date) OVER (PARTITION BY months.n, jr.policy_number, jr.unit_id, jr.coverage
+                                                        ORDER BY jr.txn_number, jr.policy_ref, jr.ap, jr.ep),
+                      jr.expiration_date) AS x
+      FROM months JOIN jr ON jr.d < months.n),
+dd AS (SELECT *, CASE WHEN txn_type = 'Cancellation' THEN 0
+                      WHEN e < d AND x <= d AND s <= d AND d <= n THEN x - e
+                      WHEN e < d AND x <= d AND d < s THEN 0
+                      WHEN e < d AND x > d AND s <= x AND x <= n THEN x - e
+                      WHEN e < d AND e < s AND d < s AND x >= n THEN n - e
+                      WHEN e >= d THEN least(x, n) - greatest(e, s)
+                      ELSE n - e END AS days FROM r)
+SELECT s AS month, {_GROUP_SQL},
+       CAST(sum(CASE WHEN days < 0 OR rate IS NULL OR policy_status = 'Policy Cancelled' THEN 0
+                     ELSE round(days * rate, 2) END) AS DECIMAL(18,2)) AS earned_prem
+FROM dd GROUP BY 1, 2, 3, 4, 5
+"""
+
+UNEARNED_PREMIUM_AT_MONTH_END_SQL = f"""
+WITH {_ROWS_CTE}, {_MONTHS_2025_CTE},
+r AS (SELECT months.s, months.n, jr.*,
+             max(jr.txn_number) OVER (PARTITION BY months.n, jr.policy_number, jr.coverage) AS top
+      FROM months JOIN jr ON jr.d < months.n)
+SELECT s AS month, {_GROUP_SQL},
+       CAST(sum(CASE WHEN expiration_date - n < 0 OR rate IS NULL OR txn_type = 'Cancellation'
+                          OR policy_status = 'Policy Cancelled' THEN 0
+                     ELSE round((expiration_date - n) * rate, 2) END) AS DECIMAL(18,2)) AS unearned_prem
+FROM r WHERE txn_number = top GROUP BY 1, 2, 3, 4, 5
+"""

@@ -107,3 +107,20 @@ def review_deliveries(landing: DataFrame) -> DataFrame:
             .where((F.col("source") == REVIEW) & F.col("reason").isNull())
             .select(whole_number(F.col("doc_id")).alias("id"), "members", "received_at", "file_name", "line_no")
             .dropDuplicates(["file_name", "line_no"]))
+
+
+def read_documents(spark, path: str, source: str = POLICY) -> DataFrame:
+    """Landing rows from files that each hold one JSON array of documents (optional BOM).
+
+    Each file is read whole, split into its element texts on the executors
+    (``from_json`` to ``array<string>``), and numbered from 1 as ``line_no``,
+    so the files land in the same shape as the landing table.  Files that are
+    not one JSON array yield a single unparseable row.
+    """
+    files = (spark.read.option("wholetext", True).text(path)
+             .select(F.input_file_name().alias("file_name"), F.current_timestamp().alias("received_at"),
+                     strip_bom("value").alias("text")))
+    elements = F.from_json("text", "array<string>")
+    return files.select("file_name", "received_at", F.lit(source).alias("source"),
+                        F.posexplode(F.coalesce(elements, F.array("text"))).alias("pos", "body")) \
+        .select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "received_at", "source", "body")

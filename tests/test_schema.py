@@ -23,3 +23,36 @@ def test_conform_and_pad(spark):
     assert tuple(out.first()) == (1, " ")
     other = spark.createDataFrame([], "x string, w double")
     assert schema.pad_columns(df, other).columns == ["x", "y", "w"]
+
+
+def test_cast_to_schema_and_helpers(spark, scratch):
+    import datetime as dt
+    import json
+    import os
+
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    from coverlake.functions.coerce import is_numeric
+    from coverlake.functions.text import capitalize
+    from coverlake.operators.relational import ordered_string_agg
+    from coverlake.sources.landing import landing_rows, read_documents
+
+    df = spark.createDataFrame([("1.005", "x")], "a string, b string")
+    target = T.StructType([T.StructField("a", T.DecimalType(18, 2)), T.StructField("c", T.IntegerType())])
+    out = schema.cast_to_schema(df.withColumn("a", F.col("a").cast("decimal(18,3)")), target)
+    assert out.columns == ["a", "c"] and str(out.first().a) == "1.01" and out.first().c is None
+    assert schema.cast_to_schema(df.limit(0), target).schema == target
+    vals = spark.createDataFrame([("$1,200.50",), ("12a",), ("",), (None,)], "s string")
+    assert [r[0] for r in vals.select(is_numeric("s")).collect()] == [True, False, False, False]
+    assert spark.range(1).select(capitalize(F.lit("hELLO world"))).first()[0] == "Hello world"
+    names = spark.createDataFrame([(1, "b", "Beta"), (1, "a", "Alpha"), (2, "c", "Gamma")], "k int, o string, v string")
+    assert sorted(tuple(r) for r in ordered_string_agg(names, ["k"], "v", "o").collect()) == [(1, "Alpha, Beta"), (2, "Gamma")]
+    # A made-up landing file: one JSON array with a byte-order mark and a bare NaN.
+    path = os.path.join(scratch, "docs")
+    os.makedirs(path)
+    with open(os.path.join(path, "batch.json"), "w", encoding="utf-8") as fh:
+        fh.write("﻿[" + json.dumps({"id": 1, "A": 1}) + ', {"id": 2, "A": NaN}]')
+    rows = landing_rows(read_documents(spark, path)).collect()
+    assert [(r.line_no, r.doc_id, r.reason) for r in rows] == [(1, "1", None), (2, "2", None)]
+    assert isinstance(rows[0].received_at, dt.datetime)
