@@ -241,3 +241,50 @@ FROM x
 
 # Reference SQL (DuckDB dialect) stating what pro-rata premium as of 2025-09-30 returns, used to test it.
 PRORATED_PREMIUM_AS_OF_SQL = _prorated_sql()
+
+
+_LATEST_EFFECTIVE_CTE = """
+k AS (SELECT *, row_number() OVER (PARTITION BY policy_number ORDER BY txn_number DESC, policy_ref DESC) AS rn
+      FROM policy_versions WHERE txn_status = 'Committed' AND txn_effective_date < DATE '2025-09-30')
+"""
+
+AGENCY_COMMISSION_AS_OF_SQL = f"""
+WITH {_LATEST_EFFECTIVE_CTE},
+x AS (SELECT policy_number, regexp_matches(policy_number, '-[0-9]+$') AS is_renewal,
+             CAST(annual_premium AS DECIMAL(18,2)) AS annual_premium,
+             CAST(CASE WHEN regexp_matches(policy_number, '-[0-9]+$') THEN renewal_rate ELSE new_business_rate END AS DECIMAL(9,4)) AS rate
+      FROM k WHERE rn = 1),
+y AS (SELECT *, CAST(round(annual_premium * rate * 0.01, 2) AS DECIMAL(18,2)) AS commission FROM x)
+SELECT policy_number, is_renewal, annual_premium, rate, commission,
+       CASE WHEN commission IS NULL OR commission = 0 THEN ''
+            WHEN commission < 0 THEN '-$' || format('{{:,.2f}}', abs(commission))
+            ELSE '$' || format('{{:,.2f}}', commission) END AS commission_text
+FROM y
+"""
+
+
+def _units_sql() -> str:
+    from coverlake.plans.premium import half_up_quotient_sql
+    q = half_up_quotient_sql("CAST(units AS HUGEINT) * (end_date - start_date) * 10000", "term")
+    return f"""
+WITH {_LATEST_EFFECTIVE_CTE},
+v AS (SELECT * FROM k WHERE rn = 1 AND upper(trim(product)) = 'CA'),
+u AS (SELECT policy_ref, count(DISTINCT unit_id) AS units FROM coverage_premiums
+      WHERE vehicle_status IN ('Active', 'Valid') AND unit_id IS NOT NULL GROUP BY policy_ref),
+cx AS (SELECT policy_number, max(txn_effective_date) AS cancel_date FROM policy_versions
+       WHERE txn_status = 'Committed' AND txn_type = 'Cancellation' AND txn_effective_date < DATE '2025-09-30'
+       GROUP BY policy_number),
+x AS (SELECT v.policy_number, coalesce(u.units, 0) AS units,
+             CASE WHEN v.txn_type = 'Endorsement' AND v.effective_premium <> 0 THEN v.txn_effective_date
+                  ELSE v.effective_date END AS start_date,
+             coalesce(cx.cancel_date, least(DATE '2025-09-30', v.expiration_date)) AS end_date,
+             CAST(v.expiration_date - v.effective_date AS HUGEINT) AS term
+      FROM v LEFT JOIN u ON u.policy_ref = v.policy_ref LEFT JOIN cx ON cx.policy_number = v.policy_number)
+SELECT policy_number, units, start_date, end_date,
+       CASE WHEN term <> 0 THEN CAST(CAST({q} AS DECIMAL(38,0)) * 0.0001 AS DECIMAL(18,4)) END AS prorated_units
+FROM x
+"""
+
+
+# Reference SQL (DuckDB dialect) stating what prorated active units as of 2025-09-30 return, used to test them.
+PRORATED_ACTIVE_UNITS_SQL = _units_sql()

@@ -68,3 +68,24 @@ def lineage(spark: SparkSession, versions: DataFrame, max_rounds: int | None = N
 def policy_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """Each policy term traced back through previous-term links to the earliest term."""
     return lineage(spark, Tables(spark, folder).policy_versions)
+
+
+# Reference SQL (DuckDB dialect, recursive) stating what the lineage returns, used to test it.
+POLICY_LINEAGE_SQL = """
+WITH RECURSIVE links AS (
+  SELECT policy_number AS a, min(previous_policy_number) AS prev FROM policy_versions
+  WHERE previous_policy_number IS NOT NULL AND previous_policy_number <> policy_number GROUP BY policy_number),
+walk(origin, node, depth, seen, in_cycle, done) AS (
+  SELECT policy_number, policy_number, 0, [policy_number], false, false
+  FROM (SELECT DISTINCT policy_number FROM policy_versions)
+  UNION ALL
+  SELECT w.origin,
+         CASE WHEN l.prev IS NULL OR list_contains(w.seen, l.prev) THEN w.node ELSE l.prev END,
+         CASE WHEN l.prev IS NULL OR list_contains(w.seen, l.prev) THEN w.depth ELSE w.depth + 1 END,
+         CASE WHEN l.prev IS NULL OR list_contains(w.seen, l.prev) THEN w.seen ELSE list_append(w.seen, l.prev) END,
+         l.prev IS NOT NULL AND list_contains(w.seen, l.prev),
+         l.prev IS NULL OR list_contains(w.seen, l.prev)
+  FROM walk w LEFT JOIN links l ON l.a = w.node
+  WHERE NOT w.done)
+SELECT origin AS policy_number, node AS root_policy_number, CAST(depth AS INTEGER) AS depth, in_cycle FROM walk WHERE done
+"""

@@ -535,30 +535,55 @@ e AS (SELECT *, row_number() OVER (PARTITION BY policy_number ORDER BY txn_effec
       FROM policy_versions
       WHERE (txn_status = 'Committed' OR (txn_status = 'Voided' AND txn_type IN ('Cancellation', 'Reinstate')))
         {status_filter}
-        AND length(policy_number) >= 13 AND txn_effective_date <= DATE '2025-09-30'),
-k AS (SELECT * FROM e WHERE rn = 1 AND NOT coalesce(is_non_owner, false) AND policy_number IN (SELECT policy_number FROM act)),
+        AND length(policy_number) >= 13 AND txn_effective_date <= DATE '{as_of}'),
+k AS (SELECT * FROM e WHERE rn = 1 AND NOT coalesce(is_non_owner, false) {active_filter}),
 x AS (
   SELECT k.policy_number, c.unit_id, c.coverage, k.policy_ref, k.agency_code, c.annual_premium, c.model_year,
          CAST(CASE WHEN c.coll_deductible = 'NoCov' THEN 0 ELSE TRY_CAST(c.coll_deductible AS INTEGER) END AS INTEGER) AS coll_deductible,
          CAST(CASE WHEN c.otc_deductible = 'NoCov' THEN 0 ELSE TRY_CAST(c.otc_deductible AS INTEGER) END AS INTEGER) AS otc_deductible,
          c.symbol_otc, c.symbol_coll, c.garage_street, c.garage_city, c.garage_county, c.garage_postal
   FROM k JOIN (SELECT DISTINCT * FROM coverage_premiums) c ON c.policy_ref = k.policy_ref
-  WHERE c.unit_id IS NOT NULL AND c.coverage IN ('CMP', 'COL', 'Comp', 'Collision') AND c.annual_premium <> 0
+  WHERE c.unit_id IS NOT NULL AND c.coverage IN ('CMP', 'COL', 'Comp', 'Collision') {premium_filter}
     AND c.vehicle_status IN ('Active', 'Valid') AND c.is_deleted NOT IN ('1', 'True')
-    AND coalesce(c.otc_deductible, '') <> 'NoCov')
+    AND coalesce(c.otc_deductible, '') <> 'NoCov'),
+vehicles AS (
+  SELECT policy_number, unit_id,
+         CASE WHEN count(DISTINCT coverage) > 1 THEN 'COMP+COLL' ELSE max(coverage) END AS coverage_label,
+         CAST(sum(annual_premium) AS DECIMAL(18,2)) AS premium, max(coll_deductible) AS coll_deductible,
+         max(otc_deductible) AS otc_deductible, max(model_year) AS model_year, max(garage_street) AS garage_street,
+         max(garage_city) AS garage_city, max(garage_county) AS garage_county, max(garage_postal) AS garage_postal
+  FROM x GROUP BY policy_number, unit_id)
 """
 
 _DROPPED = "AND policy_status NOT IN ('Policy Cancelled', 'Renewed', 'Expired', 'Renewal-Offered', 'Policy In Force-Renewal')"
-
-CAT_EXPOSURE_SQL = _EXPOSURE_SQL.format(active=ACTIVE_POLICIES_SQL, status_filter=_DROPPED) + "SELECT * FROM x"
-
-CAT_EXPOSURE_BY_VEHICLE_SQL = _EXPOSURE_SQL.format(active=ACTIVE_POLICIES_SQL, status_filter="") + """
-SELECT policy_number, unit_id,
-       CASE WHEN count(DISTINCT coverage) > 1 THEN 'COMP+COLL' ELSE max(coverage) END AS coverage_label,
-       CAST(sum(annual_premium) AS DECIMAL(18,2)) AS premium, max(coll_deductible) AS coll_deductible,
-       max(otc_deductible) AS otc_deductible, max(model_year) AS model_year, max(garage_street) AS garage_street,
-       max(garage_city) AS garage_city, max(garage_county) AS garage_county, max(garage_postal) AS garage_postal
-FROM x GROUP BY policy_number, unit_id
+_ACTIVE_ONLY = "AND policy_number IN (SELECT policy_number FROM act)"
+
+CAT_EXPOSURE_SQL = _EXPOSURE_SQL.format(active=ACTIVE_POLICIES_SQL, status_filter=_DROPPED, as_of="2025-09-30",
+                                        active_filter=_ACTIVE_ONLY, premium_filter="AND c.annual_premium <> 0") + \
+    "SELECT policy_number, unit_id, coverage, policy_ref, agency_code, CAST(annual_premium AS DECIMAL(18,2)) AS annual_premium, " \
+    "model_year, coll_deductible, otc_deductible, symbol_otc, symbol_coll, garage_street, garage_city, garage_county, " \
+    "garage_postal FROM x"
+
+CAT_EXPOSURE_BY_VEHICLE_SQL = _EXPOSURE_SQL.format(active=ACTIVE_POLICIES_SQL, status_filter="", as_of="2025-09-30",
+                                                   active_filter=_ACTIVE_ONLY, premium_filter="AND c.annual_premium <> 0") + \
+    "SELECT * FROM vehicles"
+
+CAT_EXPOSURE_LAPSED_SQL = _EXPOSURE_SQL.format(active=ACTIVE_POLICIES_SQL, status_filter="", as_of="2025-06-30",
+                                               active_filter="", premium_filter="") + """,
+l AS (SELECT *, row_number() OVER (PARTITION BY policy_number ORDER BY txn_effective_date DESC, policy_ref DESC) AS rn
+      FROM policy_versions WHERE txn_status = 'Committed' AND txn_effective_date <= DATE '2025-12-31'),
+lp AS (
+  SELECT policy_number,
+         CASE WHEN txn_type = 'Cancellation' AND txn_effective_date > DATE '2025-06-30' AND txn_effective_date <= DATE '2025-12-31'
+              THEN 'Cancelled'
+              WHEN expiration_date > DATE '2025-06-30' AND expiration_date <= DATE '2025-12-31' THEN 'Expired' END AS lapse_type,
+         CASE WHEN txn_type = 'Cancellation' AND txn_effective_date > DATE '2025-06-30' AND txn_effective_date <= DATE '2025-12-31'
+              THEN txn_effective_date
+              WHEN expiration_date > DATE '2025-06-30' AND expiration_date <= DATE '2025-12-31' THEN expiration_date END AS lapse_date
+  FROM l WHERE rn = 1)
+SELECT v.policy_number, v.unit_id, lp.lapse_type, lp.lapse_date, v.coverage_label, v.premium, v.coll_deductible, v.otc_deductible
+FROM vehicles v JOIN lp ON lp.policy_number = v.policy_number
+WHERE lp.lapse_type IS NOT NULL
 """
 
 ZERO_BALANCE_ACCOUNTS_SQL = """
@@ -640,3 +665,53 @@ SELECT policy_ref,
        CASE WHEN len(emails) > 0 THEN array_to_string(emails, ', ') END AS emails
 FROM l
 """
+
+SELECTED_PAYPLANS_SQL = """
+WITH s AS (SELECT policy_ref, list_filter(payplans, lambda p: coalesce(p.is_selected, false))[1] AS plan FROM policy_versions),
+t AS (SELECT policy_ref, plan,
+             list_max(list_filter(list_transform(plan.installments, lambda e, i: {'d': e.due_date, 'i': i, 'p': e.down_pay}),
+                                  lambda x: x.d IS NOT NULL)) AS last
+      FROM s)
+SELECT policy_ref, plan.description AS plan, CAST(plan.down_payment AS DECIMAL(18,2)) AS down_payment,
+       CASE WHEN plan IS NOT NULL THEN CAST(coalesce(len(plan.installments), 0) AS INTEGER) END AS installments,
+       last.d AS last_due_date, CAST(last.p AS DECIMAL(18,2)) AS last_down_pay
+FROM t
+"""
+
+ACTIVE_POLICIES_BY_AGENCY_SQL = f"""
+WITH act AS ({ACTIVE_POLICIES_SQL}),
+cur AS (SELECT *, row_number() OVER (PARTITION BY policy_number ORDER BY effective_date DESC, policy_ref DESC) AS rn
+        FROM policy_versions
+        WHERE is_current AND effective_date <= DATE '2026-06-30' AND policy_number IN (SELECT policy_number FROM act)),
+k AS (SELECT *, trim(insured.street) AS st, regexp_extract(policy_number, '^([^0-9]*)', 1) AS pre FROM cur WHERE rn = 1)
+SELECT policy_number, pre AS prefix, substr(policy_number, length(pre) + 1) AS serial, policy_status, effective_date,
+       expiration_date, CAST(annual_premium AS DECIMAL(18,2)) AS annual_premium, agency_code, agency_name, agent_code,
+       agent_name, insured.first_name AS first_name, insured.last_name AS last_name,
+       CASE WHEN st IS NULL OR st = '' THEN NULL
+            WHEN regexp_full_match(st, '[0-9]+') THEN st
+            WHEN regexp_matches(st, '^[0-9]')
+            THEN CASE WHEN strpos(st, ' ') > 0 THEN substr(st, 1, strpos(st, ' ') - 1) ELSE st END
+       END AS street_number,
+       CASE WHEN st IS NULL OR st = '' THEN NULL
+            WHEN regexp_full_match(st, '[0-9]+') THEN NULL
+            WHEN regexp_matches(st, '^[0-9]')
+            THEN CASE WHEN strpos(st, ' ') > 0 THEN nullif(trim(substr(st, strpos(st, ' ') + 1)), '') END
+            ELSE st
+       END AS street_name,
+       insured.city AS city, insured.state AS state, insured.postal_code AS postal_code
+FROM k
+"""
+
+CANCELLED_POLICY_CONTACTS_SQL = """
+SELECT policy_number, substr(policy_number, 1, 4) AS prefix, substr(policy_number, 5) AS number_rest, agency_code, agency_name,
+       insured.first_name AS first_name, insured.last_name AS last_name,
+       CASE WHEN insured.po_box IS NOT NULL AND insured.po_box <> '' THEN insured.street || ' PO Box ' || insured.po_box
+            ELSE insured.street END AS mailing_line,
+       insured.city AS city, insured.state AS state, insured.postal_code AS postal_code, c.value AS phone, txn_type, reason,
+       txn_effective_date, CAST(effective_premium AS DECIMAL(18,2)) AS effective_premium,
+       CAST(annual_premium AS DECIMAL(18,2)) AS annual_premium, original_inception_date, bind_date, effective_date,
+       expiration_date, '40' AS company, 'Mobile' AS phone_type, 'C' AS status_code
+FROM (SELECT *, unnest(list_filter(communications, lambda e: e.type = 'Phone')) AS c
+      FROM policy_versions
+      WHERE is_current AND policy_status IN ('Policy Cancelled', 'Policy Cancelled - Signature Pending'))
+"""
