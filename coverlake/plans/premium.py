@@ -159,39 +159,86 @@ def effective_days(txn_type: Column, E: Column, X: Column, D: Column, S: Column,
             .otherwise(F.datediff(N, E)))
 
 
+def _period_list(periods: DataFrame) -> list:
+    """The requested periods as rows (a handful, set by the caller; never data-sized)."""
+    return sorted(periods.collect(), key=lambda r: tuple(str(x) for x in r))
+
+
+def _indexed_periods(periods: DataFrame, plist: list) -> DataFrame:
+    """The periods with their position in ``plist`` as ``pidx``, for a broadcast join."""
+    spark = periods.sparkSession
+    from pyspark.sql import types as T
+    schema = T.StructType([*periods.schema.fields, T.StructField("pidx", T.IntegerType())])
+    return F.broadcast(spark.createDataFrame([(*p, i) for i, p in enumerate(plist)], schema))
+
+
 def earned_premium(versions: DataFrame, coverages: DataFrame, periods: DataFrame,
                    rows: DataFrame | None = None) -> DataFrame:
     """Earned premium per period and group by the effective-days ladder.
 
-    Segments depend on the period end: only versions booked before it take
-    part, so the period end is part of the window key.  Segments are built
-    once per distinct period end and then matched to the periods ending there.
+    A segment depends on the period end N: only versions booked before N take
+    part, so a row's segment ends at the start of the next row booked before
+    N.  One window over each vehicle coverage's rows computes that end for
+    every requested N at once.  Each row then fans out to its periods inside
+    the same task, directly into a partial aggregation, so per-period copies
+    of the fact are never shuffled or stored.
     """
+    from pyspark.sql import Window
     rows = vehicle_rows(version_coverages(versions, coverages) if rows is None else rows)
-    ends = periods.select("period_end").distinct()
-    seg = _segments(before_period_end(rows, ends, F.col("booked_date")), ["period_end"])
-    seg = seg.join(F.broadcast(periods), "period_end", "inner")
-    days = effective_days(F.col("txn_type"), F.col("seg_start"), F.col("seg_end"), F.col("booked_date"),
-                          F.col("period_start"), F.col("period_end"))
-    earned = F.when((days < 0) | F.col("daily_rate").isNull() | (F.col("policy_status") == POLICY_CANCELLED),
-                    F.lit(0)).otherwise(F.round(days * F.col("daily_rate"), 2))
-    out = seg.groupBy(*periods.columns, *group_columns(seg)).agg(F.sum(earned).alias("e"))
+    plist = _period_list(periods)
+    ends = sorted({p["period_end"] for p in plist})
+    following = (Window.partitionBy("policy_number", "unit_id", "coverage")
+                 .orderBy("txn_number", "policy_ref", "cov_annual_premium", "cov_effective_premium")
+                 .rowsBetween(1, Window.unboundedFollowing))
+    D, E = F.col("booked_date"), F.col("txn_effective_date")
+    seg_end = [F.coalesce(F.first(F.when(D < F.lit(n), E), ignorenulls=True).over(following),
+                          F.col("expiration_date")).alias(f"x{j}") for j, n in enumerate(ends)]
+    rate = daily_rate(F.col("cov_annual_premium"), F.col("effective_date"), F.col("expiration_date")).alias("daily_rate")
+    seg = rows.select(*group_columns(rows), "txn_type", "policy_status", D, E, rate, *seg_end)
+    fan = F.array(*[F.struct(F.lit(i).alias("pidx"), F.lit(p["period_start"]).alias("S"),
+                             F.lit(p["period_end"]).alias("N"), F.col(f"x{ends.index(p['period_end'])}").alias("X"))
+                    for i, p in enumerate(plist)])
+    per = seg.select(*GROUP, "txn_type", "policy_status", "booked_date", "txn_effective_date", "daily_rate", F.inline(fan))
+    per = per.where(F.col("booked_date") < F.col("N"))
+    days = effective_days(F.col("txn_type"), E, F.col("X"), D, F.col("S"), F.col("N"))
+    value = F.when(F.col("daily_rate").isNull() | (F.col("policy_status") == POLICY_CANCELLED) | (days < 0),
+                   F.lit(0)).otherwise(F.round(days * F.col("daily_rate"), 2))
+    agg = per.groupBy("pidx", *GROUP).agg(F.sum(value).alias("e"))
+    out = agg.join(_indexed_periods(periods, plist), "pidx", "inner")
     return out.select(*periods.columns, *GROUP, F.col("e").cast(MONEY).alias("earned_prem"))
 
 
 def unearned_premium(versions: DataFrame, coverages: DataFrame, periods: DataFrame,
                      rows: DataFrame | None = None) -> DataFrame:
-    """Unearned premium at each period end from the latest transaction per policy and coverage."""
+    """Unearned premium at each period end from the latest transaction per policy and coverage.
+
+    The latest transaction number booked before each period end is found by
+    one partial aggregation per policy and coverage (all period ends as
+    columns) and joined back once; rows then fan out to their periods inside
+    the task, straight into a partial aggregation.
+    """
     rows = vehicle_rows(version_coverages(versions, coverages) if rows is None else rows)
-    ends = periods.select("period_end").distinct()
-    last = top_ties_per_key(before_period_end(rows, ends, F.col("booked_date")),
-                            ["period_end", "policy_number", "coverage"], "txn_number")
-    last = last.join(F.broadcast(periods), "period_end", "inner")
-    days = F.datediff(F.col("expiration_date"), F.col("period_end"))
-    rate = daily_rate(F.col("cov_annual_premium"), F.col("effective_date"), F.col("expiration_date"))
-    value = F.when((days < 0) | rate.isNull() | (F.col("txn_type") == CANCELLATION)
-                   | (F.col("policy_status") == POLICY_CANCELLED), F.lit(0)).otherwise(F.round(days * rate, 2))
-    out = last.groupBy(*periods.columns, *group_columns(last)).agg(F.sum(value).alias("u"))
+    plist = _period_list(periods)
+    ends = sorted({p["period_end"] for p in plist})
+    D = F.col("booked_date")
+    tops = rows.groupBy("policy_number", "coverage").agg(
+        *[F.max(F.when(D < F.lit(n), F.col("txn_number"))).alias(f"t{j}") for j, n in enumerate(ends)])
+    joined = rows.join(tops, ["policy_number", "coverage"], "inner")
+    rate = daily_rate(F.col("cov_annual_premium"), F.col("effective_date"), F.col("expiration_date")).alias("daily_rate")
+    base = joined.select(*group_columns(joined), "txn_type", "policy_status", "txn_number", D, "expiration_date", rate,
+                         *[F.col(f"t{j}") for j in range(len(ends))])
+    fan = F.array(*[F.struct(F.lit(i).alias("pidx"), F.lit(p["period_end"]).alias("N"),
+                             F.col(f"t{ends.index(p['period_end'])}").alias("top"))
+                    for i, p in enumerate(plist)])
+    per = base.select(*GROUP, "txn_type", "policy_status", "txn_number", "booked_date", "expiration_date",
+                      "daily_rate", F.inline(fan))
+    per = per.where((F.col("booked_date") < F.col("N")) & (F.col("txn_number") == F.col("top")))
+    days = F.datediff(F.col("expiration_date"), F.col("N"))
+    value = F.when(F.col("daily_rate").isNull() | (F.col("txn_type") == CANCELLATION)
+                   | (F.col("policy_status") == POLICY_CANCELLED) | (days < 0),
+                   F.lit(0)).otherwise(F.round(days * F.col("daily_rate"), 2))
+    agg = per.groupBy("pidx", *GROUP).agg(F.sum(value).alias("u"))
+    out = agg.join(_indexed_periods(periods, plist), "pidx", "inner")
     return out.select(*periods.columns, *GROUP, F.col("u").cast(MONEY).alias("unearned_prem"))
 
 
