@@ -310,3 +310,89 @@ def coalesced_reviews(rows):
                 cur[name] = value
     return [(k, v.get("document_name"), v.get("policy_number"), v.get("reviewer"), v.get("score"), v.get("reviewed_at"))
             for k, v in state.items()]
+
+
+def member_profile(docs):
+    names = {k for d in docs.values() for k in d}
+    out = []
+    for m in names:
+        absent = sum(1 for d in docs.values() if m not in d)
+        nulls = sum(1 for d in docs.values() if m in d and (d[m] is None or (isinstance(d[m], float) and math.isnan(d[m]))
+                                                            or d[m] in ("NaN", "nan")))
+        empty = sum(1 for d in docs.values() if m in d and d[m] == [])
+        n = len(docs)
+        out.append((m, n, absent, nulls, empty, n - absent - nulls - empty))
+    return out
+
+
+def freshness(rows):
+    out = []
+    for src in {r["source"] for r in rows}:
+        rs = [r for r in rows if r["source"] == src]
+        lines = {(r["file_name"], r["line_no"]) for r in rs}
+        ids, bad, late = set(), set(), set()
+        for r in rs:
+            doc, reason = parse(r["body"])
+            if reason:
+                bad.add((r["file_name"], r["line_no"]))
+                continue
+            ids.add(doc_key(doc))
+            if src == "policy":
+                lu = instant((obj(doc.get("Audit")) or {}).get("LastUpdatedOn"))
+                if lu is not None and r["received_at"].replace(tzinfo=None) > lu + dt.timedelta(hours=24):
+                    late.add((r["file_name"], r["line_no"]))
+        times = [r["received_at"].replace(tzinfo=None) for r in rs]
+        out.append((src, len(rs), len(lines), len({r["file_name"] for r in rs}), len(ids), len(bad), min(times), max(times), len(late)))
+    return out
+
+
+def repeated_ids(rows):
+    groups = {}
+    for r in rows:
+        doc, reason = parse(r["body"])
+        if reason:
+            continue
+        if r["source"] == "policy":
+            raw = (obj(doc.get("Audit")) or {}).get("LastUpdatedOn")
+        else:
+            raw = doc.get("reviewed_at")
+        v = instant(raw)
+        version = str(v) if v is not None else (None if raw is None else text(raw))
+        g = groups.setdefault((r["source"], int(doc_key(doc))), {"lines": set(), "versions": set(), "times": []})
+        g["lines"].add((r["file_name"], r["line_no"]))
+        g["versions"].add(version)
+        g["times"].append(r["received_at"].replace(tzinfo=None))
+    return [(s, i, len(g["lines"]), len(g["versions"]), min(g["times"]), max(g["times"]))
+            for (s, i), g in groups.items() if len(g["lines"]) > 1]
+
+
+def unkeyed_properties(docs):
+    return [(k, j, text(d.get("PolicyNumber"))) for k, d in docs.items()
+            for j, p in enumerate(properties(d), 1) if not isinstance((obj(p) or {}).get("UnitId"), str)]
+
+
+BOOLEAN_TEXTS = {"true", "True", "false", "False", "1", "0"}
+
+
+def boolean_violations(docs):
+    out = []
+
+    def check(k, path, v):
+        if v is None or isinstance(v, bool) or (isinstance(v, str) and v in BOOLEAN_TEXTS):
+            return
+        out.append((k, path, text(v)))
+
+    for k, d in docs.items():
+        for i, p in enumerate(arr(d.get("Payplan")), 1):
+            if isinstance(p, dict) and "IsSelected" in p:
+                check(k, f"Payplan[{i}].IsSelected", p["IsSelected"])
+        for j, p in enumerate(properties(d), 1):
+            a = obj((obj(p) or {}).get("PropertyRiskAttributes"))
+            if a is None:
+                continue
+            if "HasPool" in a:
+                check(k, f"Risks.Properties[{j}].PropertyRiskAttributes.HasPool", a["HasPool"])
+            for n, dog in enumerate(arr(a.get("DogDetails")), 1):
+                if isinstance(dog, dict) and "BiteHistory" in dog:
+                    check(k, f"Risks.Properties[{j}].PropertyRiskAttributes.DogDetails[{n}].BiteHistory", dog["BiteHistory"])
+    return out
