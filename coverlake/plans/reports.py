@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverlake.functions.text import (base_number, insured_full_name, policy_prefix,
+from coverlake.functions.text import (base_number, concat_null_as_empty, insured_full_name, policy_prefix,
                                       policy_state, policy_type, proper_case, renewal_term, split_street)
 from coverlake.operators.relational import code_lookup, latest_per_key
 from coverlake.sources.tables import Tables
@@ -274,26 +274,57 @@ def primary_contacts(spark: SparkSession, folder: str) -> DataFrame:
     return contacts(Tables(spark, folder).policy_versions)
 
 
-def signature_list(versions: DataFrame, statuses: list[str] | None = None) -> DataFrame:
-    """Versions awaiting e-signature with selected plan, agency labels, contacts and a
-    cancelled-or-active flag (any current document of the policy cancelled or active)."""
-    v = versions.where(F.col("txn_status") == "Pending") if statuses is None else versions.where(F.col("policy_status").isin(statuses))
-    plan = payplan_choice(versions).select("policy_ref", F.col("plan").alias("pay_plan"), "down_payment")
-    cur = versions.where(F.col("is_current")).groupBy("policy_number").agg(
-        F.bool_or(F.col("policy_status").isin("Policy Cancelled", "Active Policy", "Policy In Force")).alias("cancelled_or_active"))
-    out = (v.join(plan, "policy_ref", "left").join(cur, "policy_number", "left")
-           .join(contacts(versions), "policy_ref", "left"))
-    return out.select("policy_ref", "policy_number", "policy_status", "txn_type", "txn_effective_date", "pay_plan",
-                      "down_payment",
-                      F.concat(F.col("agency_name"), F.lit(" ("), F.col("agency_code"), F.lit(")")).alias("agency_label"),
-                      F.concat_ws("-", "agency_code", "agency_name", "agency_location").alias("agency_key"),
-                      "phones", "emails",
-                      F.coalesce(F.col("cancelled_or_active"), F.lit(False)).alias("cancelled_or_active"))
+# Version statuses of documents awaiting a signature (an optional filter of the e-signature list).
+SIGNATURE_PENDING_STATUSES = [
+    "Active Policy", "Active Policy - Bind Signature Pending", "Pending Cancellation-Signed Application",
+    "Policy Cancelled", "Renewal Offered - Signature Pending", "Endorsement Signature Pending",
+    "Pending Cancellation - Endorsement Signature Pending", "Renewal Offered Expired - Signature Pending",
+    "Reinstatement Signature Pending",
+]
+# Current-document statuses that set the cancelled-or-active flag.
+FLAG_STATUSES = ["Policy Cancelled", "Active Policy"]
+
+
+def signature_list(versions: DataFrame, codes: DataFrame, statuses: list[str] | None = None) -> DataFrame:
+    """Policy versions for the e-signature follow-up: selected pay plan, insured, agency and
+    master-agency labels, primary contacts, and a flag for policies whose current document is
+    cancelled or active.  ``statuses`` optionally keeps only the listed version statuses."""
+    v = versions.where(F.trim(F.col("policy_number")) != "")
+    if statuses is not None:
+        v = v.where(F.col("policy_status").isin(statuses))
+    agencies = (codes.where(F.col("code_type") == "AGENCY")
+                .groupBy(F.col("code").alias("agency_code"))
+                .agg(F.max("description").alias("legal_name"), F.max("category").alias("broker_code"),
+                     F.max("extra").alias("agency_city")))
+    flagged = (versions.where(F.col("is_current") & F.col("policy_status").isin(FLAG_STATUSES))
+               .select("policy_number").distinct().withColumn("flag", F.lit(1)))
+    out = (v.join(F.broadcast(agencies), "agency_code", "left").join(flagged, "policy_number", "left")
+           .withColumn("plan", selected_plan(F.col("payplans"))))
+    own = concat_null_as_empty("agency_name", F.lit(" ("), "agency_code", F.lit(")"))
+    master = F.when(F.col("legal_name").isNull() | F.col("broker_code").isNull(), own) \
+        .otherwise(F.concat("legal_name", F.lit(" ("), "broker_code", F.lit(")")))
+    location = F.when(F.col("agency_city").isNull() | F.col("broker_code").isNull(), own) \
+        .otherwise(F.concat("agency_city", F.lit(" ("), "broker_code", F.lit(")")))
+    return out.select(
+        "policy_ref", "policy_number", F.col("effective_date").alias("policy_effective_date"),
+        F.col("txn_effective_date").alias("transaction_effective_date"), F.col("plan.description").alias("pay_plan"),
+        "policy_status",
+        concat_null_as_empty("insured.first_name", F.lit(" "), "insured.last_name").alias("named_insured"),
+        own.alias("agency_label"),
+        concat_null_as_empty("agency_location", F.lit(" ("), "agent_code", F.lit(")")).alias("agency_location_label"),
+        "agency_code",
+        concat_null_as_empty("agency_code", F.lit("-"), "agency_name", F.lit("-"), "agency_location").alias("agency_key"),
+        F.date_format("effective_date", "MM/dd/yyyy").alias("date_id"),
+        master.alias("master_agency_name_code"), location.alias("master_agency_location_code"),
+        primary_list(F.col("communications"), "Phone").alias("phones"),
+        primary_list(F.col("communications"), "Email").alias("emails"),
+        F.coalesce(F.col("flag"), F.lit(0)).alias("policy_cancelled_flag"))
 
 
 def pending_signature(spark: SparkSession, folder: str) -> DataFrame:
-    """Policy versions awaiting e-signature with plan, agency labels, contacts and status flag."""
-    return signature_list(Tables(spark, folder).policy_versions)
+    """Policy versions for the e-signature follow-up with plan, agency labels, contacts and status flag."""
+    t = Tables(spark, folder)
+    return signature_list(t.policy_versions, t.code_values)
 
 
 def call_list(versions: DataFrame, as_of: str) -> DataFrame:
