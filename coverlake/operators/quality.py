@@ -65,3 +65,14 @@ def find_value(df: DataFrame, key: str, text: str, struct_fields: Sequence[str]
 def domain_violations(cells: DataFrame, value: Column, allowed: Sequence[str]) -> DataFrame:
     """Cells whose value lies outside an allowed set (nulls are not checked)."""
     return cells.where(value.isNotNull() & ~value.isin(list(allowed)))
+
+
+def missing_field(df: DataFrame, array: Column, field: str, key: str) -> DataFrame:
+    """Rows of ``df`` whose VARIANT ``array`` has elements lacking ``field`` (absent or null).
+
+    Returns (key, position) with 1-based element positions.
+    """
+    elems = df.select(key, F.posexplode(F.try_variant_get(array, "$", "array<variant>")).alias("pos", "e"))
+    value = F.try_variant_get(F.col("e"), f"$.{field}", "variant")
+    lacking = value.isNull() | (F.schema_of_variant(value) == "VOID")
+    return elems.where(lacking).select(key, (F.col("pos") + 1).cast("int").alias("position"))

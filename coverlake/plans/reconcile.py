@@ -154,7 +154,12 @@ def unmatched_ledger_rows(spark: SparkSession, folder: str, as_of: str = DEFAULT
 
 
 def classify(left: DataFrame) -> DataFrame:
-    """Reversal, Zero Reversal, Duplicate or True Mismatch for each leftover row."""
+    """Reversal, Zero Reversal, Duplicate or True Mismatch for each leftover row.
+
+    All three flags are windows keyed by policy number, so one shuffle by
+    policy number serves them all.
+    """
+    left = left.repartition("policy_number")
     wp = F.col("written_premium")
     by_amount = Window.partitionBy("policy_number", F.abs(wp))
     reversal = (wp != 0) & F.max((wp > 0).cast("int")).over(by_amount).cast("boolean") \

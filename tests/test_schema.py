@@ -56,3 +56,12 @@ def test_cast_to_schema_and_helpers(spark, scratch):
     rows = landing_rows(read_documents(spark, path)).collect()
     assert [(r.line_no, r.doc_id, r.reason) for r in rows] == [(1, "1", None), (2, "2", None)]
     assert isinstance(rows[0].received_at, dt.datetime)
+
+
+def test_missing_field(spark):
+    from pyspark.sql import functions as F
+
+    from coverlake.operators.quality import missing_field
+    df = spark.createDataFrame([("a", '[{"UnitId": "P1"}, {"x": 1}, {"UnitId": null}]'), ("b", "[]")], "k string, j string")
+    got = sorted(tuple(r) for r in missing_field(df, F.try_parse_json("j"), "UnitId", "k").collect())
+    assert got == [("a", 2), ("a", 3)]
