@@ -243,11 +243,24 @@ def unearned_premium(versions: DataFrame, coverages: DataFrame, periods: DataFra
 
 
 def latest_committed_before(versions: DataFrame, periods: DataFrame) -> DataFrame:
-    """Per period and policy, the latest committed version booked before the period end."""
+    """Per period and policy, the latest committed version booked before the period end.
+
+    One grouped aggregation per policy picks the latest version for every
+    requested period end at once (``max_by`` with map-side combining), then
+    each policy fans out to its periods.
+    """
+    plist = _period_list(periods)
+    ends = sorted({p["period_end"] for p in plist})
     v = committed_versions(versions).withColumn("booked_date", utc_date(F.col("txn_date")))
-    v = before_period_end(v, periods, F.col("booked_date"))
-    return latest_per_key(v, [*periods.columns, "policy_number"],
-                          [F.col("booked_date"), F.col("txn_number"), F.col("policy_ref")])
+    payload = F.struct("policy_ref", "company", "state", "product", "txn_type", "expiration_date", "txn_number", "booked_date")
+    order = F.struct("booked_date", "txn_number", "policy_ref")
+    latest = v.groupBy("policy_number").agg(
+        *[F.max_by(payload, F.when(F.col("booked_date") < F.lit(n), order)).alias(f"l{j}") for j, n in enumerate(ends)])
+    fan = F.array(*[F.struct(F.lit(i).alias("pidx"), F.col(f"l{ends.index(p['period_end'])}").alias("v"))
+                    for i, p in enumerate(plist)])
+    per = latest.select("policy_number", F.inline(fan)).where(F.col("v").isNotNull())
+    per = per.join(_indexed_periods(periods, plist), "pidx", "inner")
+    return per.select(*periods.columns, "policy_number", "v.*")
 
 
 def inforce(versions: DataFrame, coverages: DataFrame, periods: DataFrame) -> DataFrame:
