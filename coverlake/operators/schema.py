@@ -117,3 +117,22 @@ def cast_to_schema(df: DataFrame, schema: T.StructType, round_money: bool = True
             c = F.round(c, f.dataType.scale)
         cols.append(c.cast(f.dataType).alias(f.name))
     return df.select(*cols)
+
+
+def unflatten(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Rebuild nested structs from flattened columns.
+
+    A field ``b`` of struct ``a`` is taken from column ``a.b``, else ``a_b``,
+    else ``b``, else null (cast to the field's type).
+    """
+    have = set(df.columns)
+
+    def build(dt: T.DataType, path: list[str]) -> Column:
+        if isinstance(dt, T.StructType):
+            return F.struct(*[build(f.dataType, [*path, f.name]).alias(f.name) for f in dt.fields])
+        for name in (".".join(path), "_".join(path), path[-1]):
+            if name in have:
+                return F.col(f"`{name}`").cast(dt)
+        return F.lit(None).cast(dt)
+
+    return df.select(*[build(f.dataType, [f.name]).alias(f.name) for f in schema.fields])

@@ -214,6 +214,15 @@ def net_reversal_accounts(spark: SparkSession, folder: str, as_of: str = DEFAULT
     return net_reversals(unmatched_rows(Tables(spark, folder), as_of))
 
 
+def apply_exceptions(rows: DataFrame, accepted: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Remove rows whose keys (default: policy number) are on the accepted-differences list.
+
+    The list is a small, hand-maintained table, broadcast to the rows.
+    """
+    keys = keys or ["policy_number"]
+    return rows.join(F.broadcast(accepted.select(*keys).distinct()), keys, "left_anti")
+
+
 def reconcile(t: Tables, as_of: str = DEFAULT_AS_OF, accepted: DataFrame | None = None,
               tolerance: float = 1.0) -> DataFrame:
     """Policy-only and billing-only difference rows of material policies, with variance,
@@ -223,7 +232,7 @@ def reconcile(t: Tables, as_of: str = DEFAULT_AS_OF, accepted: DataFrame | None
     variance = variance_table(ledgers)
     left = classify(leftovers(ledgers))
     if accepted is not None:
-        left = left.join(F.broadcast(accepted.select("policy_number").distinct()), "policy_number", "left_anti")
+        left = apply_exceptions(left, accepted)
     side_rows = Window.partitionBy("source", "policy_number")
     totals = left.groupBy("source").agg(F.count(F.lit(1)).alias("side_total_rows"))
     out = (left.join(variance.where(F.col("abs_variance") >= tolerance), "policy_number", "inner")

@@ -177,11 +177,17 @@ def lapses(versions: DataFrame, cutoff: str, as_of: str) -> DataFrame:
 
 
 def cat_exposure_lapsed(spark: SparkSession, folder: str, cutoff: str = "2025-06-30",
-                        as_of: str = "2025-12-31") -> DataFrame:
-    """Vehicle exposure at a cut-off of policies that lapsed after it, zero premiums kept."""
+                        as_of: str = "2025-12-31", cohort: DataFrame | None = None) -> DataFrame:
+    """Vehicle exposure at a cut-off of policies that lapsed after it, zero premiums kept.
+
+    ``cohort`` (a table of policy numbers) optionally limits the report to a
+    named set of policies; it is joined, never inlined as a literal list.
+    """
     t = Tables(spark, folder)
     rows = exposure_rows(t.policy_versions, t.coverage_premiums, cutoff, status_filter=False,
                          active_only=False, keep_zero=True)
+    if cohort is not None:
+        rows = rows.join(cohort.select("policy_number").distinct(), "policy_number", "left_semi")
     veh = per_vehicle(rows)
     out = veh.join(lapses(t.policy_versions, cutoff, as_of), "policy_number", "inner")
     return out.select("policy_number", "unit_id", "lapse_type", "lapse_date", "coverage_label", "premium",

@@ -65,3 +65,23 @@ def test_missing_field(spark):
     df = spark.createDataFrame([("a", '[{"UnitId": "P1"}, {"x": 1}, {"UnitId": null}]'), ("b", "[]")], "k string, j string")
     got = sorted(tuple(r) for r in missing_field(df, F.try_parse_json("j"), "UnitId", "k").collect())
     assert got == [("a", 2), ("a", 3)]
+
+
+def test_unflatten_round_trip(spark):
+    df = spark.createDataFrame([(1, (2, (3,)))], "id int, a struct<b:int, c:struct<d:int>>")
+    flat = schema.flatten(df)
+    assert schema.unflatten(flat, df.schema).collect() == df.collect()
+    partial = spark.createDataFrame([(1, 2)], "id int, a_b int")
+    assert tuple(schema.unflatten(partial, df.schema).first()) == (1, (2, (None,)))
+
+
+def test_exceptions_and_cohort(spark, small):
+    from coverlake.plans import reconcile, reports
+    rows = spark.createDataFrame([("P1", 1), ("P2", 2)], "policy_number string, x int")
+    accepted = spark.createDataFrame([("P1",)], "policy_number string")
+    assert [r.policy_number for r in reconcile.apply_exceptions(rows, accepted).collect()] == ["P2"]
+    full = reports.cat_exposure_lapsed(spark, small)
+    some = [r.policy_number for r in full.select("policy_number").distinct().limit(2).collect()]
+    cohort = spark.createDataFrame([(p,) for p in some], "policy_number string")
+    part = reports.cat_exposure_lapsed(spark, small, cohort=cohort)
+    assert part.count() == full.where(full.policy_number.isin(some)).count()
