@@ -45,7 +45,7 @@ def billing_fees(fees: DataFrame, terms: DataFrame, codes: DataFrame, keep_accou
     f = f.join(active, "account_number", "left_semi")
     short = code_lookup(codes, "FEE", "category", "short_code")
     f = f.join(short, f["fee_code"].cast("string") == short["code"], "left")
-    extra = ["account_number"] if keep_account else []
+    extra = ["account_number", F.col("fee_code").alias("raw_code")] if keep_account else []
     return f.select(*extra, F.col("paid_date").alias("fee_date"),
                     F.when(F.col("source") == "ACCOUNT", F.lit("Billing")).otherwise(F.lit("Statement")).alias("fee_source"),
                     F.col("short_code").alias("fee_code"), "amount")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from coverlake.functions.coerce import utc_date
 from coverlake.functions.text import policy_prefix
 from coverlake.operators.periods import assign_periods, month_periods
+from coverlake.operators.relational import latest_per_key
 from coverlake.plans.fees import billing_fees
 from coverlake.session import run_dir
 from coverlake.sources.tables import Tables, overwrite, read_path
@@ -49,14 +50,12 @@ def register_rows(versions: DataFrame, periods: DataFrame) -> DataFrame:
     sign = F.when(ty == "Cancellation", F.lit(-1)).otherwise(F.lit(1))
     inforce = F.when(committed, F.col("annual_premium") * sign).otherwise(F.lit(0)).cast(MONEY)
     written = F.when(committed, F.coalesce(F.col("effective_premium"), F.lit(0))).otherwise(F.lit(0)).cast(MONEY)
-    fees = F.when(committed & (ty != "Endorsement"), F.coalesce(F.col("fees"), F.lit(0)) * sign).otherwise(F.lit(0)).cast(MONEY)
-    taxes = F.when(committed & (ty != "Endorsement"), F.coalesce(F.col("taxes"), F.lit(0)) * sign).otherwise(F.lit(0)).cast(MONEY)
+    fee_sign = F.when(committed & (ty != "Endorsement"), sign).otherwise(F.lit(0))
     return v.select(*periods.columns, "policy_ref", F.col("policy_number").alias("policynumber"),
                     policy_prefix("policy_number").alias("policytype"),
                     F.col("txn_effective_date").alias("transaction_eff_date"), label.alias("transaction_type"),
                     F.when(F.col("txn_effective_date") < F.col("period_end"), F.lit("Current")).otherwise(F.lit("Future")).alias("effective_type"),
-                    inforce.alias("inforce_prem"), written.alias("written_prem"),
-                    fees.alias("inforce_fees"), fees.alias("written_fees"), taxes.alias("taxes"))
+                    inforce.alias("inforce_prem"), written.alias("written_prem"), fee_sign.alias("fee_sign"))
 
 
 def register_amounts(spark: SparkSession, folder: str, month: str = "2025-06") -> DataFrame:
@@ -66,30 +65,60 @@ def register_amounts(spark: SparkSession, folder: str, month: str = "2025-06") -
                        "effective_type", "inforce_prem", "written_prem")
 
 
-def register(t: Tables, periods: DataFrame, run_at: str) -> DataFrame:
-    """The sixteen-column register: transactions by booked month, billing fees by paid month."""
-    txns = register_rows(t.policy_versions, periods).drop("policy_ref")
-    paid = billing_fees(t.billing_fees, t.billing_terms, t.code_values)
-    fee_rows = assign_periods(paid, periods, F.col("fee_date"))
-    fee_rows = fee_rows.select(*periods.columns, F.lit(None).cast("string").alias("policynumber"),
-                               F.lit(None).cast("string").alias("policytype"), F.col("fee_date").alias("transaction_eff_date"),
-                               F.concat(F.col("fee_source"), F.lit(" Fee - "), F.col("fee_code")).alias("transaction_type"),
-                               F.lit("Current").alias("effective_type"), F.lit(0).cast(MONEY).alias("inforce_prem"),
-                               F.lit(0).cast(MONEY).alias("written_prem"), F.lit(0).cast(MONEY).alias("inforce_fees"),
-                               F.col("amount").cast(MONEY).alias("written_fees"), F.lit(0).cast(MONEY).alias("taxes"))
-    rows = txns.unionByName(fee_rows)
+POLICY_PAGE = "Issued Policies Transaction Register"
+FEE_PAGE = "Billing Fees Transaction Register"
+# Billing-ledger fee codes and their register labels.
+FEE_LABELS = {5: "Late Fee", 2: "NSF Fee", 4: "Reinstatement Fee", 1: "Installment Fee", 3: "EFT Fee"}
+
+
+def version_fees(versions: DataFrame) -> DataFrame:
+    """Per version: written fees (sum of fee amounts) and in-force fees (sum of annual amounts)."""
+    f = versions.select("policy_ref", F.explode("fees_and_taxes").alias("f"))
+    return f.groupBy("policy_ref").agg(F.sum("f.amount").alias("written_fees"), F.sum("f.annual_amount").alias("inforce_fees"))
+
+
+def register(t: Tables, periods: DataFrame, run_at: str, only_with_fees: bool = False) -> DataFrame:
+    """The sixteen-column register: transactions by booked month, billing fees by paid month.
+
+    Transaction rows carry the version's fee totals (negated on cancellations,
+    zero on endorsements and voided rows).  ``only_with_fees`` keeps only
+    versions that have fees, as an inner join to the fee totals would.
+    """
+    rows = register_rows(t.policy_versions, periods)
+    rows = rows.join(version_fees(t.policy_versions), "policy_ref", "inner" if only_with_fees else "left")
+    sign = F.col("fee_sign")
+    txn = rows.select(
+        *periods.columns, F.lit(POLICY_PAGE).alias("ReportPageName"), "policytype",
+        F.substring("policynumber", 5, 1 << 20).alias("policynumber"), "transaction_eff_date", "transaction_type",
+        "effective_type", "inforce_prem", "written_prem",
+        (F.coalesce("inforce_fees", F.lit(0)) * sign).cast(MONEY).alias("inforce_fees"),
+        (F.coalesce("written_fees", F.lit(0)) * F.abs(sign)).cast(MONEY).alias("written_fees"))
+    paid = billing_fees(t.billing_fees, t.billing_terms, t.code_values, keep_account=True)
+    owners = latest_per_key(t.billing_terms.select("account_number", "policy_num", "effective_date", "term_id"),
+                            ["account_number"], [F.col("effective_date"), F.col("term_id")]).select("account_number", "policy_num")
+    fee_rows = assign_periods(paid.join(owners, "account_number", "left"), periods, F.col("fee_date"))
+    label = F.create_map(*[x for code, text in FEE_LABELS.items() for x in (F.lit(code), F.lit(text))])[F.col("raw_code")]
+    fee_rows = fee_rows.select(
+        *periods.columns, F.lit(FEE_PAGE).alias("ReportPageName"), F.substring("policy_num", 1, 4).alias("policytype"),
+        F.substring("policy_num", 5, 1 << 20).alias("policynumber"), F.col("fee_date").alias("transaction_eff_date"),
+        label.alias("transaction_type"),
+        F.when(F.col("fee_date") < F.col("period_end"), F.lit("Current")).otherwise(F.lit("Future")).alias("effective_type"),
+        F.lit(0).cast(MONEY).alias("inforce_prem"), F.lit(0).cast(MONEY).alias("written_prem"),
+        F.col("amount").cast(MONEY).alias("inforce_fees"), F.col("amount").cast(MONEY).alias("written_fees"))
     ts = F.lit(run_at).cast("timestamp")
-    return rows.select(F.lit(REPORT_PAGE).alias("ReportPageName"), F.date_format(ts, "MM/dd/yyyy").alias("rundate"),
-                       F.date_format(ts, "HH:mm:ss").alias("runtime"), F.col("period_start").alias("startdate"),
-                       F.date_sub("period_end", 1).alias("enddate"), "policytype", "policynumber", "transaction_eff_date",
-                       "transaction_type", "effective_type", "inforce_prem", "written_prem", "inforce_fees", "written_fees",
-                       "taxes", F.lit(0).cast(MONEY).alias("misc"))
+    return txn.unionByName(fee_rows).select(
+        "ReportPageName", F.date_format(ts, "MM/dd/yyyy").alias("rundate"), F.date_format(ts, "HH:mm:ss").alias("runtime"),
+        F.col("period_start").alias("startdate"), F.col("period_end").alias("enddate"), "policytype", "policynumber",
+        F.date_format("transaction_eff_date", "MM/dd/yyyy").alias("transaction_eff_date"), "transaction_type",
+        "effective_type", "inforce_prem", "written_prem", "inforce_fees", "written_fees",
+        F.lit(0).cast(MONEY).alias("taxes"), F.lit(0).cast(MONEY).alias("misc"))
 
 
 def twelve_months(spark: SparkSession, as_of: str) -> DataFrame:
-    """The twelve full calendar months before ``as_of``'s month."""
-    first = F.add_months(F.trunc(F.lit(as_of).cast("date"), "month"), -12)
-    return spark.range(1).select(F.explode(F.sequence(first, F.add_months(first, 11), F.expr("INTERVAL 1 MONTH"))).alias("period_start")) \
+    """The calendar month of ``as_of`` and the eleven months before it."""
+    last = F.trunc(F.lit(as_of).cast("date"), "month")
+    months = F.sequence(F.add_months(last, -11), last, F.expr("INTERVAL 1 MONTH"))
+    return spark.range(1).select(F.explode(months).alias("period_start")) \
         .select("period_start", F.add_months("period_start", 1).alias("period_end"))
 
 
