@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from coverlake.functions.coerce import utc_date
 from coverlake.functions.text import coverage_key, policy_type
-from coverlake.operators.periods import before_period_end, month_periods, periodize
-from coverlake.operators.relational import latest_per_key, top_ties_per_key
+from coverlake.operators.periods import month_periods, periodize
 from coverlake.sources.tables import Tables
 
 COMMITTED = "Committed"
