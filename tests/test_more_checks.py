@@ -163,3 +163,15 @@ def test_hourly_stream(spark, small, scratch):
         ids.setdefault(hour, set()).add(brute.doc_key(doc))
     expected = [(h, len(lines[h]), len(ids[h])) for h in lines]
     same(streams.policy_updates_hourly_stream(spark, small, work=scratch).collect(), expected)
+
+
+def test_load_stamps(spark, small):
+    from zoneinfo import ZoneInfo
+    rows = brute.load(small)
+    expected = []
+    for src in {r["source"] for r in rows}:
+        rs = [r for r in rows if r["source"] == src]
+        last = max(r["received_at"] for r in rs)
+        local = [last.astimezone(ZoneInfo(z)).replace(tzinfo=None) for z in ("UTC", "America/New_York", "Asia/Kolkata")]
+        expected.append((src, last.replace(tzinfo=None), *local, len(rs), len({(r["file_name"], r["line_no"]) for r in rs})))
+    same(ingest.landing_load_stamps(spark, small).collect(), expected)
