@@ -187,8 +187,12 @@ def p4_periods(spark: SparkSession, as_of: str) -> DataFrame:
 
 
 def premium_and_paid_loss(spark: SparkSession, folder: str, as_of: str = "2026-01-15",
-                          run_at: str = "2026-01-15 06:00:00") -> DataFrame:
-    """Thirteen months of written premium, commission, paid loss and paid expense per group."""
+                          run_at: str = "2026-01-15 06:00:00", claims_with_premium_only: bool = False) -> DataFrame:
+    """Thirteen months of written premium, commission, paid loss and paid expense per group.
+
+    With ``claims_with_premium_only`` claims count only for policies with
+    written premium in the same month.
+    """
     t = Tables(spark, folder)
     periods = p4_periods(spark, as_of)
     v, c = t.policy_versions, t.coverage_premiums
@@ -196,8 +200,9 @@ def premium_and_paid_loss(spark: SparkSession, folder: str, as_of: str = "2026-0
     parts = [
         premium.written_premium(v, c, periods, rows).drop("cancelled"),
         premium.commission(v, c, periods, rows),
-        claims_.claim_measures(t.claim_postings, t.code_values, periods).withColumnRenamed("lob", "policy_type")
-        .drop("incurred", "paid"),
+        claims_.claim_measures(t.claim_postings, t.code_values, periods,
+                               policies=written_policies(rows, periods) if claims_with_premium_only else None)
+        .withColumnRenamed("lob", "policy_type").drop("incurred", "paid"),
     ]
     stacked = parts[0]
     for p in parts[1:]:

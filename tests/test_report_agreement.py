@@ -37,3 +37,25 @@ def test_year_to_date_is_sum_of_months(spark, small):
     ytd = report.where(F.col("date_range") == 2).groupBy().agg(F.sum("netwritten")).first()[0]
     months = premium.written_premium_by_month(spark, small).where(F.year("month") == 2025).groupBy().agg(F.sum("netwritten")).first()[0]
     assert ytd == months
+
+
+def test_month_range_measures_agree_with_monthly_jobs(spark, small):
+    from coverlake.plans import claims, fees
+    month = dt.date(2025, 12, 1)
+    report = experience.experience_report(spark, small, as_of="2026-01-15", months=1)
+    rows = report.where((F.col("date_range") == 1) & (F.col("reporting_period") == month))
+    exp = by_group(rows, ["EarnedPrem", "UnearnedPrem", "inforce_prem", "inforce_policies", "Incurred", "paid"])
+    jobs = {
+        0: by_group(premium.earned_premium_by_month(spark, small, "2025-12", "2025-12"), ["earned_prem"]),
+        1: by_group(premium.unearned_premium_at_month_end(spark, small, "2025-12", "2025-12"), ["unearned_prem"]),
+        2: by_group(premium.inforce_at_month_end(spark, small, "2025-12", "2025-12"), ["inforce_prem", "inforce_policies"]),
+    }
+    for i, values in jobs.items():
+        for g, v in values.items():
+            assert exp[g][i:i + len(v)] == v
+    claim = claims.claim_measures_by_month(spark, small).where(F.col("month") == month).withColumnRenamed("lob", "policy_type")
+    for g, (inc, paid) in by_group(claim, ["incurred", "paid"]).items():
+        assert exp[g][4:6] == (inc, paid)
+    total_fees = rows.groupBy().agg(F.sum("fees")).first()[0]
+    monthly = fees.fee_income_by_month(spark, small).where(F.col("month") == month).groupBy().agg(F.sum("amount")).first()[0]
+    assert total_fees == monthly
