@@ -214,3 +214,65 @@ def premium_and_paid_loss(spark: SparkSession, folder: str, as_of: str = "2026-0
     return agg.select(F.date_format("period_start", "MMMM yyyy").alias("reporting_period"),
                       F.date_format(ts, "MM/dd/yyyy").alias("rundate"), F.date_format(ts, "HH:mm:ss").alias("runtime"),
                       *GROUP, F.coalesce("d1", "d2", "coverage").alias("coverage_desc"), *measures)
+
+
+# Reference SQL (DuckDB dialect) stating what the thirteen-month report returns for as-of
+# 2026-01-15 (run at 2026-01-15 06:00 UTC), used to test it.
+PREMIUM_AND_PAID_LOSS_SQL = """
+WITH periods AS (
+  SELECT CAST(m AS DATE) AS s,
+         CASE WHEN CAST(m AS DATE) = DATE '2026-01-01' THEN DATE '2026-01-15' ELSE CAST(m + INTERVAL 1 MONTH AS DATE) END AS n
+  FROM (SELECT unnest(generate_series(TIMESTAMP '2025-01-01', TIMESTAMP '2026-01-01', INTERVAL 1 MONTH)) AS m)),
+v AS (SELECT * FROM policy_versions WHERE txn_status = 'Committed'),
+rates AS (SELECT DISTINCT policy_ref, e.commission_type AS t, e.value AS val
+          FROM (SELECT policy_ref, unnest(agent_commission) AS e FROM v)
+          WHERE e.transaction_type = 'NEW' AND e.value > 0),
+j AS (
+  SELECT greatest(CAST(timezone('UTC', v.txn_date) AS DATE), v.txn_effective_date) AS booked, v.policy_ref, v.company,
+         upper(trim(v.product)) AS policy_type, v.state AS policy_state, c.coverage AS code, v.txn_type,
+         CASE WHEN c.coverage IN ('BI', 'PD', 'UMBI', 'UMPD', 'MP', 'FFH') THEN 'LBO'
+              WHEN c.coverage IN ('CMP', 'COL', 'TOW', 'RNT') THEN 'LBP' END AS cls,
+         coalesce(c.effective_premium, 0) AS prem, row_number() OVER () AS rid
+  FROM v JOIN (SELECT DISTINCT * FROM coverage_premiums) c ON c.policy_ref = v.policy_ref),
+jc AS (SELECT j.rid, sum(coalesce(r.val, 0)) AS rate
+       FROM j LEFT JOIN rates r ON r.policy_ref = j.policy_ref AND (r.t = j.cls OR r.t = j.code) GROUP BY j.rid),
+written AS (
+  SELECT p.s, j.company, j.policy_type, j.policy_state,
+         CASE WHEN j.code = 'UMBI' THEN 'UMB' WHEN j.code = 'UMPD' THEN 'UMP' ELSE j.code END AS coverage,
+         CAST(sum(CASE WHEN j.txn_type <> 'Cancellation' THEN j.prem ELSE 0 END) AS DECIMAL(18,2)) AS grosswritten,
+         CAST(sum(j.prem) AS DECIMAL(18,2)) AS netwritten,
+         CAST(round(sum(j.prem * jc.rate) * 0.01, 2) AS DECIMAL(18,2)) AS commission,
+         CAST(0 AS DECIMAL(18,2)) AS paid_loss, CAST(0 AS DECIMAL(18,2)) AS paid_expense
+  FROM j JOIN jc ON jc.rid = j.rid JOIN periods p ON j.booked >= p.s AND j.booked < p.n
+  GROUP BY 1, 2, 3, 4, 5),
+cp AS (
+  SELECT p.s, x.company, CASE WHEN x.lob = 'PA' THEN 'PPA' ELSE x.lob END AS policy_type, x.policy_state,
+         CASE WHEN x.cov = 'UMBI' THEN 'UMB' WHEN x.cov = 'UMPD' THEN 'UMP' ELSE x.cov END AS coverage, x.amount, x.category
+  FROM (SELECT c.*, CASE WHEN c.cov_stat_code = 'LIA' THEN c.cov_code ELSE c.cov_stat_code END AS cov, t.category
+        FROM claim_postings c
+        JOIN (SELECT code, max(category) AS category FROM code_values WHERE code_type = 'POSTING_TYPE' GROUP BY code) t
+          ON t.code = c.opr_type
+        WHERE c.sup_valid = '1' AND c.rev_trans_flg = '0' AND (c.approval_status IS NULL OR c.approval_status = 'A')
+          AND c.company IN (SELECT code FROM code_values WHERE code_type = 'COMPANY' AND is_valid)) x
+  JOIN periods p ON x.acc_date >= p.s AND x.acc_date < p.n),
+claims AS (
+  SELECT s, company, policy_type, policy_state, coverage,
+         CAST(0 AS DECIMAL(18,2)) AS grosswritten, CAST(0 AS DECIMAL(18,2)) AS netwritten, CAST(0 AS DECIMAL(18,2)) AS commission,
+         CAST(sum(CASE WHEN category = 'P' THEN amount WHEN category = '1' THEN -amount ELSE 0 END)
+              - sum(CASE WHEN category IN ('S', 'X', 'Y') THEN amount WHEN category IN ('3', '4', '5') THEN -amount ELSE 0 END)
+              AS DECIMAL(18,2)) AS paid_loss,
+         CAST(sum(CASE WHEN category = 'E' THEN amount WHEN category = '2' THEN -amount ELSE 0 END) AS DECIMAL(18,2)) AS paid_expense
+  FROM cp GROUP BY 1, 2, 3, 4, 5),
+stacked AS (SELECT * FROM written UNION ALL SELECT * FROM claims),
+d1 AS (SELECT category AS coverage, max(description) AS d FROM code_values WHERE code_type = 'COVERAGE' GROUP BY category),
+d2 AS (SELECT category AS coverage, max(description) AS d FROM code_values WHERE code_type = 'FEE' GROUP BY category)
+SELECT strftime(st.s, '%B %Y') AS reporting_period, '01/15/2026' AS rundate, '06:00:00' AS runtime,
+       st.company, st.policy_type, st.policy_state, st.coverage, coalesce(d1.d, d2.d, st.coverage) AS coverage_desc,
+       CAST(sum(grosswritten) AS DECIMAL(18,2)) AS grosswritten, CAST(sum(netwritten) AS DECIMAL(18,2)) AS netwritten,
+       CAST(sum(commission) AS DECIMAL(18,2)) AS commission, CAST(sum(paid_loss) AS DECIMAL(18,2)) AS paid_loss,
+       CAST(sum(paid_expense) AS DECIMAL(18,2)) AS paid_expense
+FROM stacked st
+LEFT JOIN d1 ON d1.coverage = st.coverage
+LEFT JOIN d2 ON d2.coverage = st.coverage
+GROUP BY st.s, st.company, st.policy_type, st.policy_state, st.coverage, d1.d, d2.d
+"""
