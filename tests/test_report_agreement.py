@@ -59,3 +59,30 @@ def test_month_range_measures_agree_with_monthly_jobs(spark, small):
     total_fees = rows.groupBy().agg(F.sum("fees")).first()[0]
     monthly = fees.fee_income_by_month(spark, small).where(F.col("month") == month).groupBy().agg(F.sum("amount")).first()[0]
     assert total_fees == monthly
+
+
+def test_ranges_and_ratios(spark, small):
+    from decimal import ROUND_HALF_UP, Decimal
+    report = experience.experience_report(spark, small, as_of="2026-01-15", months=1).cache()
+    monthly_written = premium.written_premium_by_month(spark, small)
+    monthly_earned = premium.earned_premium_by_month(spark, small, "2024-12", "2025-12")
+    written = {(r["month"], *[r[g] for g in GROUP]): r["netwritten"] for r in monthly_written.collect()}
+    earned = {(r["month"], *[r[g] for g in GROUP]): r["earned_prem"] for r in monthly_earned.collect()}
+    thirteen = report.where(F.col("date_range") == 3).collect()
+    assert {r["source_month"] for r in thirteen} == {dt.date(2024 + (11 + k) // 12, (11 + k) % 12 + 1, 1) for k in range(13)}
+    for r in thirteen:
+        k = (r["source_month"], *[r[g] for g in GROUP])
+        assert r["netwritten"] == written.get(k, Decimal("0.00"))
+        assert r["EarnedPrem"] == earned.get(k, Decimal("0.00"))
+        assert r["UnearnedPrem"] == 0 and r["inforce_prem"] == 0 and r["inforce_policies"] == 0
+    ytd = {tuple(r[g] for g in GROUP): r["netwritten"] for r in report.where(F.col("date_range") == 2).collect()}
+    sums = {}
+    for (month, *g), v in written.items():
+        if month.year == 2025:
+            sums[tuple(g)] = sums.get(tuple(g), Decimal("0")) + v
+    for g, v in sums.items():
+        assert ytd[g] == v
+    for r in report.collect():
+        lr = Decimal(0) if r["grosswritten"] == 0 else (r["paid"] * 100 / r["grosswritten"]).quantize(Decimal("0.1"), ROUND_HALF_UP)
+        ac = Decimal(0) if r["netwritten"] == 0 else (r["commission"] * 100 / r["netwritten"]).quantize(Decimal("0.1"), ROUND_HALF_UP)
+        assert r["loss_ratio"] == lr and r["avg_commission"] == ac
