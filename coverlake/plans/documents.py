@@ -17,7 +17,8 @@ from coverlake.functions.coerce import (clean_double, iso_date, present_text, to
                                         utc_instant, whole_number)
 from coverlake.operators.relational import latest_per_key
 from coverlake.sources.landing import (is_object, landing_rows, member, member_variant,
-                                       policy_documents, review_documents, varray, vkind, vtext)
+                                       policy_documents, review_deliveries, review_documents, varray, vkind,
+                                       vtext)
 from coverlake.sources.tables import read_table
 
 
@@ -325,7 +326,6 @@ def coalesce_latest(values: DataFrame, keys: list[str], columns: list[str], orde
 
 def coalesce_review_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """One parent row per review id; a newer value wins unless it is missing."""
-    from coverlake.sources.landing import review_deliveries
     values = review_parent_values(review_deliveries(_landing(spark, folder)))
     return coalesce_latest(values, ["id"], list(REVIEW_PARENT_COLUMNS),
                            ["received_at", "file_name", "line_no"])
