@@ -45,8 +45,13 @@ def landing_rows(landing: DataFrame) -> DataFrame:
 
 
 def member(name: str) -> Column:
-    """A top-level member as text (objects and arrays as JSON text)."""
-    return F.col("members")[name]
+    """A top-level member as text (objects and arrays as JSON text).
+
+    The parser hands a bare NaN or infinity over as quoted text; it is read
+    back as written (``NaN``), as it is inside objects and arrays.
+    """
+    m = F.col("members")[name]
+    return F.regexp_replace(m, r'^"(NaN|Infinity|-Infinity)"$', "$1")
 
 
 def member_variant(name: str) -> Column:
@@ -109,18 +114,36 @@ def review_deliveries(landing: DataFrame) -> DataFrame:
             .dropDuplicates(["file_name", "line_no"]))
 
 
+def documents_from_files(files: DataFrame, source: str) -> DataFrame:
+    """Landing rows from (file_name, received_at, text) rows, one JSON array per file."""
+    elements = F.from_json(strip_bom("text"), "array<string>")
+    return files.select("file_name", "received_at", F.lit(source).alias("source"),
+                        F.posexplode(F.coalesce(elements, F.array(strip_bom("text")))).alias("pos", "body")) \
+        .select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "received_at", "source", "body")
+
+
+def stream_documents(spark, path: str, source: str = POLICY, max_files: int = 100) -> DataFrame:
+    """Landing rows from a folder that receives JSON-array files, as a stream.
+
+    Each new file becomes the rows of its elements; ``received_at`` is the
+    file's modification time, so a replayed batch yields the same rows.
+    """
+    files = (spark.readStream.option("wholetext", True).option("maxFilesPerTrigger", max_files).text(path)
+             .select(F.col("_metadata.file_path").alias("file_name"),
+                     F.col("_metadata.file_modification_time").alias("received_at"), F.col("value").alias("text")))
+    return documents_from_files(files, source)
+
+
 def read_documents(spark, path: str, source: str = POLICY) -> DataFrame:
     """Landing rows from files that each hold one JSON array of documents (optional BOM).
 
     Each file is read whole, split into its element texts on the executors
     (``from_json`` to ``array<string>``), and numbered from 1 as ``line_no``,
-    so the files land in the same shape as the landing table.  Files that are
-    not one JSON array yield a single unparseable row.
+    so the files land in the same shape as the landing table; ``received_at``
+    is the file's modification time.  Files that are not one JSON array
+    yield a single unparseable row.
     """
     files = (spark.read.option("wholetext", True).text(path)
-             .select(F.input_file_name().alias("file_name"), F.current_timestamp().alias("received_at"),
-                     strip_bom("value").alias("text")))
-    elements = F.from_json("text", "array<string>")
-    return files.select("file_name", "received_at", F.lit(source).alias("source"),
-                        F.posexplode(F.coalesce(elements, F.array("text"))).alias("pos", "body")) \
-        .select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "received_at", "source", "body")
+             .select(F.col("_metadata.file_path").alias("file_name"),
+                     F.col("_metadata.file_modification_time").alias("received_at"), F.col("value").alias("text")))
+    return documents_from_files(files, source)
