@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from coverlake.functions.text import base_number, is_renewal_number, money_text, policy_type
 from coverlake.operators.relational import code_lookup, latest_per_key
+from coverlake.session import materialize
 from coverlake.sources.tables import Tables
 
 MONEY = "decimal(18,2)"
@@ -65,9 +66,12 @@ def prorated_premium_as_of(spark: SparkSession, folder: str, as_of: str = DEFAUL
     return prorated_premium(Tables(spark, folder).policy_versions, as_of)
 
 
-def group_premium(versions: DataFrame, coverages: DataFrame, as_of: str) -> DataFrame:
-    """Annual premium of each commercial version split into coverage groups."""
-    v = commercial_versions(versions, as_of).select("policy_number", "policy_ref")
+def group_premium(versions: DataFrame, coverages: DataFrame, as_of: str, latest: DataFrame | None = None) -> DataFrame:
+    """Annual premium of each commercial version split into coverage groups.
+
+    ``latest`` may pass ``commercial_versions(versions, as_of)`` computed once.
+    """
+    v = (commercial_versions(versions, as_of) if latest is None else latest).select("policy_number", "policy_ref")
     c = coverages.dropDuplicates().select("policy_ref", "coverage", "annual_premium")
     sums = [F.sum(F.when(F.col("coverage").isin(names), F.col("annual_premium")).otherwise(0)).alias(g)
             for g, names in COVERAGE_GROUPS.items()]
@@ -85,10 +89,10 @@ def coverage_group_premium(spark: SparkSession, folder: str, as_of: str = DEFAUL
     return group_premium(t.policy_versions, t.coverage_premiums, as_of)
 
 
-def active_units(versions: DataFrame, coverages: DataFrame, as_of: str) -> DataFrame:
+def active_units(versions: DataFrame, coverages: DataFrame, as_of: str, latest: DataFrame | None = None) -> DataFrame:
     """Active vehicles of each commercial version and their exposure-weighted share of the term."""
     asof = F.lit(as_of).cast("date")
-    v = commercial_versions(versions, as_of)
+    v = commercial_versions(versions, as_of) if latest is None else latest
     units = (coverages.where(F.col("vehicle_status").isin(ACTIVE_VEHICLE_STATUSES) & F.col("unit_id").isNotNull())
              .groupBy("policy_ref").agg(F.count_distinct("unit_id").alias("units")))
     cancels = (versions.where((F.col("txn_status") == "Committed") & (F.col("txn_type") == "Cancellation")
@@ -113,8 +117,8 @@ def prorated_active_units(spark: SparkSession, folder: str, as_of: str = DEFAULT
     return active_units(t.policy_versions, t.coverage_premiums, as_of)
 
 
-def agency_commission(versions: DataFrame, as_of: str) -> DataFrame:
-    v = latest_effective_version(versions, as_of)
+def agency_commission(versions: DataFrame, as_of: str, latest: DataFrame | None = None) -> DataFrame:
+    v = latest_effective_version(versions, as_of) if latest is None else latest
     renewal = is_renewal_number("policy_number")
     rate = F.when(renewal, F.col("renewal_rate")).otherwise(F.col("new_business_rate")).cast("decimal(9,4)")
     amount = F.round(F.col("annual_premium") * rate / 100, 2).cast(MONEY)
@@ -152,10 +156,10 @@ def earned_unearned(versions: DataFrame, coverages: DataFrame, terms: DataFrame,
     """One row per commercial auto policy: written, earned and unearned premium in total and by
     coverage group, billing plan, insured location, prorated units and agency commission."""
     asof = F.lit(as_of).cast("date")
-    v = commercial_versions(versions, as_of)
-    groups = group_premium(versions, coverages, as_of).drop("policy_number")
-    units = active_units(versions, coverages, as_of).select("policy_number", "prorated_units", "end_date")
-    commission = agency_commission(versions, as_of).select("policy_number", "rate", "commission", "commission_text")
+    v = materialize(versions.sparkSession, commercial_versions(versions, as_of))
+    groups = group_premium(versions, coverages, as_of, v).drop("policy_number")
+    units = active_units(versions, coverages, as_of, v).select("policy_number", "prorated_units", "end_date")
+    commission = agency_commission(versions, as_of, v).select("policy_number", "rate", "commission", "commission_text")
     plan = billing_plan(terms, codes).select(F.col("policy_num").alias("base_number"), "billing_plan")
     cancels = (versions.where((F.col("txn_status") == "Committed") & (F.col("txn_type") == "Cancellation")
                               & (F.col("txn_effective_date") < asof))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from coverlake.functions.coerce import utc_date
 from coverlake.functions.text import strip_term_suffix
 from coverlake.operators.relational import code_lookup
+from coverlake.session import materialize
 from coverlake.sources.tables import Tables
 
 MONEY = "decimal(18,2)"
@@ -228,7 +229,8 @@ def reconcile(t: Tables, as_of: str = DEFAULT_AS_OF, accepted: DataFrame | None
     """Policy-only and billing-only difference rows of material policies, with variance,
     bucket, side row counts, flags and category.  ``accepted`` lists policy numbers whose
     differences are accepted and left out."""
-    ledgers = both_ledgers(t, as_of)
+    # Both ledgers feed the variance and the matching; they are computed once.
+    ledgers = materialize(t.spark, both_ledgers(t, as_of))
     variance = variance_table(ledgers)
     left = classify(leftovers(ledgers))
     if accepted is not None:

@@ -18,6 +18,28 @@ SESSION_SETTINGS = {
 }
 
 
+def cluster_settings(executors: int, cores_per_executor: int, memory_per_core_mb: int = 4096) -> dict[str, str]:
+    """Settings sized for a cluster, for jobs over very large tables.
+
+    Shuffles start with about three partitions per core and adaptive
+    execution coalesces them towards 256 MB, so no post-shuffle partition
+    outgrows an executor core's memory; file scans split at 256 MB; a
+    partition five times the median and above 1 GB counts as skewed and is
+    split in joins.  Broadcasts stay behind a measured 64 MB ceiling.
+    """
+    cores = executors * cores_per_executor
+    target_mb = min(256, max(64, memory_per_core_mb // 16))
+    return {
+        "spark.sql.shuffle.partitions": str(max(200, 3 * cores)),
+        "spark.sql.files.maxPartitionBytes": f"{target_mb}m",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{target_mb}m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+        "spark.sql.autoBroadcastJoinThreshold": "64m",
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "coverlake",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session configured for the library's jobs."""

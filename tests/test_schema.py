@@ -85,3 +85,10 @@ def test_exceptions_and_cohort(spark, small):
     cohort = spark.createDataFrame([(p,) for p in some], "policy_number string")
     part = reports.cat_exposure_lapsed(spark, small, cohort=cohort)
     assert part.count() == full.where(full.policy_number.isin(some)).count()
+
+
+def test_cluster_settings():
+    from coverlake.session import cluster_settings
+    s = cluster_settings(1000, 4)
+    assert s["spark.sql.shuffle.partitions"] == "12000" and s["spark.sql.files.maxPartitionBytes"] == "256m"
+    assert cluster_settings(2, 2, 512)["spark.sql.adaptive.advisoryPartitionSizeInBytes"] == "64m"
