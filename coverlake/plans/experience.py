@@ -93,6 +93,10 @@ def written_policies(rows: DataFrame, periods: DataFrame) -> DataFrame:
 def stacked_measures(t: Tables, periods: DataFrame, claims_with_premium_only: bool = False) -> DataFrame:
     """All experience measures per period and group, zero where a source has no rows.
 
+    Fees, unearned premium and in-force figures are point-in-month measures
+    and are reported for the month range only; the year-to-date and
+    thirteen-month ranges carry zeros for them.
+
     With ``claims_with_premium_only`` claims count only for policies with
     written premium in the same period.
     """
@@ -109,7 +113,7 @@ def stacked_measures(t: Tables, periods: DataFrame, claims_with_premium_only: bo
                                policies=written_policies(rows, periods) if claims_with_premium_only else None)
         .withColumnRenamed("lob", "policy_type").withColumnRenamed("incurred", "Incurred")
         .drop("paid_loss", "paid_expense"),
-        fee_rows(t, periods),
+        fee_rows(t, point),
     ]
     stacked = parts[0]
     for p in parts[1:]:

@@ -74,7 +74,7 @@ def test_ranges_and_ratios(spark, small):
         k = (r["source_month"], *[r[g] for g in GROUP])
         assert r["netwritten"] == written.get(k, Decimal("0.00"))
         assert r["EarnedPrem"] == earned.get(k, Decimal("0.00"))
-        assert r["UnearnedPrem"] == 0 and r["inforce_prem"] == 0 and r["inforce_policies"] == 0
+        assert r["UnearnedPrem"] == 0 and r["inforce_prem"] == 0 and r["inforce_policies"] == 0 and r["fees"] == 0
     ytd = {tuple(r[g] for g in GROUP): r["netwritten"] for r in report.where(F.col("date_range") == 2).collect()}
     sums = {}
     for (month, *g), v in written.items():
