@@ -129,14 +129,20 @@ def coverage_descriptions(codes: DataFrame) -> DataFrame:
     return F.broadcast(cov.join(fee, "coverage", "full"))
 
 
-def experience(t: Tables, periods: DataFrame, claims_with_premium_only: bool = False) -> DataFrame:
+def experience(t: Tables, periods: DataFrame, claims_with_premium_only: bool = False,
+               run_at: str = "2026-01-15 06:00:00") -> DataFrame:
+    """Experience rows: money rounded to cents; loss ratio = paid / gross written and average
+    commission = 100 x commission / net written, both to one decimal and 0 on a zero denominator."""
     agg = stacked_measures(t, periods, claims_with_premium_only)
     agg = agg.join(coverage_descriptions(t.code_values), "coverage", "left")
     desc = F.coalesce(F.col("d1"), F.col("d2"), F.col("coverage"))
-    ratio = F.when(F.col("grosswritten") == 0, F.lit(0)).otherwise(F.round(F.col("paid") * 100 / F.col("grosswritten"), 1))
+    ratio = F.when(F.col("grosswritten") == 0, F.lit(0)).otherwise(F.round(F.col("paid") / F.col("grosswritten"), 1))
     avg = F.when(F.col("netwritten") == 0, F.lit(0)).otherwise(F.round(F.col("commission") * 100 / F.col("netwritten"), 1))
     money = [F.round(F.col(m), 2).cast(MONEY).alias(m) for m in EXPERIENCE_MEASURES if m != "inforce_policies"]
-    return agg.select("reporting_period", "date_range", "source_month", "company", "policy_type", "policy_state",
+    ts = F.lit(run_at).cast("timestamp")
+    return agg.select("reporting_period", "date_range", "source_month",
+                      F.date_format(ts, "MM/dd/yyyy").alias("rundate"), F.date_format(ts, "HH:mm:ss").alias("runtime"),
+                      "company", "policy_type", "policy_state",
                       "coverage", desc.alias("coverage_desc"), *money[:9],
                       ratio.cast("decimal(9,1)").alias("loss_ratio"), avg.cast("decimal(9,1)").alias("avg_commission"),
                       money[9], F.col("inforce_policies").cast("bigint").alias("inforce_policies"))

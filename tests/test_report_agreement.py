@@ -83,6 +83,6 @@ def test_ranges_and_ratios(spark, small):
     for g, v in sums.items():
         assert ytd[g] == v
     for r in report.collect():
-        lr = Decimal(0) if r["grosswritten"] == 0 else (r["paid"] * 100 / r["grosswritten"]).quantize(Decimal("0.1"), ROUND_HALF_UP)
+        lr = Decimal(0) if r["grosswritten"] == 0 else (r["paid"] / r["grosswritten"]).quantize(Decimal("0.1"), ROUND_HALF_UP)
         ac = Decimal(0) if r["netwritten"] == 0 else (r["commission"] * 100 / r["netwritten"]).quantize(Decimal("0.1"), ROUND_HALF_UP)
         assert r["loss_ratio"] == lr and r["avg_commission"] == ac
