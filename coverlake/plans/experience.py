@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverlake.functions.coerce import utc_date
@@ -30,8 +30,10 @@ GROUP = premium.GROUP
 EXPERIENCE_MEASURES = ["grosswritten", "cancelled", "netwritten", "fees", "commission", "EarnedPrem",
                        "UnearnedPrem", "Incurred", "paid", "inforce_prem", "inforce_policies"]
 # Measures summed by the control totals.
-CONTROL_MEASURES = ["grosswritten", "cancelled", "netwritten", "fees", "commission", "EarnedPrem",
-                    "UnearnedPrem", "Incurred", "paid"]
+CONTROL_MEASURES = ["grosswritten", "cancelled", "netwritten", "fees", "EarnedPrem", "UnearnedPrem", "Incurred",
+                    "commission", "inforce_prem"]
+# Names of the report ranges.
+RANGE_LABELS = {1: "Current Month", 2: "Year-To-Date", 3: "Most Recent 13 Months"}
 
 
 def _month(value: str) -> dt.date:
@@ -174,6 +176,14 @@ def control_totals(report: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), *[F.sum(m).cast("decimal(20,2)").alias(m) for m in CONTROL_MEASURES])
 
 
+def range_label(date_range: Column) -> Column:
+    """Name of a report range."""
+    label = F.lit(None).cast("string")
+    for code, text in RANGE_LABELS.items():
+        label = F.when(date_range == code, F.lit(text)).otherwise(label)
+    return label
+
+
 def experience_control_totals(spark: SparkSession, folder: str, as_of: str = "2026-01-15", months: int = 2) -> DataFrame:
     """Control totals of the stored report after a refresh, checked against the detail."""
     detail = experience_report(spark, folder, as_of, months)
@@ -186,7 +196,8 @@ def experience_control_totals(spark: SparkSession, folder: str, as_of: str = "20
     same = F.lit(True)
     for c in ["rows", *CONTROL_MEASURES]:
         same = same & F.col(c).eqNullSafe(F.col(f"d_{c}"))
-    return out.select("reporting_period", "date_range", "rows", *CONTROL_MEASURES, same.alias("matches_detail"))
+    return out.select("reporting_period", "date_range", range_label(F.col("date_range")).alias("period_label"), "rows",
+                      *CONTROL_MEASURES, same.alias("matches_detail"))
 
 
 def p4_periods(spark: SparkSession, as_of: str) -> DataFrame:
