@@ -171,8 +171,14 @@ def _indexed_periods(periods: DataFrame, plist: list) -> DataFrame:
     return F.broadcast(spark.createDataFrame([(*p, i) for i, p in enumerate(plist)], schema))
 
 
+def overlap_days(txn_type: Column, E: Column, X: Column, S: Column, N: Column) -> Column:
+    """Days of segment [E, X) inside period [S, N); additive over adjacent periods."""
+    return F.when(txn_type == CANCELLATION, F.lit(0)).otherwise(
+        F.greatest(F.datediff(F.least(X, N), F.greatest(E, S)), F.lit(0)))
+
+
 def earned_premium(versions: DataFrame, coverages: DataFrame, periods: DataFrame,
-                   rows: DataFrame | None = None) -> DataFrame:
+                   rows: DataFrame | None = None, rule: str = "ladder") -> DataFrame:
     """Earned premium per period and group by the effective-days ladder.
 
     A segment depends on the period end N: only versions booked before N take
@@ -181,7 +187,14 @@ def earned_premium(versions: DataFrame, coverages: DataFrame, periods: DataFrame
     every requested N at once.  Each row then fans out to its periods inside
     the same task, directly into a partial aggregation, so per-period copies
     of the fact are never shuffled or stored.
+
+    ``rule="ladder"`` applies the effective-days ladder, under which a
+    back-dated segment is earned again in later periods; ``rule="overlap"``
+    earns only the days of the segment inside the period, so earned premium
+    adds up across adjacent periods.
     """
+    if rule not in ("ladder", "overlap"):
+        raise ValueError(f"unknown earning rule {rule!r}")
     from pyspark.sql import Window
     rows = vehicle_rows(version_coverages(versions, coverages) if rows is None else rows)
     plist = _period_list(periods)
@@ -199,7 +212,10 @@ def earned_premium(versions: DataFrame, coverages: DataFrame, periods: DataFrame
                     for i, p in enumerate(plist)])
     per = seg.select(*GROUP, "txn_type", "policy_status", "booked_date", "txn_effective_date", "daily_rate", F.inline(fan))
     per = per.where(F.col("booked_date") < F.col("N"))
-    days = effective_days(F.col("txn_type"), E, F.col("X"), D, F.col("S"), F.col("N"))
+    if rule == "ladder":
+        days = effective_days(F.col("txn_type"), E, F.col("X"), D, F.col("S"), F.col("N"))
+    else:
+        days = overlap_days(F.col("txn_type"), E, F.col("X"), F.col("S"), F.col("N"))
     value = F.when(F.col("daily_rate").isNull() | (F.col("policy_status") == POLICY_CANCELLED) | (days < 0),
                    F.lit(0)).otherwise(F.round(days * F.col("daily_rate"), 2))
     agg = per.groupBy("pidx", *GROUP).agg(F.sum(value).alias("e"))
@@ -300,11 +316,11 @@ def coverage_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def earned_premium_by_month(spark: SparkSession, folder: str, first_month: str = DEFAULT_FIRST_MONTH,
-                            last_month: str = DEFAULT_LAST_MONTH) -> DataFrame:
-    """Earned premium per month and group."""
+                            last_month: str = DEFAULT_LAST_MONTH, rule: str = "ladder") -> DataFrame:
+    """Earned premium per month and group (``rule``: "ladder" or the additive "overlap")."""
     t = Tables(spark, folder)
     return _monthly(earned_premium(t.policy_versions, t.coverage_premiums,
-                                   month_periods(spark, first_month, last_month)))
+                                   month_periods(spark, first_month, last_month), rule=rule))
 
 
 def unearned_premium_at_month_end(spark: SparkSession, folder: str, first_month: str = DEFAULT_FIRST_MONTH,

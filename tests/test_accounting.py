@@ -92,3 +92,28 @@ def test_month_periods(spark):
     got = [tuple(r) for r in month_periods(spark, "2025-11", "2026-01").orderBy("period_start").collect()]
     assert got == [(dt.date(2025, 11, 1), dt.date(2025, 12, 1)), (dt.date(2025, 12, 1), dt.date(2026, 1, 1)),
                    (dt.date(2026, 1, 1), dt.date(2026, 2, 1))]
+
+
+def test_overlap_rule_is_additive(spark):
+    import datetime as dt
+
+    from coverlake.operators.periods import month_periods, range_period
+    versions = spark.createDataFrame(
+        [(1, "TXPA1", "01", "TX", "PPA", "NEW", 1, dt.datetime(2024, 12, 1), dt.date(2025, 1, 1), dt.date(2025, 1, 1),
+          dt.date(2026, 1, 1), "Policy In Force", [], "Committed"),
+         (2, "TXPA1", "01", "TX", "PPA", "Endorsement", 2, dt.datetime(2024, 12, 2), dt.date(2025, 7, 1), dt.date(2025, 1, 1),
+          dt.date(2026, 1, 1), "Policy In Force", [], "Committed")],
+        "policy_ref long, policy_number string, company string, state string, product string, txn_type string, "
+        "txn_number int, txn_date timestamp, txn_effective_date date, effective_date date, expiration_date date, "
+        "policy_status string, agent_commission array<struct<commission_type:string,transaction_type:string,value:decimal(9,4)>>, "
+        "txn_status string")
+    coverages = spark.createDataFrame([(1, "V1", "BI", Decimal("365.00"), Decimal("365.00")),
+                                       (2, "V1", "BI", Decimal("730.00"), Decimal("365.00"))],
+                                      "policy_ref long, unit_id string, coverage string, annual_premium decimal(18,2), "
+                                      "effective_premium decimal(18,2)")
+    months = premium.earned_premium(versions, coverages, month_periods(spark, "2025-01", "2025-12"), rule="overlap")
+    year = premium.earned_premium(versions, coverages, range_period(spark, "2025-01-01", "2026-01-01"), rule="overlap")
+    by_month = {r.period_start.month: r.earned_prem for r in months.collect()}
+    # 1.00 a day to July, then 2.00 a day: the months add up to the year.
+    assert by_month[1] == Decimal("31.00") and by_month[7] == Decimal("62.00")
+    assert sum(by_month.values()) == year.first().earned_prem == Decimal("181.00") + Decimal("368.00")
