@@ -24,28 +24,37 @@ CATEGORIES = ["R", "C", "V", "N", "%", "^", "P", "1", "E", "2", "S", "3", "X", "
 CLAIM_GROUP = ["company", "lob", "policy_state", "coverage"]
 
 
-def counted_postings(postings: DataFrame, codes: DataFrame) -> DataFrame:
-    """Postings that count, with their category and reporting group columns."""
+def counted_postings(postings: DataFrame, codes: DataFrame, digit_codes_use_coverage: bool = False) -> DataFrame:
+    """Postings that count, with their category and reporting group columns.
+
+    A posting reports under its statistical code, or under its coverage code
+    when the statistical code is LIA.  ``digit_codes_use_coverage`` also
+    reports single-digit statistical codes under the coverage code.
+    """
     valid_companies = F.broadcast(codes.where((F.col("code_type") == "COMPANY") & F.col("is_valid"))
                                   .select(F.col("code").alias("company")).distinct())
     categories = code_lookup(codes, "POSTING_TYPE", "category").withColumnRenamed("code", "opr_type")
     p = postings.where((F.col("sup_valid") == "1") & (F.col("rev_trans_flg") == "0")
                        & (F.col("approval_status").isNull() | (F.col("approval_status") == "A")))
     p = p.join(valid_companies, "company", "left_semi").join(categories, "opr_type", "inner")
-    cov = F.when(F.col("cov_stat_code") == "LIA", F.col("cov_code")).otherwise(F.col("cov_stat_code"))
+    use_coverage = F.col("cov_stat_code") == "LIA"
+    if digit_codes_use_coverage:
+        use_coverage = use_coverage | F.col("cov_stat_code").rlike("^[0-9]$")
+    cov = F.when(use_coverage, F.col("cov_code")).otherwise(F.col("cov_stat_code"))
     return p.select("company", F.when(F.col("lob") == "PA", F.lit("PPA")).otherwise(F.col("lob")).alias("lob"),
                     "policy_state", coverage_key(cov).alias("coverage"), "acc_date", "amount", "category", "policy_number")
 
 
 def claim_measures(postings: DataFrame, codes: DataFrame, periods: DataFrame | None = None,
-                   group: list[str] | None = None, policies: DataFrame | None = None) -> DataFrame:
+                   group: list[str] | None = None, policies: DataFrame | None = None,
+                   digit_codes_use_coverage: bool = False) -> DataFrame:
     """Incurred, paid, paid loss and paid expense per period (default: accounting month) and group.
 
     With ``policies`` (period columns plus policy_number) only postings of
     those policies in those periods count.
     """
     group = group or CLAIM_GROUP
-    rows, pcols = periodize(counted_postings(postings, codes), periods, F.col("acc_date"))
+    rows, pcols = periodize(counted_postings(postings, codes, digit_codes_use_coverage), periods, F.col("acc_date"))
     if policies is not None:
         rows = rows.join(policies.select(*pcols, "policy_number").distinct(), [*pcols, "policy_number"], "left_semi")
     sums = [F.sum(F.when(F.col("category") == s, F.col("amount")).otherwise(0)).alias(f"s{i}")

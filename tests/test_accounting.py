@@ -117,3 +117,19 @@ def test_overlap_rule_is_additive(spark):
     # 1.00 a day to July, then 2.00 a day: the months add up to the year.
     assert by_month[1] == Decimal("31.00") and by_month[7] == Decimal("62.00")
     assert sum(by_month.values()) == year.first().earned_prem == Decimal("181.00") + Decimal("368.00")
+
+
+def test_digit_statistical_codes(spark):
+    import datetime as dt
+    postings = spark.createDataFrame(
+        [(1, "P1", "LPD", Decimal("10.00"), dt.date(2025, 1, 5), "BI", "7", "01", "PPA", "TX", "1", "0", None),
+         (2, "P1", "LPD", Decimal("5.00"), dt.date(2025, 1, 6), "PD", "LIA", "01", "PA", "TX", "1", "0", "A")],
+        "posting_id long, policy_number string, opr_type string, amount decimal(18,2), acc_date date, cov_code string, "
+        "cov_stat_code string, company string, lob string, policy_state string, sup_valid string, rev_trans_flg string, "
+        "approval_status string")
+    codes = spark.createDataFrame([("POSTING_TYPE", "LPD", "Loss payment", "P", True), ("COMPANY", "01", "Co", None, True)],
+                                  "code_type string, code string, description string, category string, is_valid boolean")
+    plain = {r.coverage: r.paid for r in claims.claim_measures(postings, codes).collect()}
+    digits = {r.coverage: r.paid for r in claims.claim_measures(postings, codes, digit_codes_use_coverage=True).collect()}
+    assert plain == {"7": Decimal("10.00"), "PD": Decimal("5.00")}
+    assert digits == {"BI": Decimal("10.00"), "PD": Decimal("5.00")}
