@@ -42,28 +42,36 @@ def commercial_versions(versions: DataFrame, as_of: str) -> DataFrame:
     return latest_effective_version(versions, as_of).where(policy_type("product") == "CA")
 
 
-def prorate(written: Column, start: Column, end: Column, as_of: Column) -> tuple[Column, Column, Column, Column]:
-    """(term_days, earned_days, earned, unearned) of ``written`` by elapsed days."""
+def prorate(written: Column, start: Column, end: Column, as_of: Column,
+            clamp: bool = False) -> tuple[Column, Column, Column, Column]:
+    """(term_days, earned_days, earned, unearned) of ``written`` by elapsed days.
+
+    Earned days run from the term start to the earlier of as-of and expiry;
+    they are not floored at zero unless ``clamp``, which also caps them at
+    the term.
+    """
     term_days = F.datediff(end, start)
     earned_days = F.datediff(F.least(as_of, end), start)
+    if clamp:
+        earned_days = F.least(F.greatest(earned_days, F.lit(0)), F.greatest(term_days, F.lit(0)))
     earned = F.when(term_days != 0, F.round(written * earned_days / term_days, 2)).cast(MONEY)
     unearned = F.when(term_days != 0, (written - earned)).cast(MONEY)
     return term_days, earned_days, earned, unearned
 
 
-def prorated_premium(versions: DataFrame, as_of: str) -> DataFrame:
+def prorated_premium(versions: DataFrame, as_of: str, clamp: bool = False) -> DataFrame:
     v = latest_effective_version(versions, as_of)
     term_days, earned_days, earned, unearned = prorate(F.col("annual_premium"), F.col("effective_date"),
-                                                       F.col("expiration_date"), F.lit(as_of).cast("date"))
+                                                       F.col("expiration_date"), F.lit(as_of).cast("date"), clamp)
     return v.select("policy_number", "policy_ref", "effective_date", "expiration_date",
                     F.col("annual_premium").cast(MONEY).alias("written"),
                     term_days.cast("int").alias("term_days"), earned_days.cast("int").alias("earned_days"),
                     earned.alias("earned"), unearned.alias("unearned"))
 
 
-def prorated_premium_as_of(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def prorated_premium_as_of(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, clamp: bool = False) -> DataFrame:
     """Written, earned and unearned premium per policy as of a date."""
-    return prorated_premium(Tables(spark, folder).policy_versions, as_of)
+    return prorated_premium(Tables(spark, folder).policy_versions, as_of, clamp)
 
 
 def group_premium(versions: DataFrame, coverages: DataFrame, as_of: str, latest: DataFrame | None = None) -> DataFrame:

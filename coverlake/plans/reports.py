@@ -220,10 +220,21 @@ def transaction_label(as_of: Column) -> Column:
             .otherwise(ty))
 
 
-def daily_feed(versions: DataFrame, as_of: str) -> DataFrame:
+def daily_feed(versions: DataFrame, as_of: str, latest_term_only: bool = False) -> DataFrame:
+    """Expired current documents and labelled versions.
+
+    ``latest_term_only`` keeps only expired documents on the latest renewal
+    term of their base policy number among the current documents.
+    """
     asof = F.lit(as_of).cast("date")
     base = ["policy_ref", "policy_number"]
-    expired = (versions.where(F.col("is_current") & (F.col("policy_status") == "Expired") & (F.length("policy_number") >= 13))
+    current = versions.where(F.col("is_current") & (F.length("policy_number") >= 13))
+    if latest_term_only:
+        term = F.coalesce(renewal_term("policy_number"), F.lit(0))
+        latest = current.groupBy(base_number("policy_number").alias("_base")).agg(F.max(term).alias("_top"))
+        current = (current.withColumn("_base", base_number("policy_number")).join(latest, "_base")
+                   .where(term == F.col("_top")).drop("_base", "_top"))
+    expired = (current.where(F.col("policy_status") == "Expired")
                .select(F.lit("expiration").alias("part"), *base, F.lit("Expired").alias("label"),
                        "effective_date", "txn_effective_date", *_feed_extras(asof)))
     txns = versions.select(F.lit("transaction").alias("part"), *base, transaction_label(asof).alias("label"),
@@ -231,9 +242,10 @@ def daily_feed(versions: DataFrame, as_of: str) -> DataFrame:
     return expired.unionByName(txns)
 
 
-def daily_transactions(spark: SparkSession, folder: str, as_of: str = "2026-06-30") -> DataFrame:
+def daily_transactions(spark: SparkSession, folder: str, as_of: str = "2026-06-30",
+                       latest_term_only: bool = False) -> DataFrame:
     """Daily transaction feed: labelled versions plus expired current documents."""
-    return daily_feed(Tables(spark, folder).policy_versions, as_of)
+    return daily_feed(Tables(spark, folder).policy_versions, as_of, latest_term_only)
 
 
 def selected_plan(payplans: Column) -> Column:

@@ -133,3 +133,13 @@ def test_digit_statistical_codes(spark):
     digits = {r.coverage: r.paid for r in claims.claim_measures(postings, codes, digit_codes_use_coverage=True).collect()}
     assert plain == {"7": Decimal("10.00"), "PD": Decimal("5.00")}
     assert digits == {"BI": Decimal("10.00"), "PD": Decimal("5.00")}
+
+
+def test_clamped_pro_rata(spark, small):
+    clamped = {r.policy_number: r for r in asof.prorated_premium_as_of(spark, small, as_of="2024-06-01", clamp=True).collect()}
+    plain = {r.policy_number: r for r in asof.prorated_premium_as_of(spark, small, as_of="2024-06-01").collect()}
+    assert set(clamped) == set(plain)
+    for n, r in clamped.items():
+        assert 0 <= r.earned_days <= max(r.term_days, 0)
+        if 0 <= plain[n].earned_days <= plain[n].term_days:
+            assert r.earned == plain[n].earned

@@ -45,3 +45,18 @@ def test_approx_counts_within_tolerance(spark, small):
     exact = v.groupBy("state", F.upper(F.trim("product")).alias("t")).agg(F.count_distinct("policy_number").alias("n")).collect()
     for r in exact:
         assert abs(approx[(r.state, r.t)] - r.n) <= 0.05 * r.n
+
+
+def test_latest_term_only_expirations(spark):
+    import datetime as dt
+    d = dt.date(2026, 1, 1)
+    rows = [(1, "TXPA100000001", "Expired"), (2, "TXPA100000001-1", "Expired"), (3, "TXPA100000002", "Expired"),
+            (4, "TXPA100000003", "Expired"), (5, "TXPA100000003-2", "Policy In Force")]
+    df = spark.createDataFrame(
+        [(ref, num, st, True, "NEW", "Committed", d, d, None, "A", "AG1") for ref, num, st in rows],
+        "policy_ref long, policy_number string, policy_status string, is_current boolean, txn_type string, "
+        "txn_status string, effective_date date, txn_effective_date date, effective_premium decimal(18,2), "
+        "agency_name string, agency_code string")
+    every = {r.policy_ref for r in reports.daily_feed(df, "2026-06-30").where("part = 'expiration'").collect()}
+    latest = {r.policy_ref for r in reports.daily_feed(df, "2026-06-30", latest_term_only=True).where("part = 'expiration'").collect()}
+    assert every == {1, 2, 3, 4} and latest == {2, 3}
