@@ -182,7 +182,10 @@ def earned_unearned(versions: DataFrame, coverages: DataFrame, terms: DataFrame,
     cols = [F.col("policy_number"), F.coalesce(F.col("billing_plan"), F.lit("")).alias("billing_plan"),
             "effective_date", "expiration_date", "cancellation_date",
             F.concat_ws(" - ", F.year("effective_date").cast("string"), F.year("expiration_date").cast("string")).alias("term_group"),
-            "city", "state", "prorated_units", F.col("rate").alias("commission_rate"), "commission", "commission_text",
+            "city", "state", "prorated_units", F.col("rate").alias("commission_rate"),
+            # The rate as a fraction cut to two decimals, as text; blank when there is no rate.
+            F.coalesce((F.col("rate") / 100).cast("decimal(18,2)").cast("string"), F.lit("")).alias("commission_rate_text"),
+            "commission", "commission_text",
             earned_days.cast("int").alias("earned_days"), term_days.cast("int").alias("term_days")]
     amounts = {"total": F.col("annual_premium"), **{g: F.coalesce(F.col(g), F.lit(0)) for g in COVERAGE_GROUPS}}
     for name, written in amounts.items():
