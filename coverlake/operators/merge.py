@@ -89,8 +89,27 @@ def upsert_frames(target: DataFrame | None, source: DataFrame, keys: Sequence[st
     return kept.unionByName(source, allowMissingColumns=True)
 
 
-def upsert(spark: SparkSession, path: str, source: DataFrame, keys: Sequence[str]) -> int:
-    """Upsert ``source`` into the table at ``path``; returns the new version (0 = unchanged)."""
+def upsert(spark: SparkSession, path: str, source: DataFrame, keys: Sequence[str],
+           order: Sequence[Column] | None = None, check_unique: bool = True) -> int:
+    """Upsert ``source`` into the table at ``path``; returns the new version (0 = unchanged).
+
+    Source keys must be unique: with ``order`` the latest row per key is
+    kept; otherwise duplicate non-null keys raise ``ValueError``.  Callers
+    whose keys are unique by construction pass ``check_unique=False`` to skip
+    the check's aggregation.
+    """
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    if order is not None:
+        from coverlake.operators.relational import latest_per_key
+        # Rows with a null key never match anything, so all of them stay.
+        keyed = latest_per_key(source.where(present), list(keys), list(order)).select(*source.columns)
+        source = keyed.unionByName(source.where(~present))
+    elif check_unique:
+        dupes = source.where(present).groupBy(*keys).count().where(F.col("count") > 1)
+        if not dupes.isEmpty():
+            raise ValueError(f"source rows repeat keys {list(keys)}; pass an order to keep the latest")
     if source.isEmpty():
         return 0
     vs = versions(spark, path)

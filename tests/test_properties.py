@@ -88,3 +88,33 @@ def test_number_rules(spark, values):
 def test_policy_number_rules(spark, values):
     assert spark_values(spark, values, base_number("v")) == [v.split("-", 1)[0] for v in values]
     assert spark_values(spark, values, renewal_term("v")) == [py_term(v) for v in values]
+
+
+BATCH = st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 6)), st.integers(0, 99)), min_size=1, max_size=6,
+                 unique_by=lambda r: r[0] if r[0] is not None else object())
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(BATCH, min_size=1, max_size=4))
+def test_upsert_replays_batches(spark, batches):
+    import os
+    import tempfile
+
+    from coverlake.operators.merge import read_current, upsert
+    path = os.path.join(tempfile.mkdtemp(prefix="coverlake-upsert-"), "t")
+    expected_keyed, expected_null = {}, []
+    for n, batch in enumerate(batches):
+        # Later batches carry an extra column, so the stored table widens.
+        if n % 2:
+            df = spark.createDataFrame([(k, v, n) for k, v in batch], "k int, v int, w int")
+        else:
+            df = spark.createDataFrame(batch, "k int, v int")
+        upsert(spark, path, df, ["k"])
+        for k, v in batch:
+            if k is None:
+                expected_null.append((None, v))
+            else:
+                expected_keyed[k] = (k, v)
+    got = sorted(((r.k, r.v) for r in read_current(spark, path).collect()), key=lambda r: (r[0] is None, r[0] or 0, r[1]))
+    expected = sorted(list(expected_keyed.values()) + expected_null, key=lambda r: (r[0] is None, r[0] or 0, r[1]))
+    assert got == expected

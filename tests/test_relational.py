@@ -50,3 +50,13 @@ def test_align_types(spark):
     target = spark.createDataFrame([], "a bigint, b boolean, c date").schema
     rows = merge.align_types(df, target).collect()
     assert [tuple(r) for r in rows][0][:2] == (3, True) and rows[1].a is None and rows[1].b is None and rows[1].c is None
+
+
+def test_upsert_rejects_repeated_keys_unless_ordered(spark, scratch):
+    import pytest
+    dup = spark.createDataFrame([(1, "a", 1), (1, "b", 2), (None, "n", 3), (None, "m", 4)], "id int, v string, ts int")
+    with pytest.raises(ValueError):
+        merge.upsert(spark, f"{scratch}/t", dup, ["id"])
+    merge.upsert(spark, f"{scratch}/t", dup, ["id"], order=[F.col("ts")])
+    got = sorted((r.id is None, r.v) for r in merge.read_current(spark, f"{scratch}/t").collect())
+    assert got == [(False, "b"), (True, "m"), (True, "n")]
