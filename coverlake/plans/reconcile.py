@@ -132,15 +132,24 @@ def policy_billing_variance(spark: SparkSession, folder: str, as_of: str = DEFAU
 
 
 def leftovers(ledgers: DataFrame) -> DataFrame:
-    """Rows of either side without a one-to-one partner on (policy, amount, occurrence)."""
-    # One shuffle on (policy, amount) serves both windows below.
-    by_policy = ledgers.repartition("policy_number", "written_premium")
+    """Rows of either side without a one-to-one partner on (policy, amount, occurrence).
+
+    Rows sharing (policy, amount) are numbered per side; a row is left over
+    when the other side has fewer rows of that (policy, amount) than its
+    number.  Groups with equal counts on both sides have no leftovers, so
+    only rows of unbalanced groups are numbered: the side counts come from a
+    partial aggregation, and a hot but balanced group is never sorted.
+    """
+    is_p = F.col("source") == "Policy"
+    counts = ledgers.groupBy("policy_number", "written_premium").agg(
+        F.count_if(is_p).alias("_policy_rows"), F.count_if(~is_p).alias("_billing_rows"))
+    unbalanced = counts.where(F.col("_policy_rows") != F.col("_billing_rows"))
+    rows = ledgers.join(unbalanced, ["policy_number", "written_premium"], "inner")
     occ = (Window.partitionBy("policy_number", "written_premium", "source")
            .orderBy(F.col("transaction_date").asc_nulls_last(), F.col("number").asc_nulls_last(), F.col("row_id")))
-    numbered = by_policy.withColumn("occurrence", F.row_number().over(occ))
-    pair = Window.partitionBy("policy_number", "written_premium", "occurrence")
-    sides = F.size(F.collect_set("source").over(pair))
-    return numbered.withColumn("_sides", sides).where(F.col("_sides") == 1).drop("_sides")
+    numbered = rows.withColumn("occurrence", F.row_number().over(occ))
+    other = F.when(is_p, F.col("_billing_rows")).otherwise(F.col("_policy_rows"))
+    return numbered.where(F.col("occurrence") > other).drop("_policy_rows", "_billing_rows")
 
 
 def unmatched_rows(t: Tables, as_of: str) -> DataFrame:
