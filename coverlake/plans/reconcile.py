@@ -11,8 +11,6 @@ per-policy flag is a window over that partitioning.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -273,10 +271,6 @@ def reconcile_policy_billing(spark: SparkSession, folder: str, as_of: str = DEFA
     return reconcile(Tables(spark, folder), as_of)
 
 
-def settled_as_of(now: dt.datetime) -> str:
-    """Render an instant as the ``as_of`` text the jobs take."""
-    return now.strftime("%Y-%m-%d %H:%M:%S")
-
 
 # Reference SQL (DuckDB dialect) stating what the reconciliation steps return for the default
 # as-of instant (2026-07-01 00:00 UTC, so rows at or before 2026-06-30 23:30 UTC count), used to test them.
