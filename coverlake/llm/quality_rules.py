@@ -20,8 +20,9 @@ from coverlake.llm.texts import byte_slices, read_documents, word_slices
 BUCKETS = 1 << 14
 # Trusted documents that the target multinomial is fitted on: those with the smallest hashed ids.
 TRUSTED_DOCUMENTS = 10_000
-# Mean log-likelihood ratio per trigram from which a document is kept.
-LEAST_RATIO = -0.3
+# Mean log-likelihood ratio per trigram from which a document is kept.  Languages that trusted text has
+# less of than the corpus lose up to half a point, junk loses more than one.
+LEAST_RATIO = -0.8
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 _COLUMNS = {"n_words": pa.int64(), "word_chars": pa.int64(), "n_symbols": pa.int64(), "n_dup_lines": pa.int64(),

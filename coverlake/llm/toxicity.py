@@ -36,7 +36,7 @@ TOXIC_FROM = 0.7
 QUOTED_SHARE = 0.4
 CONTEXT_WORDS = 10
 # Words whose verdict a task remembers.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_000_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 _QUOTE = re.compile('["“”„«»]')
@@ -81,6 +81,7 @@ class Lexicon:
         long = [s for s in self.stems if len(s) >= LEAST_MISSPELLED]
         self.heads = {s[:3] for s in self.stems} | {h for s in long for h in _shorter(s[:4])}
         self.known: dict[str, list[tuple[str, int, int, int]]] = {}
+        self.found: set[str] = set()  # pieces with terms
 
     def match(self, word: str) -> tuple[str, int] | None:
         """The stem that ``word`` starts with, or else one that it starts with but for one edit, and the edits.
@@ -121,17 +122,17 @@ class Lexicon:
     def hits(self, text: str | None) -> tuple[int, list[tuple[str, int, bool]]]:
         """Number of words, and for every lexicon term its stem, its edits, and whether it is quoted."""
         pieces = (text or "").lower().split()
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
         different = set(pieces)
-        for piece in different.difference(self.known):
-            self.known[piece] = self.terms(piece)
-        with_terms = {x for x in different if self.known[x]}
+        new = {x: self.terms(x) for x in different.difference(self.known)}
+        if len(self.known) < REMEMBERED_WORDS:
+            self.known.update(new)
+        self.found.update(x for x, terms in new.items() if terms)
+        with_terms = {x: self.known.get(x) or self.terms(x) for x in different & self.found}
         if not with_terms:
             return len(pieces), []
         return len(pieces), [
             (stem, edits, _quoted(" ".join([*pieces[max(0, i - CONTEXT_WORDS):i], x[:start]]), " ".join([x[end:], *pieces[i + 1:i + 1 + CONTEXT_WORDS]])))
-            for i, x in enumerate(pieces) if x in with_terms for stem, edits, start, end in self.known[x]]
+            for i, x in enumerate(pieces) if x in with_terms for stem, edits, start, end in with_terms[x]]
 
     def score(self, text: str | None) -> float:
         words, hits = self.hits(text)
@@ -141,6 +142,16 @@ class Lexicon:
         return 1 / (1 + math.exp(-max(-50.0, min(50.0, odds))))
 
 
+_last: list[Lexicon] = []
+
+
+def _warm(lexicon: Lexicon) -> Lexicon:
+    """The equal lexicon that an earlier task of this process used, with the words it remembers."""
+    if lexicon not in _last:
+        _last[:] = [lexicon]
+    return _last[0]
+
+
 def _quoted(before: str, after: str) -> bool:
     """Whether a quotation that opens shortly before a term closes shortly after it."""
     return len(_QUOTE.findall(before)) % 2 == 1 and bool(_QUOTE.search(after))
@@ -224,9 +235,10 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     ignored, and repeated rows give repeated results.
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        warm = _warm(lexicon)
         for batch in batches:
             yield pa.record_batch({"doc_id": batch.column("doc_id").cast(pa.int64()),
-                                   "score": pa.array([lexicon.score(x) for x in batch.column("text").to_pylist()], pa.float64())})
+                                   "score": pa.array([warm.score(x) for x in batch.column("text").to_pylist()], pa.float64())})
 
     return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
 
@@ -234,8 +246,9 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 def keep_clean(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """The rows of ``docs``, with all their columns, that score below ``TOXIC_FROM``."""
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        warm = _warm(lexicon)
         for batch in batches:
-            yield batch.filter(pa.array([lexicon.score(x) < TOXIC_FROM for x in batch.column("text").to_pylist()], pa.bool_()))
+            yield batch.filter(pa.array([warm.score(x) < TOXIC_FROM for x in batch.column("text").to_pylist()], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
 
