@@ -28,7 +28,7 @@ VOCABULARY = "byte_bpe_50k.json"
 # Longest unsplit run, in characters, that is encoded at once.
 LEAF_CHARS = 4096
 # Pieces whose tokens a task remembers.
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 350_000
 
 # The runs that a byte-level tokenizer splits a text into.
 RUNS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
