@@ -36,7 +36,7 @@ TOXIC_FROM = 0.7
 QUOTED_SHARE = 0.4
 CONTEXT_WORDS = 10
 # Words whose verdict a task remembers.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 _QUOTE = re.compile('["“”„«»]')
@@ -80,7 +80,7 @@ class Lexicon:
         self.trie = _trie(list(self.stems))
         long = [s for s in self.stems if len(s) >= LEAST_MISSPELLED]
         self.heads = {s[:3] for s in self.stems} | {h for s in long for h in _shorter(s[:4])}
-        self.known: dict[str, list[tuple[str, int, int, int]]] = {}
+        self.known: dict[str, tuple[tuple[str, int, int, int], ...]] = {}
         self.found: set[str] = set()  # pieces with terms
 
     def match(self, word: str) -> tuple[str, int] | None:
@@ -114,10 +114,10 @@ class Lexicon:
         found = self.match(word)
         return found if found and (self.misspelled or not found[1]) else None
 
-    def terms(self, piece: str) -> list[tuple[str, int, int, int]]:
+    def terms(self, piece: str) -> tuple[tuple[str, int, int, int], ...]:
         """Stem, edits, start and end of every lexicon term in a piece of text without white space."""
         found = ((self.look_up(m[0]), m) for m in _WORD.finditer(piece))
-        return [(*term, m.start(), m.end()) for term, m in found if term]
+        return tuple((*term, m.start(), m.end()) for term, m in found if term)
 
     def hits(self, text: str | None) -> tuple[int, list[tuple[str, int, bool]]]:
         """Number of words, and for every lexicon term its stem, its edits, and whether it is quoted."""
