@@ -17,6 +17,11 @@ FALSE_TEXTS = ["false", "False", "0"]
 # Spellings read as a missing number.
 NAN_TEXTS = ["NaN", "nan", '"NaN"', '"nan"', "Infinity", "-Infinity", '"Infinity"', '"-Infinity"', "inf", "-inf"]
 
+# Text that is a number as a whole, so that a suffix such as in ``5D`` isn't read as a type.
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Text that begins with a full date; a bare year or time of day is neither a date nor an instant.
+FULL_DATE = r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9])"
+
 BOM = "﻿"
 
 
@@ -46,18 +51,20 @@ def clean_double(c: Column | str) -> Column:
     """Numeric text as double; NaN, infinities and non-numeric text become null."""
     c = F.trim(col_(c).cast("string"))
     d = c.try_cast("double")
-    return F.when(~c.isin(NAN_TEXTS) & d.isNotNull() & ~F.isnan(d)
+    return F.when(~c.isin(NAN_TEXTS) & c.rlike(NUMBER) & d.isNotNull() & ~F.isnan(d)
                   & (F.abs(d) != F.lit(float("inf"))), d)
 
 
 def iso_date(c: Column | str) -> Column:
     """The calendar date written before any 'T' of an ISO text; null if unparseable."""
-    return F.substring_index(col_(c).cast("string"), "T", 1).try_cast("date")
+    day = F.substring_index(col_(c).cast("string"), "T", 1)
+    return F.when(day.rlike(FULL_DATE), day.try_cast("date"))
 
 
 def utc_instant(c: Column | str) -> Column:
     """An ISO instant; text without a zone is read as UTC (jobs run with a UTC session)."""
-    return col_(c).cast("string").try_cast("timestamp")
+    text = col_(c).cast("string")
+    return F.when(text.rlike(FULL_DATE), text.try_cast("timestamp"))
 
 
 def utc_date(c: Column | str) -> Column:
@@ -79,4 +86,4 @@ def present_text(c: Column | str) -> Column:
 def is_numeric(c: Column | str) -> Column:
     """True when the text reads as a number; currency signs and thousands commas are allowed."""
     t = F.regexp_replace(F.trim(col_(c).cast("string")), r"[$,]", "")
-    return F.coalesce((t != "") & t.try_cast("double").isNotNull(), F.lit(False))
+    return F.coalesce(t.rlike(NUMBER), F.lit(False))

@@ -26,7 +26,7 @@ def base_number(number: Column | str) -> Column:
 def renewal_term(number: Column | str) -> Column:
     """Whole number after the first '-': 0 without a '-', null when not all digits."""
     n = col_(number)
-    rest = F.substring(n, F.instr(n, "-") + 1, 1 << 20)
+    rest = F.substr(n, F.instr(n, "-") + 1)
     return (F.when(F.instr(n, "-") == 0, F.lit(0))
             .when(rest.rlike("^[0-9]+$"), rest.try_cast("int")))
 
@@ -51,7 +51,7 @@ def split_street(street: Column | str) -> tuple[Column, Column, Column]:
     empty = s.isNull() | (s == "")
     first_blank = F.instr(s, " ")
     head = F.when(first_blank > 0, F.substring(s, 1, first_blank - 1)).otherwise(s)
-    tail = F.when(first_blank > 0, F.trim(F.substring(s, first_blank + 1, 1 << 20)))
+    tail = F.when(first_blank > 0, F.trim(F.substr(s, first_blank + 1)))
     number = (F.when(empty, F.lit(None).cast("string"))
               .when(s.rlike("^[0-9]+$"), s)
               .when(s.rlike("^[0-9]"), head))
@@ -71,7 +71,7 @@ def proper_case(c: Column | str) -> Column:
     lowered = F.lower(col_(c))
     # Split keeping delimiters: runs of letters and runs of non-letters alternate.
     parts = F.regexp_extract_all(lowered, F.lit(r"(\p{L}+|[^\p{L}]+)"), 1)
-    return F.array_join(F.transform(parts, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.substring(p, 2, 1 << 20))), "")
+    return F.array_join(F.transform(parts, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.substr(p, F.lit(2)))), "")
 
 
 def concat_null_as_empty(*cols: Column | str) -> Column:
@@ -117,7 +117,7 @@ def policy_type(product: Column | str) -> Column:
 def capitalize(c: Column | str) -> Column:
     """Upper-case the first character and lower-case the rest of the whole text."""
     c = col_(c)
-    return F.concat(F.upper(F.substring(c, 1, 1)), F.lower(F.substring(c, 2, 1 << 20)))
+    return F.concat(F.upper(F.substring(c, 1, 1)), F.lower(F.substr(c, F.lit(2))))
 
 
 def mailing_line(street: Column | str, po_box: Column | str) -> Column:

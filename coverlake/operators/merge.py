@@ -24,6 +24,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.getFileStatus(p).isDirectory()
+
+
 def versions(spark: SparkSession, path: str) -> list[int]:
     """Committed version numbers of a table folder (those with a _SUCCESS marker)."""
     fs, p = _fs(spark, path)

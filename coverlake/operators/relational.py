@@ -36,14 +36,15 @@ def _tie(df: DataFrame, payload: list[str]) -> Column:
     return F.struct(*[F.col(c) for c in payload if _orderable(fields[c])]).alias("tie")
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike]) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], unique: bool = False) -> DataFrame:
     """Keep, per key, the row with the greatest ``order`` tuple (nulls lose).
 
     Ties on the whole order tuple are broken by the greatest remaining row,
-    so the choice is deterministic.  Implemented as a partial aggregation.
+    so the choice is deterministic; ``unique`` says that the order has no ties.
+    Implemented as a partial aggregation.  Every column of ``df`` is read.
     """
     payload = [c for c in df.columns if c not in keys]
-    order_struct = F.struct(*[_c(o).alias(f"o{i}") for i, o in enumerate(order)], _tie(df, payload))
+    order_struct = F.struct(*[_c(o).alias(f"o{i}") for i, o in enumerate(order)], *([] if unique else [_tie(df, payload)]))
     picked = df.groupBy(*keys).agg(F.max_by(F.struct(*payload), order_struct).alias("_row"))
     return picked.select(*keys, "_row.*")
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from coverlake.functions.text import base_number, is_renewal_number, money_text, policy_type
 from coverlake.operators.relational import code_lookup, latest_per_key
@@ -33,9 +34,13 @@ ACTIVE_VEHICLE_STATUSES = ["Active", "Valid"]
 
 
 def latest_effective_version(versions: DataFrame, as_of: str) -> DataFrame:
-    """Per policy, the committed version with the highest txn_number effective before ``as_of``."""
-    v = versions.where((F.col("txn_status") == "Committed") & (F.col("txn_effective_date") < F.lit(as_of).cast("date")))
-    return latest_per_key(v, ["policy_number"], [F.col("txn_number"), F.col("policy_ref")])
+    """Per policy, the committed version with the highest txn_number effective before ``as_of``.
+
+    Nested columns, which no as-of measure needs, are left out.
+    """
+    flat = [f.name for f in versions.schema.fields if not isinstance(f.dataType, (T.ArrayType, T.StructType))]
+    v = versions.select(flat).where((F.col("txn_status") == "Committed") & (F.col("txn_effective_date") < F.lit(as_of).cast("date")))
+    return latest_per_key(v, ["policy_number"], [F.col("txn_number"), F.col("policy_ref")], unique=True)
 
 
 def commercial_versions(versions: DataFrame, as_of: str) -> DataFrame:
@@ -164,7 +169,8 @@ def earned_unearned(versions: DataFrame, coverages: DataFrame, terms: DataFrame,
     """One row per commercial auto policy: written, earned and unearned premium in total and by
     coverage group, billing plan, insured location, prorated units and agency commission."""
     asof = F.lit(as_of).cast("date")
-    v = materialize(versions.sparkSession, commercial_versions(versions, as_of))
+    located = versions.withColumns({"city": F.col("insured.city"), "insured_state": F.col("insured.state")})
+    v = materialize(versions.sparkSession, commercial_versions(located, as_of))
     groups = group_premium(versions, coverages, as_of, v).drop("policy_number")
     units = active_units(versions, coverages, as_of, v).select("policy_number", "prorated_units", "end_date")
     commission = agency_commission(versions, as_of, v).select("policy_number", "rate", "commission", "commission_text")
@@ -173,7 +179,7 @@ def earned_unearned(versions: DataFrame, coverages: DataFrame, terms: DataFrame,
                               & (F.col("txn_effective_date") < asof))
                .groupBy("policy_number").agg(F.max("txn_effective_date").alias("cancellation_date")))
     out = (v.select("policy_number", "policy_ref", "effective_date", "expiration_date", "annual_premium",
-                    F.col("insured.city").alias("city"), F.col("insured.state").alias("state"),
+                    "city", F.col("insured_state").alias("state"),
                     base_number("policy_number").alias("base_number"))
            .join(groups, "policy_ref", "left").join(units, "policy_number", "left")
            .join(commission, "policy_number", "left").join(plan, "base_number", "left")

@@ -23,7 +23,7 @@ from coverlake.plans import claims as claims_
 from coverlake.plans import fees as fees_
 from coverlake.plans import premium
 from coverlake.session import materialize, run_dir
-from coverlake.sources.tables import Tables, read_path, replace_partitions
+from coverlake.sources.tables import Tables, read_path, replace_partitions, replace_periods
 
 MONEY = "decimal(18,2)"
 GROUP = premium.GROUP
@@ -46,12 +46,15 @@ def _add_months(d: dt.date, n: int) -> dt.date:
     return dt.date(d.year + y, m + 1, 1)
 
 
+def report_months(as_of: str, months: int) -> list[dt.date]:
+    """First days of the last ``months`` closed months before ``as_of``."""
+    return [_add_months(_month(as_of), -1 - k) for k in range(months)]
+
+
 def experience_periods(spark: SparkSession, as_of: str, months: int = 2) -> DataFrame:
     """Periods for the last ``months`` closed months before ``as_of``: month, YTD and 13 months."""
-    last = _add_months(_month(as_of), -1)
     rows = []
-    for k in range(months):
-        m = _add_months(last, -k)
+    for m in report_months(as_of, months):
         rows.append((m, 1, m, _add_months(m, 1), m))
         rows.append((m, 2, dt.date(m.year, 1, 1), _add_months(m, 1), m))
         for j in range(13):
@@ -157,16 +160,19 @@ def experience_report(spark: SparkSession, folder: str, as_of: str = "2026-01-15
     return experience(t, experience_periods(spark, as_of, months), claims_with_premium_only)
 
 
-def refresh(report: DataFrame, target: str) -> None:
-    """Replace exactly the report months present in ``report``; other months stay."""
-    replace_partitions(report, target, ["reporting_period"])
+def refresh(report: DataFrame, target: str, months: list[dt.date] | None = None) -> None:
+    """Replace exactly the report ``months`` (default: those present in ``report``); other months stay."""
+    if months is None:
+        replace_partitions(report, target, ["reporting_period"])
+    else:
+        replace_periods(report, target, "reporting_period", months)
 
 
 def experience_report_refresh(spark: SparkSession, folder: str, as_of: str = "2026-01-15", months: int = 2,
                               target: str | None = None) -> DataFrame:
     """Recompute the last report months and replace exactly those months in the stored table."""
     target = target or run_dir(spark, "experience_report")
-    refresh(experience_report(spark, folder, as_of, months), target)
+    refresh(materialize(spark, experience_report(spark, folder, as_of, months)), target, report_months(as_of, months))
     return read_path(spark, target)
 
 

@@ -25,7 +25,7 @@ def previous_links(versions: DataFrame) -> DataFrame:
             .groupBy("policy_number").agg(F.min("previous_policy_number").alias("previous")))
 
 
-def lineage(spark: SparkSession, versions: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def lineage(spark: SparkSession, versions: DataFrame) -> DataFrame:
     links = previous_links(versions).withColumnRenamed("policy_number", "at")
     state = (versions.select("policy_number").distinct()
              .select("policy_number", F.col("policy_number").alias("at"), F.lit(0).alias("depth"),
@@ -54,7 +54,7 @@ def lineage(spark: SparkSession, versions: DataFrame, max_rounds: int | None = N
         done = step.where("done").select("policy_number", "at", "depth", "in_cycle")
         finished = done if finished is None else finished.unionByName(done)
         state = step.where(~F.col("done"))
-        if state.isEmpty() or (max_rounds is not None and rounds >= max_rounds):
+        if state.isEmpty():
             break
     out = finished.select("policy_number", F.col("at").alias("root_policy_number"),
                           F.col("depth").cast("int").alias("depth"), "in_cycle")

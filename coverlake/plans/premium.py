@@ -116,9 +116,11 @@ def commission(versions: DataFrame, coverages: DataFrame, periods: DataFrame | N
     rows = version_coverages(versions, coverages) if rows is None else rows
     rows, pcols = periodize(rows, periods, booking_date(F.col("booked_date"), F.col("txn_effective_date")))
     rate = commission_rate(F.col("coverage"), F.col("agent_commission"))
-    rows = rows.withColumn("_amount", F.coalesce(F.col("cov_effective_premium"), F.lit(0)) * rate / 100)
+    rows = rows.withColumn("_amount", F.coalesce(F.col("cov_effective_premium"), F.lit(0)) * rate)
     out = rows.groupBy(*pcols, *group_columns(rows)).agg(F.sum("_amount").alias("c"))
-    return out.select(*pcols, *GROUP, F.round(F.col("c"), 2).cast(MONEY).alias("commission"))
+    # Rates are percents.  The exact sum is divided, and rounded once.
+    hundredth = F.col("c").cast("decimal(32,6)") * F.lit("0.01").cast("decimal(2,2)")
+    return out.select(*pcols, *GROUP, F.round(hundredth, 2).cast(MONEY).alias("commission"))
 
 
 # ---------------------------------------------------------------- segments, earned, unearned

@@ -224,11 +224,9 @@ def net_reversal_accounts(spark: SparkSession, folder: str, as_of: str = DEFAULT
 
 def apply_exceptions(rows: DataFrame, accepted: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Remove rows whose keys (default: policy number) are on the accepted-differences list.
-
-    The list is a small, hand-maintained table, broadcast to the rows.
     """
     keys = keys or ["policy_number"]
-    return rows.join(F.broadcast(accepted.select(*keys).distinct()), keys, "left_anti")
+    return rows.join(accepted.select(*keys).distinct(), keys, "left_anti")
 
 
 def reconcile(t: Tables, as_of: str = DEFAULT_AS_OF, accepted: DataFrame | None = None,

@@ -89,7 +89,7 @@ def register(t: Tables, periods: DataFrame, run_at: str, only_with_fees: bool =
     sign = F.col("fee_sign")
     txn = rows.select(
         *periods.columns, F.lit(POLICY_PAGE).alias("ReportPageName"), "policytype",
-        F.substring("policynumber", 5, 1 << 20).alias("policynumber"), "transaction_eff_date", "transaction_type",
+        F.substr(F.col("policynumber"), F.lit(5)).alias("policynumber"), "transaction_eff_date", "transaction_type",
         "effective_type", "inforce_prem", "written_prem",
         (F.coalesce("inforce_fees", F.lit(0)) * sign).cast(MONEY).alias("inforce_fees"),
         (F.coalesce("written_fees", F.lit(0)) * F.abs(sign)).cast(MONEY).alias("written_fees"))
@@ -100,7 +100,7 @@ def register(t: Tables, periods: DataFrame, run_at: str, only_with_fees: bool =
     label = F.create_map(*[x for code, text in FEE_LABELS.items() for x in (F.lit(code), F.lit(text))])[F.col("raw_code")]
     fee_rows = fee_rows.select(
         *periods.columns, F.lit(FEE_PAGE).alias("ReportPageName"), F.substring("policy_num", 1, 4).alias("policytype"),
-        F.substring("policy_num", 5, 1 << 20).alias("policynumber"), F.col("fee_date").alias("transaction_eff_date"),
+        F.substr(F.col("policy_num"), F.lit(5)).alias("policynumber"), F.col("fee_date").alias("transaction_eff_date"),
         label.alias("transaction_type"),
         F.when(F.col("fee_date") < F.col("period_end"), F.lit("Current")).otherwise(F.lit("Future")).alias("effective_type"),
         F.lit(0).cast(MONEY).alias("inforce_prem"), F.lit(0).cast(MONEY).alias("written_prem"),

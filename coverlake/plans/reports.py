@@ -88,7 +88,7 @@ def agency_listing(versions: DataFrame, as_of: str) -> DataFrame:
     kept = latest_per_key(cur, ["policy_number"], [F.col("effective_date"), F.col("policy_ref")])
     first_digit = F.regexp_instr(F.col("policy_number"), F.lit("[0-9]"))
     prefix = F.when(first_digit > 0, F.substring("policy_number", 1, first_digit - 1)).otherwise(F.col("policy_number"))
-    serial = F.when(first_digit > 0, F.substring("policy_number", first_digit, 1 << 20)).otherwise(F.lit(""))
+    serial = F.when(first_digit > 0, F.substr(F.col("policy_number"), first_digit)).otherwise(F.lit(""))
     _, number, name = split_street(F.col("insured.street"))
     return kept.select("policy_number", prefix.alias("prefix"), serial.alias("serial"), "policy_status",
                        "effective_date", "expiration_date", F.col("annual_premium").cast(MONEY),
@@ -119,7 +119,8 @@ def exposure_rows(versions: DataFrame, coverages: DataFrame, as_of: str, status_
                        & (F.col("txn_effective_date") <= F.lit(as_of).cast("date")))
     if status_filter:
         v = v.where(~F.col("policy_status").isin(EXPOSURE_DROPPED_STATUSES))
-    v = latest_per_key(v, ["policy_number"], [F.col("txn_effective_date"), F.col("policy_ref")])
+    v = latest_per_key(v.select("policy_number", "policy_ref", "txn_effective_date", "is_non_owner", "agency_code"),
+                       ["policy_number"], [F.col("txn_effective_date"), F.col("policy_ref")], unique=True)
     v = v.where(~F.coalesce(F.col("is_non_owner"), F.lit(False)))
     if active_only:
         v = v.join(active_policy_numbers(versions).select("policy_number"), "policy_number", "left_semi")
@@ -367,7 +368,7 @@ def cancelled_export(versions: DataFrame) -> DataFrame:
         .otherwise(F.col("insured.street"))
     return phones.select(
         "policy_number", policy_prefix("policy_number").alias("prefix"),
-        F.substring("policy_number", 5, 1 << 20).alias("number_rest"), "agency_code", "agency_name",
+        F.substr(F.col("policy_number"), F.lit(5)).alias("number_rest"), "agency_code", "agency_name",
         F.col("insured.first_name").alias("first_name"), F.col("insured.last_name").alias("last_name"),
         mailing.alias("mailing_line"), F.col("insured.city").alias("city"), F.col("insured.state").alias("state"),
         F.col("insured.postal_code").alias("postal_code"), F.col("c.value").alias("phone"), "txn_type", "reason",
@@ -482,7 +483,7 @@ def policy_numbers(versions: DataFrame) -> DataFrame:
     n = versions.select("policy_number").distinct()
     b = base_number("policy_number")
     return n.select("policy_number", policy_state("policy_number").alias("state"),
-                    policy_prefix("policy_number").alias("prefix"), F.substring(b, 5, 1 << 20).alias("serial"),
+                    policy_prefix("policy_number").alias("prefix"), F.substr(b, F.lit(5)).alias("serial"),
                     b.alias("base_number"), renewal_term("policy_number").alias("term"))
 
 

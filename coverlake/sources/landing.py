@@ -31,8 +31,9 @@ def landing_rows(landing: DataFrame) -> DataFrame:
     """
     clean = strip_bom("body")
     members = F.from_json(clean, "map<string,string>")
-    wrapped = F.from_json(F.concat(F.lit("["), clean, F.lit("]")), "array<string>")
-    single_object = members.isNotNull() & (F.coalesce(F.array_size(wrapped), F.lit(-1)) == 1)
+    # Text after the object, a closing bracket included, would keep the end marker from being the second element.
+    wrapped = F.from_json(F.concat(F.lit("["), clean, F.lit(',"end"]')), "array<string>")
+    single_object = members.isNotNull() & (F.coalesce(F.array_size(wrapped), F.lit(-1)) == 2)
     rows = landing.select("file_name", "line_no", "received_at", "source",
                           F.when(single_object, members).alias("members"))
     raw_id = F.col("members")["id"]

@@ -83,6 +83,14 @@ def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> N
     writer.parquet(path)
 
 
+def replace_periods(df: DataFrame, path: str, column: str, periods: Iterable) -> None:
+    """Replace the partitions of ``periods`` (values of ``column``), also those that ``df`` has no rows for."""
+    replace_partitions(df, path, [column])
+    present = {row[0] for row in df.select(column).distinct().collect()}
+    for period in set(periods) - present:
+        df.limit(0).drop(column).write.mode("overwrite").parquet(f"{path}/{column}={period}")
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace exactly the partitions present in ``df`` (dynamic overwrite).
 
