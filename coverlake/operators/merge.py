@@ -124,6 +124,31 @@ def upsert(spark: SparkSession, path: str, source: DataFrame, keys: Sequence[str
     return nxt
 
 
+def stored_tables(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the tables in ``folder`` that have a current version."""
+    fs, p = _fs(spark, folder)
+    names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+    return sorted(n for n in names if versions(spark, f"{folder}/{n}"))
+
+
+def replace_rows(spark: SparkSession, path: str, source: DataFrame | None, loaded: DataFrame) -> int:
+    """Replace the stored rows of all ``loaded`` keys (one column) by ``source``; returns the new version (0 = unchanged).
+
+    A loaded key that ``source`` has fewer rows of, or none, keeps no old row.
+    """
+    key, current = loaded.columns[0], read_current(spark, path)
+    if current is None:
+        return 0 if source is None else upsert(spark, path, source, [key], check_unique=False)
+    if source is None and current.join(loaded, key, "left_semi").isEmpty():
+        return 0
+    rows = purge_key(current, key, loaded)
+    if source is not None:
+        rows = rows.unionByName(align_types(source, current.schema), allowMissingColumns=True)
+    version = versions(spark, path)[-1] + 1
+    rows.write.mode("overwrite").parquet(f"{path}/v={version}")
+    return version
+
+
 def coalescing_merge(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Full outer merge on keys where a new value wins unless it is null."""
     cols = [c for c in dict.fromkeys(old.columns + new.columns) if c not in keys]

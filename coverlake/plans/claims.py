@@ -8,11 +8,12 @@ valid company count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from coverlake.functions.coerce import utc_date
 from coverlake.functions.text import coverage_key
-from coverlake.operators.periods import periodize
+from coverlake.operators.periods import month_of, periodize
 from coverlake.operators.relational import code_lookup
 from coverlake.sources.tables import Tables
 
@@ -42,7 +43,7 @@ def counted_postings(postings: DataFrame, codes: DataFrame, digit_codes_use_cove
         use_coverage = use_coverage | F.col("cov_stat_code").rlike("^[0-9]$")
     cov = F.when(use_coverage, F.col("cov_code")).otherwise(F.col("cov_stat_code"))
     return p.select("company", F.when(F.col("lob") == "PA", F.lit("PPA")).otherwise(F.col("lob")).alias("lob"),
-                    "policy_state", coverage_key(cov).alias("coverage"), "acc_date", "amount", "category", "policy_number")
+                    "policy_state", coverage_key(cov).alias("coverage"), "acc_date", "amount", "category", "policy_number", "claim_number")
 
 
 def claim_measures(postings: DataFrame, codes: DataFrame, periods: DataFrame | None = None,
@@ -77,6 +78,49 @@ def claim_measures_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return out.withColumnRenamed("period_start", "month").drop("period_end")
 
 
+def policies_with_premium(versions: DataFrame, coverages: DataFrame) -> DataFrame:
+    """``policy_number`` and the months in which it wrote premium of any amount."""
+    booked = F.greatest(utc_date("txn_date"), F.col("txn_effective_date"))
+    return (versions.where("txn_status = 'Committed'").join(coverages.select("policy_ref"), "policy_ref", "left_semi")
+            .select("policy_number", month_of(booked).alias("period_start")).distinct()
+            .withColumn("period_end", F.add_months("period_start", 1)))
+
+
+def claims_with_written_premium(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly claims measures of the policies that also wrote premium in the month."""
+    t = Tables(spark, folder)
+    out = claim_measures(t.claim_postings, t.code_values, policies=policies_with_premium(t.policy_versions, t.coverage_premiums))
+    return out.withColumnRenamed("period_start", "month").drop("period_end")
+
+
+def develop_claims(postings: DataFrame, codes: DataFrame) -> DataFrame:
+    """Cumulative incurred and paid per line of business, quarter of origin and quarters since.
+
+    A claim originates in the quarter of its first counted posting.  Every origin has a row for each
+    quarter up to the latest one of the whole table, also where nothing was posted.
+    """
+    key = ["lob", "claim_number"]
+    measures = claim_measures(postings, codes, group=key).select(*key, F.trunc("period_start", "quarter").alias("quarter"), "incurred", "paid")
+    posted = measures.groupBy(*key, "quarter").agg(F.sum("incurred").alias("incurred"), F.sum("paid").alias("paid"))
+    origins = posted.groupBy(*key).agg(F.min("quarter").alias("origin_quarter"))
+    claims = origins.groupBy("lob", "origin_quarter").agg(F.count("*").alias("claims"))
+    sums = posted.join(origins, key).groupBy("lob", "origin_quarter", "quarter").agg(F.sum("incurred").alias("incurred"), F.sum("paid").alias("paid"))
+    last = counted_postings(postings, codes).agg(F.max(F.trunc("acc_date", "quarter")).alias("last"))
+    # One row per origin and quarter: their number depends on the years covered, not on the claims.
+    grid = claims.join(F.broadcast(last)).select("*", F.explode(F.sequence("origin_quarter", "last", F.expr("INTERVAL 3 MONTH"))).alias("quarter"))
+    so_far = Window.partitionBy("lob", "origin_quarter").orderBy("quarter")
+    total = lambda name: F.sum(F.coalesce(name, F.lit(0))).over(so_far).cast(MONEY).alias(name)
+    since = F.months_between("quarter", "origin_quarter") / 3
+    return grid.join(sums, ["lob", "origin_quarter", "quarter"], "left").select(
+        "lob", "origin_quarter", since.cast("int").alias("development_quarter"), "claims", total("incurred"), total("paid"))
+
+
+def claim_development(spark: SparkSession, folder: str) -> DataFrame:
+    """Loss development triangle for reserving."""
+    t = Tables(spark, folder)
+    return develop_claims(t.claim_postings, t.code_values)
+
+
 # Reference SQL (DuckDB dialect) stating what the monthly claims measures return, used to test them.
 CLAIM_MEASURES_BY_MONTH_SQL = """
 WITH p AS (
@@ -108,3 +152,27 @@ SELECT month, company, lob, policy_state, coverage,
        CAST(e - e2 AS DECIMAL(18,2)) AS paid_expense
 FROM s
 """
+
+CLAIMS_WITH_WRITTEN_PREMIUM_SQL = CLAIM_MEASURES_BY_MONTH_SQL.replace("  WHERE cp.sup_valid", """
+  JOIN (SELECT DISTINCT v.policy_number, date_trunc('month', greatest(CAST(timezone('UTC', v.txn_date) AS DATE), v.txn_effective_date)) AS month
+        FROM policy_versions v WHERE v.txn_status = 'Committed' AND v.policy_ref IN (SELECT policy_ref FROM coverage_premiums)) w
+    ON w.policy_number = cp.policy_number AND w.month = date_trunc('month', cp.acc_date)
+  WHERE cp.sup_valid""")
+
+CLAIM_DEVELOPMENT_SQL = """
+WITH t AS (SELECT code, max(category) AS category FROM code_values WHERE code_type = 'POSTING_TYPE' GROUP BY code),
+p AS (
+  SELECT CASE WHEN lob = 'PA' THEN 'PPA' ELSE lob END AS lob, claim_number, CAST(date_trunc('quarter', acc_date) AS DATE) AS quarter,
+         CASE WHEN category IN ('R', 'V', '%', '3', '4', '5') THEN amount WHEN category IN ('C', 'N', '^', 'S', 'X', 'Y') THEN -amount ELSE 0 END AS incurred,
+         CASE WHEN category IN ('P', 'E', '3', '4', '5') THEN amount WHEN category IN ('1', '2', 'S', 'X', 'Y') THEN -amount ELSE 0 END AS paid
+  FROM claim_postings JOIN t ON code = opr_type
+  WHERE sup_valid = '1' AND rev_trans_flg = '0' AND (approval_status IS NULL OR approval_status = 'A')
+    AND company IN (SELECT code FROM code_values WHERE code_type = 'COMPANY' AND is_valid)),
+o AS (SELECT *, min(quarter) OVER (PARTITION BY lob, claim_number) AS origin FROM p),
+g AS (SELECT lob, origin, count(DISTINCT claim_number) AS claims FROM o GROUP BY 1, 2),
+q AS (SELECT g.*, CAST(unnest(generate_series(CAST(origin AS TIMESTAMP), (SELECT CAST(max(quarter) AS TIMESTAMP) FROM p), INTERVAL 3 MONTH)) AS DATE) AS quarter FROM g)
+SELECT q.lob, q.origin AS origin_quarter, CAST(date_diff('quarter', q.origin, q.quarter) AS INTEGER) AS development_quarter, any_value(claims) AS claims,
+       CAST(sum(incurred) AS DECIMAL(18,2)) AS incurred, CAST(sum(paid) AS DECIMAL(18,2)) AS paid
+FROM q JOIN o ON o.lob = q.lob AND o.origin = q.origin AND o.quarter <= q.quarter
+GROUP BY q.lob, q.origin, q.quarter
+"""

@@ -27,15 +27,20 @@ MISSING_ID = "missing id"
 def landing_rows(landing: DataFrame) -> DataFrame:
     """All landing rows with ``members`` (map of top-level members), ``doc_id`` and ``reason``.
 
-    ``reason`` is null for rows that load, else 'unparseable' or 'missing id'.
+    ``reason`` is null for rows that load, else 'unparseable' or 'missing id'.  ``typed`` holds the
+    members as VARIANT, which tells the text ``"02139"`` from a number; it is only parsed where it is used.
     """
     clean = strip_bom("body")
     members = F.from_json(clean, "map<string,string>")
+    # An object inside that repeats a name is no VARIANT; only then all members are taken from their text.
+    as_text = F.transform_values(members, lambda _, v: F.coalesce(F.when(v.rlike(r"^[\[{]"), F.try_parse_json(v)), v.cast("variant")))
+    typed = F.coalesce(F.from_json(clean, "map<string,variant>"), as_text)
     # Text after the object, a closing bracket included, would keep the end marker from being the second element.
     wrapped = F.from_json(F.concat(F.lit("["), clean, F.lit(',"end"]')), "array<string>")
     single_object = members.isNotNull() & (F.coalesce(F.array_size(wrapped), F.lit(-1)) == 2)
     rows = landing.select("file_name", "line_no", "received_at", "source",
-                          F.when(single_object, members).alias("members"))
+                          F.when(single_object, members).alias("members"),
+                          F.when(single_object, typed).alias("typed"))
     raw_id = F.col("members")["id"]
     id_present = raw_id.isNotNull() & ~is_nan_marker(raw_id)
     return rows.select(
@@ -85,25 +90,25 @@ def audit_instant(field: str) -> Column:
     return utc_instant(F.get_json_object(member("Audit"), f"$.{field}"))
 
 
-def policy_documents(landing: DataFrame) -> DataFrame:
+def policy_documents(landing: DataFrame, content: str = "members") -> DataFrame:
     """One row per policy document id: the latest by Audit.LastUpdatedOn, then received_at.
 
-    Columns: policy_ref, members, received_at, file_name, line_no, last_updated_on.
+    Columns: policy_ref, ``content`` (members or typed), received_at, file_name, line_no, last_updated_on.
     Repeated file lines collapse because they are identical.
     """
     rows = (landing_rows(landing)
             .where((F.col("source") == POLICY) & F.col("reason").isNull())
-            .select(F.col("doc_id").alias("policy_ref"), "members", "received_at",
+            .select(F.col("doc_id").alias("policy_ref"), content, "received_at",
                     "file_name", "line_no", audit_instant("LastUpdatedOn").alias("last_updated_on")))
     return latest_per_key(rows, ["policy_ref"],
                           [F.col("last_updated_on"), F.col("received_at"), F.col("file_name"), F.col("line_no")])
 
 
-def review_documents(landing: DataFrame) -> DataFrame:
-    """One row per review document id (bigint), the latest received."""
+def review_documents(landing: DataFrame, content: str = "members") -> DataFrame:
+    """One row per review document id (bigint) with its ``content`` (members or typed), the latest received."""
     rows = (landing_rows(landing)
             .where((F.col("source") == REVIEW) & F.col("reason").isNull())
-            .select(whole_number(F.col("doc_id")).alias("id"), "members", "received_at", "file_name", "line_no"))
+            .select(whole_number(F.col("doc_id")).alias("id"), content, "received_at", "file_name", "line_no"))
     return latest_per_key(rows, ["id"], [F.col("received_at"), F.col("file_name"), F.col("line_no")])
 
 

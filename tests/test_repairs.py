@@ -80,3 +80,14 @@ def test_as_of_premium_reads_no_nested_column(spark, small):
     plan = asof.prorated_premium_as_of(spark, small)._jdf.queryExecution().executedPlan().toString()
     schema = plan[plan.index("ReadSchema"):]
     assert "array<" not in schema and "struct<insured" not in schema and "payplans" not in schema
+
+
+def test_text_stays_text_and_children_follow_their_document(spark, scratch):
+    first = landed(spark, {"id": 1, "zip": "02139", "code": "12E4", "fees": [1, 2, 3], "notes": ["x"]}, {"id": 2, "zip": "10001", "fees": [4]})
+    ingest.ingest_policies(spark, first, scratch)
+    second = landed(spark, {"id": 1, "zip": "AB", "code": "007", "fees": [9]}, '{"id": 3, "zip": "00001", "rate": NaN, "zip": "2", "d": {"e": 1, "e": 2}}')
+    ingest.ingest_policies(spark, second, scratch)
+    table = lambda name: ingest.read_current(spark, f"{scratch}/{name}")
+    assert {r.Policy_ref: (r.zip, r.code) for r in table("Policy").collect()} == {"1": ("AB", "007"), "2": ("10001", None), "3": ("00001", None)}
+    assert sorted((r.Policy_ref, r.fees_id, r.scalar_value) for r in table("Policy_fees").collect()) == [("1", 1, "9"), ("2", 1, "4")]
+    assert table("Policy_notes").count() == 0
