@@ -3,6 +3,9 @@
 Each window of a document is known by its anchor, the smallest hash of the short phrases inside it.
 Equal windows have equal anchors.  Consecutive windows with one anchor form a span, so spans, which are
 few, can be compared instead of windows; only where spans with one anchor differ must their windows be.
+
+A common passage may stand in a third of all documents.  So that its spans never meet in one task, those
+that are read together are compared first, and only a few of each anchor go on to be compared with the rest.
 """
 
 from __future__ import annotations
@@ -16,7 +19,12 @@ from pyspark.sql import functions as F
 
 from coverlake.llm.texts import mix, range_hashes
 
-SPAN_SCHEMA = "anchor long, content long, doc_id long, start int, count int, inner boolean"
+SPAN_SCHEMA = "anchor long, content long, doc_id long, start int, count int, state byte"
+# What is known of a span before all spans with its anchor meet, as bits of ``state``: its anchor occurs twice
+# in it, an equal span exists, an equal span comes earlier, many spans with its anchor differ.
+INNER, TWIN, LATER, CROWDED = 1, 2, 4, 8
+# Different spans of one anchor, of those read together, that go on to meet the rest; two at least.
+MOST_KINDS = 32
 FOUND_SCHEMA = "anchor long, doc_id long, start int, count int, repeated boolean, compare boolean"
 
 
@@ -63,13 +71,15 @@ def compare_spans(spans: DataFrame, keep_first: bool) -> DataFrame:
     Returned are the spans (``anchor``, ``doc_id``, ``start``, ``count``) that are ``repeated`` as a whole, and those to
     ``compare`` by window.  With ``keep_first`` the first of equal spans, by document and start, isn't
     repeated.  Equal spans are sorted next to each other and read as a stream, so a task keeps one row.
+    Spans that ``span_rows`` has settled are spread over all tasks.
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = (np.int64, np.int64, np.int64, np.int64, np.int64, bool, bool, bool)
+        kinds = (np.int64, np.int64, np.int64, np.int64, np.int64, np.int8, bool, bool)
         held = [np.zeros(0, kind) for kind in kinds]  # the last first-of-its-kind: its columns, repeated, anchor seen before
 
         def found(columns: list[np.ndarray], repeated: np.ndarray, differ: np.ndarray, first: np.ndarray) -> pa.RecordBatch:
-            doc, start, count, inner = columns[2:6]
+            doc, start, count, state = columns[2:6]
+            inner, repeated = state & INNER > 0, repeated | (state & TWIN > 0)
             gone = ~first if keep_first else repeated | ~first
             look = first & (differ | (inner & ~gone))
             out = gone | look
@@ -77,9 +87,13 @@ def compare_spans(spans: DataFrame, keep_first: bool) -> DataFrame:
                                     "repeated": pa.array(gone[out]), "compare": pa.array(look[out])})
 
         for batch in batches:
-            if not batch.num_rows:
+            columns = [c.to_numpy() for c in batch.columns]
+            settled = columns[5] >= LATER
+            if settled.any():
+                yield found([c[settled] for c in columns], np.zeros(settled.sum(), bool), np.ones(settled.sum(), bool), columns[5][settled] & LATER == 0)
+            if settled.all():
                 continue
-            columns = [np.concatenate([h, c.to_numpy(zero_copy_only=False)]) for h, c in zip(held[:6], batch.columns, strict=True)]
+            columns = [np.concatenate([h, c[~settled]]) for h, c in zip(held[:6], columns, strict=True)]
             size, had = len(columns[0]), len(held[0])
             anchor, content = columns[:2]
             new_anchor = np.concatenate([[True], anchor[1:] != anchor[:-1]])
@@ -103,16 +117,34 @@ def compare_spans(spans: DataFrame, keep_first: bool) -> DataFrame:
             yield found(held, held[6], held[7], np.ones(1, bool))
 
     order = ["anchor", "content", "doc_id", "start"]
-    rows = spans.repartition("anchor").sortWithinPartitions(*order)
-    return rows.select(*order, "count", "inner").mapInArrow(compare, FOUND_SCHEMA)
+    meet = F.when(F.col("state") < LATER, F.col("anchor")).otherwise(F.xxhash64("doc_id", "start"))
+    rows = spans.repartition(meet).sortWithinPartitions(*order)
+    return rows.select(*order, "count", "state").mapInArrow(compare, FOUND_SCHEMA)
 
 
 def span_rows(spans: tuple[np.ndarray, ...], ids: np.ndarray) -> pa.RecordBatch:
-    """What ``find_spans`` returns, as rows for ``compare_spans``; ``ids`` are the rows' doc_ids."""
+    """What ``find_spans`` returns, as rows for ``compare_spans``; ``ids`` are the rows' doc_ids.
+
+    Spans that equal an earlier one of these are settled: they are repeated.  So are those of an anchor with
+    more than ``MOST_KINDS`` different spans here, but for that many: their windows must be compared.
+    """
     anchor, content, row, start, count, inner = spans
+    doc_id = ids[row]
+    order = np.lexsort((start, doc_id, content, anchor))
+    anchor, content, doc_id, start, count, inner = (x[order] for x in (anchor, content, doc_id, start, count, inner))
+    new_anchor = np.concatenate([[True], anchor[1:] != anchor[:-1]])[:len(anchor)]
+    new = new_anchor | np.concatenate([[True], content[1:] != content[:-1]])[:len(anchor)]
+    kind = np.cumsum(new)
+    head = np.flatnonzero(new)[kind - 1]
+    later = (doc_id != doc_id[head]) | (start != start[head])  # copies of a row are one
+    twin = np.zeros(len(anchor), bool)
+    twin[head[later]] = True
+    crowded = kind - kind[np.flatnonzero(new_anchor)[np.cumsum(new_anchor) - 1]] >= MOST_KINDS
+    state = inner * INNER + twin * TWIN + later * LATER + crowded * CROWDED
+    keep = new | later
     return pa.record_batch({
-        "anchor": pa.array(anchor.view(np.int64)), "content": pa.array(content.view(np.int64)), "doc_id": pa.array(ids[row]),
-        "start": pa.array(start, pa.int32()), "count": pa.array(count, pa.int32()), "inner": pa.array(inner)})
+        "anchor": pa.array(anchor[keep].view(np.int64)), "content": pa.array(content[keep].view(np.int64)), "doc_id": pa.array(doc_id[keep]),
+        "start": pa.array(start[keep], pa.int32()), "count": pa.array(count[keep], pa.int32()), "state": pa.array(state[keep], pa.int8())})
 
 
 def spans_by_document(found: DataFrame, condition: str) -> DataFrame:

@@ -131,7 +131,7 @@ def repeated_strings(docs: DataFrame, window: int = WINDOW_BYTES, phrase: int =
     rows = (docs.join(spans_by_document(found, "compare"), "doc_id").mapInArrow(texts, "anchor long, doc_id long, start int, count int, text binary")
             .repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start"))
     resolved = materialize(spark, rows.mapInArrow(shards, "anchor long, content long, doc_id long, start int, count int, repeated boolean"))
-    merged = compare_spans(resolved.where("not repeated").select("anchor", "content", "doc_id", "start", "count", F.lit(False).alias("inner")), keep_first=False)
+    merged = compare_spans(resolved.where("not repeated").select("anchor", "content", "doc_id", "start", "count", F.lit(0).cast("byte").alias("state")), keep_first=False)
     columns = ["doc_id", "start", "count"]
     return (found.where("repeated").select(columns).union(resolved.where("repeated").select(columns)).union(merged.where("repeated").select(columns)))
 

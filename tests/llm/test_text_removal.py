@@ -9,7 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from coverlake.llm import phrases, simhash, suffixes
+from coverlake.llm import phrases, simhash, spans, suffixes
 from coverlake.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, kept string"
@@ -60,6 +60,20 @@ def test_repeated_passages(spark, seed):
     assert sum(n for _, n, _ in found.values()) > 1000
 
 
+def test_common_line_in_different_surroundings(spark, monkeypatch):
+    """A passage that most documents hold, of whose spans only a few of those read together are compared with the rest."""
+    monkeypatch.setattr(spans, "MOST_KINDS", 2)
+    rnd, line = random.Random(8), [f"common{i}" for i in range(24)]
+    docs = {i: " ".join([*rnd.choices("abcdefgh", k=rnd.randint(0, 30)), *line[:rnd.choice([19, 20, 24])], *rnd.choices("abcdefgh", k=rnd.randint(0, 30))])
+            for i in rnd.sample(range(10_000), 300)}
+    found = {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in phrases.remove_repeated_passages(frame(spark, docs)).collect()}
+    assert found == without_earlier_windows(docs, 20)
+    texts = {i: t.encode() for i, t in docs.items()}
+    counts = Counter(t[s:s + 90] for t in texts.values() for s in range(len(t) - 89))
+    starts = {(r.doc_id, r.start + i) for r in suffixes.repeated_strings(frame(spark, docs), 90).collect() for i in range(r["count"])}
+    assert starts == {(i, s) for i, t in texts.items() for s in range(len(t) - 89) if counts[t[s:s + 90]] > 1}
+
+
 def test_copies_of_a_row_are_one_document(spark):
     text = " ".join(f"w{i}" for i in range(60))
     docs = spark.createDataFrame([(4, text), (4, text), (9, text), (None, text)], "doc_id long, text string")
