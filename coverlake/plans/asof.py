@@ -33,18 +33,20 @@ COVERAGE_GROUPS = {
 ACTIVE_VEHICLE_STATUSES = ["Active", "Valid"]
 
 
-def latest_effective_version(versions: DataFrame, as_of: str) -> DataFrame:
+def latest_effective_version(versions: DataFrame, as_of: str, *columns: str) -> DataFrame:
     """Per policy, the committed version with the highest txn_number effective before ``as_of``.
 
-    Nested columns, which no as-of measure needs, are left out.
+    Besides policy_number, txn_number and policy_ref the named ``columns`` are read, or all that aren't nested.
     """
-    flat = [f.name for f in versions.schema.fields if not isinstance(f.dataType, (T.ArrayType, T.StructType))]
-    v = versions.select(flat).where((F.col("txn_status") == "Committed") & (F.col("txn_effective_date") < F.lit(as_of).cast("date")))
+    names = columns or [f.name for f in versions.schema.fields if not isinstance(f.dataType, (T.ArrayType, T.StructType))]
+    v = (versions.where((F.col("txn_status") == "Committed") & (F.col("txn_effective_date") < F.lit(as_of).cast("date")))
+         .select(*dict.fromkeys(["policy_number", "txn_number", "policy_ref", *names])))
     return latest_per_key(v, ["policy_number"], [F.col("txn_number"), F.col("policy_ref")], unique=True)
 
 
-def commercial_versions(versions: DataFrame, as_of: str) -> DataFrame:
-    return latest_effective_version(versions, as_of).where(policy_type("product") == "CA")
+def commercial_versions(versions: DataFrame, as_of: str, *columns: str) -> DataFrame:
+    """``latest_effective_version`` of commercial auto policies."""
+    return latest_effective_version(versions, as_of, *columns, *(["product"] if columns else [])).where(policy_type("product") == "CA")
 
 
 def prorate(written: Column, start: Column, end: Column, as_of: Column,
@@ -65,7 +67,7 @@ def prorate(written: Column, start: Column, end: Column, as_of: Column,
 
 
 def prorated_premium(versions: DataFrame, as_of: str, clamp: bool = False) -> DataFrame:
-    v = latest_effective_version(versions, as_of)
+    v = latest_effective_version(versions, as_of, "effective_date", "expiration_date", "annual_premium")
     term_days, earned_days, earned, unearned = prorate(F.col("annual_premium"), F.col("effective_date"),
                                                        F.col("expiration_date"), F.lit(as_of).cast("date"), clamp)
     return v.select("policy_number", "policy_ref", "effective_date", "expiration_date",
@@ -84,7 +86,7 @@ def group_premium(versions: DataFrame, coverages: DataFrame, as_of: str, latest:
 
     ``latest`` may pass ``commercial_versions(versions, as_of)`` computed once.
     """
-    v = (commercial_versions(versions, as_of) if latest is None else latest).select("policy_number", "policy_ref")
+    v = (commercial_versions(versions, as_of, "policy_ref") if latest is None else latest).select("policy_number", "policy_ref")
     c = coverages.dropDuplicates().select("policy_ref", "coverage", "annual_premium")
     sums = [F.sum(F.when(F.col("coverage").isin(names), F.col("annual_premium")).otherwise(0)).alias(g)
             for g, names in COVERAGE_GROUPS.items()]
@@ -105,7 +107,8 @@ def coverage_group_premium(spark: SparkSession, folder: str, as_of: str = DEFAUL
 def active_units(versions: DataFrame, coverages: DataFrame, as_of: str, latest: DataFrame | None = None) -> DataFrame:
     """Active vehicles of each commercial version and their exposure-weighted share of the term."""
     asof = F.lit(as_of).cast("date")
-    v = commercial_versions(versions, as_of) if latest is None else latest
+    v = (commercial_versions(versions, as_of, "txn_type", "txn_effective_date", "effective_date", "expiration_date", "effective_premium")
+         if latest is None else latest)
     units = (coverages.where(F.col("vehicle_status").isin(ACTIVE_VEHICLE_STATUSES) & F.col("unit_id").isNotNull())
              .groupBy("policy_ref").agg(F.count_distinct("unit_id").alias("units")))
     cancels = (versions.where((F.col("txn_status") == "Committed") & (F.col("txn_type") == "Cancellation")
@@ -131,7 +134,8 @@ def prorated_active_units(spark: SparkSession, folder: str, as_of: str = DEFAULT
 
 
 def agency_commission(versions: DataFrame, as_of: str, latest: DataFrame | None = None) -> DataFrame:
-    v = latest_effective_version(versions, as_of) if latest is None else latest
+    v = (latest_effective_version(versions, as_of, "annual_premium", "renewal_rate", "new_business_rate")
+         if latest is None else latest)
     renewal = is_renewal_number("policy_number")
     rate = F.when(renewal, F.col("renewal_rate")).otherwise(F.col("new_business_rate")).cast("decimal(9,4)")
     amount = F.round(F.col("annual_premium") * rate / 100, 2).cast(MONEY)

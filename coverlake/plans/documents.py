@@ -44,7 +44,7 @@ def policy_root(docs: DataFrame) -> DataFrame:
 
 def shred_policy_root(spark: SparkSession, folder: str) -> DataFrame:
     """One clean root row per policy document id, latest version of each."""
-    return policy_root(policy_documents(_landing(spark, folder)))
+    return policy_root(policy_documents(_landing(spark, folder), "PolicyNumber", "PolicyStatus", "EffectiveDate", "ExpirationDate", "BindDate", "Audit"))
 
 
 def transaction_table(docs: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def transaction_table(docs: DataFrame) -> DataFrame:
 
 def shred_transaction(spark: SparkSession, folder: str) -> DataFrame:
     """The Transaction object of each kept policy document, typed."""
-    return transaction_table(policy_documents(_landing(spark, folder)))
+    return transaction_table(policy_documents(_landing(spark, folder), "Transaction"))
 
 
 # ---------------------------------------------------------------- arrays
@@ -92,7 +92,7 @@ def fees_and_taxes_table(docs: DataFrame) -> DataFrame:
 
 def shred_fees_and_taxes(spark: SparkSession, folder: str) -> DataFrame:
     """FeesAndTaxes elements as numbered child rows."""
-    return fees_and_taxes_table(policy_documents(_landing(spark, folder)))
+    return fees_and_taxes_table(policy_documents(_landing(spark, folder), "FeesAndTaxes"))
 
 
 def status_history_table(docs: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ def status_history_table(docs: DataFrame) -> DataFrame:
 
 def shred_status_history(spark: SparkSession, folder: str) -> DataFrame:
     """PolicyStatusHistory elements as numbered status-change rows."""
-    return status_history_table(policy_documents(_landing(spark, folder)))
+    return status_history_table(policy_documents(_landing(spark, folder), "PolicyStatusHistory"))
 
 
 def payplan_installments_table(docs: DataFrame) -> DataFrame:
@@ -124,7 +124,7 @@ def payplan_installments_table(docs: DataFrame) -> DataFrame:
 
 def shred_payplan_installments(spark: SparkSession, folder: str) -> DataFrame:
     """Installments nested in each pay plan, with both ordinals."""
-    return payplan_installments_table(policy_documents(_landing(spark, folder)))
+    return payplan_installments_table(policy_documents(_landing(spark, folder), "Payplan"))
 
 
 def insured_communications_table(docs: DataFrame) -> DataFrame:
@@ -141,7 +141,7 @@ def insured_communications_table(docs: DataFrame) -> DataFrame:
 
 def shred_insured_communications(spark: SparkSession, folder: str) -> DataFrame:
     """Insured contact entries, with a key-only placeholder when there are none."""
-    return insured_communications_table(policy_documents(_landing(spark, folder)))
+    return insured_communications_table(policy_documents(_landing(spark, folder), "InsuredAccount"))
 
 
 def mixed_array_table(docs: DataFrame, owner: str, array: str, id_name: str, scalar_name: str) -> DataFrame:
@@ -163,7 +163,7 @@ def mixed_array_table(docs: DataFrame, owner: str, array: str, id_name: str, sca
 
 def shred_agency_communications(spark: SparkSession, folder: str) -> DataFrame:
     """Agency.Communications, whose elements mix objects and plain strings."""
-    return mixed_array_table(policy_documents(_landing(spark, folder)), "Agency", "Communications",
+    return mixed_array_table(policy_documents(_landing(spark, folder), "Agency"), "Agency", "Communications",
                              "communications_id", "communication")
 
 
@@ -197,7 +197,7 @@ def property_coverages_table(docs: DataFrame) -> DataFrame:
 
 def shred_property_coverages(spark: SparkSession, folder: str) -> DataFrame:
     """Coverages per property keyed by property and coverage name."""
-    return property_coverages_table(policy_documents(_landing(spark, folder)))
+    return property_coverages_table(policy_documents(_landing(spark, folder), "Risks"))
 
 
 def extra_emails_table(docs: DataFrame) -> DataFrame:
@@ -207,7 +207,7 @@ def extra_emails_table(docs: DataFrame) -> DataFrame:
 
 def shred_extra_emails(spark: SparkSession, folder: str) -> DataFrame:
     """The scalar ExtraEmails array as numbered rows."""
-    return extra_emails_table(policy_documents(_landing(spark, folder)))
+    return extra_emails_table(policy_documents(_landing(spark, folder), "ExtraEmails"))
 
 
 def agent_commission_table(docs: DataFrame) -> DataFrame:
@@ -221,7 +221,7 @@ def agent_commission_table(docs: DataFrame) -> DataFrame:
 
 def shred_agent_commission(spark: SparkSession, folder: str) -> DataFrame:
     """AgentCommission entries, with a placeholder row when a document has none."""
-    return agent_commission_table(policy_documents(_landing(spark, folder)))
+    return agent_commission_table(policy_documents(_landing(spark, folder), "AgentCommission"))
 
 
 def property_risk_attributes_table(docs: DataFrame) -> DataFrame:
@@ -240,7 +240,7 @@ def property_risk_attributes_table(docs: DataFrame) -> DataFrame:
 
 def shred_property_risk_attributes(spark: SparkSession, folder: str) -> DataFrame:
     """Per-property risk attributes with drifted integers and booleans aligned."""
-    return property_risk_attributes_table(policy_documents(_landing(spark, folder)))
+    return property_risk_attributes_table(policy_documents(_landing(spark, folder), "Risks"))
 
 
 # ---------------------------------------------------------------- rejects
@@ -279,7 +279,7 @@ def review_field_details_table(reviews: DataFrame) -> DataFrame:
 
 def shred_review_field_details(spark: SparkSession, folder: str) -> DataFrame:
     """The four detailed review-field arrays stacked into one numbered table."""
-    return review_field_details_table(review_documents(_landing(spark, folder)))
+    return review_field_details_table(review_documents(_landing(spark, folder), *REVIEW_FIELD_ARRAYS))
 
 
 def manual_added_fields_table(reviews: DataFrame) -> DataFrame:
@@ -289,7 +289,7 @@ def manual_added_fields_table(reviews: DataFrame) -> DataFrame:
 
 def shred_manual_added_fields(spark: SparkSession, folder: str) -> DataFrame:
     """The scalar manual_added_fields array as numbered rows."""
-    return manual_added_fields_table(review_documents(_landing(spark, folder)))
+    return manual_added_fields_table(review_documents(_landing(spark, folder), "manual_added_fields"))
 
 
 REVIEW_PARENT_COLUMNS = {

@@ -70,7 +70,8 @@ def active_policies(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_version_before(versions: DataFrame, cutoff: str) -> DataFrame:
     v = versions.where((F.col("txn_status") == "Committed") & (F.col("txn_date") < F.lit(cutoff).cast("timestamp")))
-    latest = latest_per_key(v, ["policy_number"], [F.col("txn_date"), F.col("txn_number"), F.col("policy_ref")])
+    latest = latest_per_key(v.select("policy_number", "policy_ref", "txn_number", "txn_type", "txn_date", "annual_premium", "expiration_date"),
+                            ["policy_number"], [F.col("txn_date"), F.col("txn_number"), F.col("policy_ref")])
     in_force = (F.col("txn_type") != "Cancellation") & (F.col("expiration_date") >= F.to_date(F.lit(cutoff).cast("timestamp")))
     return latest.select("policy_number", "policy_ref", "txn_number", "txn_type", "txn_date",
                          F.col("annual_premium").cast(MONEY), "expiration_date", in_force.alias("in_force"))
@@ -85,6 +86,8 @@ def agency_listing(versions: DataFrame, as_of: str) -> DataFrame:
     active = active_policy_numbers(versions).select("policy_number")
     cur = (versions.where(F.col("is_current") & (F.col("effective_date") <= F.lit(as_of).cast("date")))
            .join(active, "policy_number", "left_semi"))
+    cur = cur.select("policy_number", "policy_ref", "policy_status", "effective_date", "expiration_date", "annual_premium",
+                     "agency_code", "agency_name", "agent_code", "agent_name", "insured")
     kept = latest_per_key(cur, ["policy_number"], [F.col("effective_date"), F.col("policy_ref")])
     first_digit = F.regexp_instr(F.col("policy_number"), F.lit("[0-9]"))
     prefix = F.when(first_digit > 0, F.substring("policy_number", 1, first_digit - 1)).otherwise(F.col("policy_number"))
@@ -168,7 +171,8 @@ def lapses(versions: DataFrame, cutoff: str, as_of: str) -> DataFrame:
     """Policies cancelled or expired after ``cutoff`` and by ``as_of``."""
     lo, hi = F.lit(cutoff).cast("date"), F.lit(as_of).cast("date")
     v = versions.where((F.col("txn_status") == "Committed") & (F.col("txn_effective_date") <= hi))
-    v = latest_per_key(v, ["policy_number"], [F.col("txn_effective_date"), F.col("policy_ref")])
+    v = latest_per_key(v.select("policy_number", "policy_ref", "txn_type", "txn_effective_date", "expiration_date"),
+                       ["policy_number"], [F.col("txn_effective_date"), F.col("policy_ref")])
     cancelled = (F.col("txn_type") == "Cancellation") & (F.col("txn_effective_date") > lo) & (F.col("txn_effective_date") <= hi)
     expired = (F.col("expiration_date") > lo) & (F.col("expiration_date") <= hi)
     return v.select("policy_number",

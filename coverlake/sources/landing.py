@@ -90,25 +90,34 @@ def audit_instant(field: str) -> Column:
     return utc_instant(F.get_json_object(member("Audit"), f"$.{field}"))
 
 
-def policy_documents(landing: DataFrame, content: str = "members") -> DataFrame:
+def _only(content: str, names: tuple[str, ...]) -> Column:
+    """The map ``content`` with the named members alone, or with all if none is named."""
+    return F.map_filter(content, lambda k, _: k.isin(*names)).alias(content) if names else F.col(content)
+
+
+def policy_documents(landing: DataFrame, *names: str, content: str = "members") -> DataFrame:
     """One row per policy document id: the latest by Audit.LastUpdatedOn, then received_at.
 
     Columns: policy_ref, ``content`` (members or typed), received_at, file_name, line_no, last_updated_on.
+    If members are named, no others are kept, so that whole documents need not be shuffled.
     Repeated file lines collapse because they are identical.
     """
     rows = (landing_rows(landing)
             .where((F.col("source") == POLICY) & F.col("reason").isNull())
-            .select(F.col("doc_id").alias("policy_ref"), content, "received_at",
+            .select(F.col("doc_id").alias("policy_ref"), _only(content, names), "received_at",
                     "file_name", "line_no", audit_instant("LastUpdatedOn").alias("last_updated_on")))
     return latest_per_key(rows, ["policy_ref"],
                           [F.col("last_updated_on"), F.col("received_at"), F.col("file_name"), F.col("line_no")])
 
 
-def review_documents(landing: DataFrame, content: str = "members") -> DataFrame:
-    """One row per review document id (bigint) with its ``content`` (members or typed), the latest received."""
+def review_documents(landing: DataFrame, *names: str, content: str = "members") -> DataFrame:
+    """One row per review document id (bigint) with its ``content`` (members or typed), the latest received.
+
+    If members are named, no others are kept.
+    """
     rows = (landing_rows(landing)
             .where((F.col("source") == REVIEW) & F.col("reason").isNull())
-            .select(whole_number(F.col("doc_id")).alias("id"), content, "received_at", "file_name", "line_no"))
+            .select(whole_number(F.col("doc_id")).alias("id"), _only(content, names), "received_at", "file_name", "line_no"))
     return latest_per_key(rows, ["id"], [F.col("received_at"), F.col("file_name"), F.col("line_no")])
 
 

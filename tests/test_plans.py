@@ -5,7 +5,9 @@ import re
 
 import pytest
 
-from coverlake.plans import experience, premium, reconcile, reports
+from coverlake.plans import asof, experience, premium, reconcile, reports
+from coverlake.sources.landing import policy_documents
+from coverlake.sources.tables import read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -31,6 +33,18 @@ def test_scans_do_not_grow_with_periods(spark, small):
         assert one == twelve <= 2
 
 
+def test_as_of_premium_reads_only_its_columns(spark, small):
+    scan = re.search(r"FileScan parquet \[(.*?)\]", plan_text(asof.prorated_premium_as_of(spark, small)))[1]
+    assert {c.split("#")[0] for c in scan.split(",")} == {
+        "policy_number", "policy_ref", "txn_number", "txn_status", "txn_effective_date", "effective_date", "expiration_date", "annual_premium"}
+
+
+def test_latest_documents_carry_only_named_members(spark, small):
+    docs = policy_documents(read_table(spark, small, "landing_docs"), "ExtraEmails")
+    kept = {name for r in docs.select("members").collect() for name in r.members}
+    assert kept == {"ExtraEmails"}
+
+
 def rows(df):
     return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple((x is None, str(x)) for x in r))
 
