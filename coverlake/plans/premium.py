@@ -9,7 +9,7 @@ jobs are those measures over calendar months.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coverlake.functions.coerce import utc_date
@@ -133,7 +133,6 @@ def daily_rate(annual: Column, start: Column, end: Column) -> Column:
 
 def _segments(rows: DataFrame, extra_keys: list[str]) -> DataFrame:
     """Validity interval of each vehicle coverage row: until the next row's start, else expiry."""
-    from pyspark.sql import Window
     w = (Window.partitionBy(*extra_keys, "policy_number", "unit_id", "coverage")
          .orderBy("txn_number", "policy_ref", "cov_annual_premium", "cov_effective_premium"))
     return rows.select(
@@ -197,7 +196,6 @@ def earned_premium(versions: DataFrame, coverages: DataFrame, periods: DataFrame
     """
     if rule not in ("ladder", "overlap"):
         raise ValueError(f"unknown earning rule {rule!r}")
-    from pyspark.sql import Window
     rows = vehicle_rows(version_coverages(versions, coverages) if rows is None else rows)
     plist = _period_list(periods)
     ends = sorted({p["period_end"] for p in plist})
@@ -229,32 +227,34 @@ def unearned_premium(versions: DataFrame, coverages: DataFrame, periods: DataFra
                      rows: DataFrame | None = None) -> DataFrame:
     """Unearned premium at each period end from the latest transaction per policy and coverage.
 
-    The latest transaction number booked before each period end is found by
-    one partial aggregation per policy and coverage (all period ends as
-    columns) and joined back once; rows then fan out to their periods inside
-    the task, straight into a partial aggregation.
+    The vehicles of each transaction are summed first, for all period ends at once, which Spark combines
+    before the shuffle: a fleet policy with very many vehicles becomes one row per transaction and coverage.
+    Only those rows are compared to find the latest transaction before each period end.
     """
     rows = vehicle_rows(version_coverages(versions, coverages) if rows is None else rows)
+    rows = rows.where(F.col("policy_number").isNotNull() & F.col("coverage").isNotNull())
     plist = _period_list(periods)
     ends = sorted({p["period_end"] for p in plist})
-    D = F.col("booked_date")
-    tops = rows.groupBy("policy_number", "coverage").agg(
-        *[F.max(F.when(D < F.lit(n), F.col("txn_number"))).alias(f"t{j}") for j, n in enumerate(ends)])
-    joined = rows.join(tops, ["policy_number", "coverage"], "inner")
     rate = daily_rate(F.col("cov_annual_premium"), F.col("effective_date"), F.col("expiration_date")).alias("daily_rate")
-    base = joined.select(*group_columns(joined), "txn_type", "policy_status", "txn_number", D, "expiration_date", rate,
-                         *[F.col(f"t{j}") for j in range(len(ends))])
-    fan = F.array(*[F.struct(F.lit(i).alias("pidx"), F.lit(p["period_end"]).alias("N"),
-                             F.col(f"t{ends.index(p['period_end'])}").alias("top"))
-                    for i, p in enumerate(plist)])
-    per = base.select(*GROUP, "txn_type", "policy_status", "txn_number", "booked_date", "expiration_date",
-                      "daily_rate", F.inline(fan))
+    base = rows.select("policy_number", F.col("coverage").alias("code"), *group_columns(rows), "txn_number", "booked_date",
+                       "txn_type", "policy_status", "expiration_date", rate)
+
+    def value(end: str) -> Column:
+        days = F.datediff(F.col("expiration_date"), F.lit(end))
+        nothing = (F.col("daily_rate").isNull() | (F.col("txn_type") == CANCELLATION)
+                   | (F.col("policy_status") == POLICY_CANCELLED) | (days < 0))
+        return F.when(nothing, F.lit(0)).otherwise(F.round(days * F.col("daily_rate"), 2))
+
+    per_txn = base.groupBy("policy_number", "code", *GROUP, "txn_number", "booked_date").agg(
+        *[F.sum(value(n)).alias(f"u{j}") for j, n in enumerate(ends)])
+    same = Window.partitionBy("policy_number", "code")
+    per_txn = per_txn.select("*", *[F.max(F.when(F.col("booked_date") < F.lit(n), F.col("txn_number"))).over(same).alias(f"t{j}")
+                                    for j, n in enumerate(ends)])
+    fan = F.array(*[F.struct(F.lit(i).alias("pidx"), F.lit(p["period_end"]).alias("N"), F.col(f"t{j}").alias("top"), F.col(f"u{j}").alias("u"))
+                    for i, p in enumerate(plist) for j in [ends.index(p["period_end"])]])
+    per = per_txn.select(*GROUP, "txn_number", "booked_date", F.inline(fan))
     per = per.where((F.col("booked_date") < F.col("N")) & (F.col("txn_number") == F.col("top")))
-    days = F.datediff(F.col("expiration_date"), F.col("N"))
-    value = F.when(F.col("daily_rate").isNull() | (F.col("txn_type") == CANCELLATION)
-                   | (F.col("policy_status") == POLICY_CANCELLED) | (days < 0),
-                   F.lit(0)).otherwise(F.round(days * F.col("daily_rate"), 2))
-    agg = per.groupBy("pidx", *GROUP).agg(F.sum(value).alias("u"))
+    agg = per.groupBy("pidx", *GROUP).agg(F.sum("u").alias("u"))
     out = agg.join(_indexed_periods(periods, plist), "pidx", "inner")
     return out.select(*periods.columns, *GROUP, F.col("u").cast(MONEY).alias("unearned_prem"))
 
