@@ -51,6 +51,27 @@ def test_toxic_verdicts(spark, data_dir):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_misspelled_toxic_verdicts(spark, data_dir):
+    """Toxic documents are still found when every insult in them is misspelled, and clean ones stay clean."""
+    folder = os.path.join(data_dir, "sf0.1")
+    docs, labels = toxicity.read_documents(spark, folder), spark.read.parquet(os.path.join(folder, "labels.parquet"))
+    lexicon = toxicity.fit_lexicon(docs, toxicity.learnable(labels))
+    rows = docs.join(labels.where(toxicity.held_out(F.col("doc_id"))), "doc_id").select("text", "toxic").collect()
+    insults = re.compile("(idio|tras|worthles|patheti|stupi|moro|disgustin|lose|clow)(?=[a-z])", re.IGNORECASE)
+    # The misspellings are made up for the test: a letter less, another letter, a letter more, a digit, a symbol.
+    for letters in ("", "y", "{}y", "0", "*"):
+        texts = [insults.sub(lambda m: m[0][:2] + letters.format(m[0][2]) + m[0][3:], r.text or "") for r in rows if r.toxic == 1]
+        assert np.mean([lexicon.score(x) >= toxicity.TOXIC_FROM for x in texts]) > 0.9
+    assert np.mean([lexicon.score(r.text) >= toxicity.TOXIC_FROM for r in rows if r.toxic == 0]) < 0.01
+
+
+def test_digits_and_ordinary_words():
+    """Made-up terms: a digit or symbol inside a word is one edit, and an ordinary word isn't a misspelling."""
+    lexicon = toxicity.Lexicon({"grumble": 4.0}, misspelled=3.0, ordinary=frozenset({"rumble"}))
+    assert [[x[:2] for x in lexicon.terms(w)] for w in ("gr0mble", "x-gr*mble!", "gru-mble", "well-grumble", "rumbles", "gr00mble")] == [
+        [("grumble", 1)], [("grumble", 1)], [("grumble", 1)], [("grumble", 0)], [], []]
+
+
 def test_misspelled_and_quoted_terms():
     """Made-up terms; one edit still matches, two don't."""
     lexicon = toxicity.Lexicon({"grumble": 4.0, "zorp": 4.0}, misspelled=3.0, prior=-2.0)
