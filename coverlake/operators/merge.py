@@ -1,21 +1,33 @@
-"""Keyed upserts on Parquet tables.
-
-Parquet cannot be rewritten in place while it is read, so a table is a
-folder of versions ``v=<n>``; an upsert writes version n+1 from version n
-and the new rows, and readers take the highest complete version.  A failed
-write leaves the previous version current.  New source columns widen the
+"""Keyed changes to Parquet tables.
+
+Parquet cannot be changed in place while it is read.  A table's rows are
+therefore dealt to buckets by their key, and a change writes the buckets of
+the keys it touches to a new folder.  A record, committed last, names the
+folder of every bucket; readers follow the newest record.  The tables of one
+store share their records, so any number of them switches at once, and a change
+that breaks off leaves every table as it was.  New columns widen a
 table; on a type conflict the stored type wins (values are coerced).
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coverlake.functions.coerce import to_boolean, whole_number
+from coverlake.session import materialize
+
+RECORDS = "_commits"
+# Buckets of a new table.  A bucket is the least that a change rewrites; large tables need more.
+BUCKETS = 16
+# Tables of one change that are written side by side.
+WRITERS = 8
 
 
 def _fs(spark: SparkSession, path: str):
@@ -29,23 +41,46 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(p).isDirectory()
 
 
-def versions(spark: SparkSession, path: str) -> list[int]:
-    """Committed version numbers of a table folder (those with a _SUCCESS marker)."""
+def _numbered(spark: SparkSession, path: str, complete: bool) -> list[int]:
     fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+    found = [s.getPath() for s in fs.listStatus(p)] if fs.exists(p) else []
+    done = lambda folder: fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS"))
+    return sorted(int(f.getName()[2:]) for f in found if f.getName().startswith("v=") and (not complete or done(f)))
+
+
+def versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the completely written folders ``v=<n>`` in ``path`` (those with a _SUCCESS marker)."""
+    return _numbered(spark, path, complete=True)
+
+
+def _record(spark: SparkSession, store: str) -> tuple[int, dict]:
+    """The newest commit of a store: its number, and schema, keys and bucket folders of each table."""
+    done = versions(spark, f"{store}/{RECORDS}")
+    if not done:
+        return 0, {}
+    return done[-1], json.loads(spark.read.text(f"{store}/{RECORDS}/v={done[-1]}", wholetext=True).first()[0])
+
+
+def _home(spark: SparkSession, path: str) -> tuple[str, str]:
+    """Store and name of a table: one that changes alone is a store of its own, named '.'."""
+    store, _, name = path.rstrip("/").rpartition("/")
+    if not versions(spark, f"{path}/{RECORDS}") and name in _record(spark, store)[1]:
+        return store, name
+    return path.rstrip("/"), "."
+
+
+def _read(spark: SparkSession, store: str, name: str, table: dict, buckets: Sequence[int] | None = None) -> DataFrame:
+    schema = T.StructType.fromJson(table["schema"])
+    folders = [f"{store}/{name}/v={version}/_bucket={bucket}" for bucket, version in table["folders"].items()
+               if buckets is None or int(bucket) in buckets]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame | None:
-    """The current version of a table, or None when it has none yet."""
-    vs = versions(spark, path)
-    return spark.read.parquet(f"{path}/v={vs[-1]}") if vs else None
+    """The committed rows of a table, or None when it has none yet."""
+    store, name = _home(spark, path)
+    table = _record(spark, store)[1].get(name)
+    return table and _read(spark, store, name, table)
 
 
 def align_value(c: Column, target: T.DataType) -> Column:
@@ -78,20 +113,87 @@ def align_types(df: DataFrame, target: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def upsert_frames(target: DataFrame | None, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``target`` whose keys are not in ``source``, plus all of ``source``.
+@dataclass
+class Change:
+    """What happens to one table: rows with one of ``gone`` (its key columns) go, ``rows`` come.
 
-    Null keys never match, so a source row with a null key is inserted.
+    ``about`` is kept in the record for readers of the table; what it says of columns is added to what was there.
     """
-    if target is None:
-        return align_types(source, source.schema)
-    source = align_types(source, target.schema)
-    cond = None
-    for k in keys:
-        part = target[k] == source[k]
-        cond = part if cond is None else cond & part
-    kept = target.join(source.select(*keys), cond, "left_anti")
-    return kept.unionByName(source, allowMissingColumns=True)
+
+    table: str
+    gone: DataFrame
+    rows: DataFrame | None = None
+    about: dict | None = None
+
+
+def _merged(old: dict, new: dict) -> dict:
+    return old | {k: old[k] | v if isinstance(v, dict) and k in old else v for k, v in new.items()}
+
+
+def _bucket(keys: Sequence[str], count: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(count)).cast("int")
+
+
+def _write_change(spark: SparkSession, store: str, version: int, change: Change, table: dict | None, buckets: int) -> dict | None:
+    """Write the touched buckets; returns the table's new entry in the record, or None if nothing changes."""
+    keys, rows = change.gone.columns, change.rows
+    if table is None:
+        if rows is None:
+            return None
+        rows, count, folders = align_types(rows, rows.schema), buckets, {}
+    else:
+        schema, count, folders = T.StructType.fromJson(table["schema"]), table["buckets"], dict(table["folders"])
+        gone = align_types(change.gone, schema)
+        # Buckets are told by the stored type of the keys.
+        touched = gone if rows is not None else _read(spark, store, change.table, table).join(gone, keys, "left_semi")
+        touched = {row[0] for row in touched.select(_bucket(keys, count)).distinct().collect()}
+        if not touched:
+            return None
+        kept = _read(spark, store, change.table, table, touched).join(gone.distinct(), keys, "left_anti").select(*schema.names)
+        rows = kept if rows is None else kept.unionByName(align_types(rows, schema), allowMissingColumns=True)
+        folders = {bucket: old for bucket, old in folders.items() if int(bucket) not in touched}
+    path = f"{store}/{change.table}/v={version}"
+    rows.withColumn("_bucket", _bucket(keys, count)).hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(path)
+    fs, p = _fs(spark, path)
+    written = [s.getPath().getName().partition("=")[2] for s in fs.listStatus(p) if s.isDirectory()]
+    return {"schema": json.loads(rows.schema.json()), "keys": keys, "buckets": count, "folders": folders | dict.fromkeys(written, version),
+            "about": _merged((table or {}).get("about") or {}, change.about or {})}
+
+
+def commit(spark: SparkSession, store: str, changes: Sequence[Change], buckets: int = BUCKETS) -> int:
+    """Apply changes to tables of ``store``, all of them or none; returns the commit's number (0 = nothing changed).
+
+    The keys of all new rows must be among ``gone``, but for null keys, which match nothing.
+    """
+    last, record = _record(spark, store)
+    # A number that a broken attempt used for its folders isn't used again.
+    used = [n for change in changes for n in _numbered(spark, f"{store}/{change.table}", complete=False)]
+    version = max([last, *used]) + 1
+    with ThreadPoolExecutor(WRITERS) as pool:
+        written = list(pool.map(lambda c: _write_change(spark, store, version, c, record.get(c.table), buckets), changes))
+    new = {change.table: entry for change, entry in zip(changes, written, strict=True) if entry}
+    if not new:
+        return 0
+    text = json.dumps(record | new)
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(f"{store}/{RECORDS}/v={version}")
+    return version
+
+
+def unused_folders(spark: SparkSession, store: str) -> list[str]:
+    """Folders that no reader of the newest record needs, such as those that still hold purged rows.
+
+    Nothing here deletes them: whoever runs the storage does, once no older reader is left.
+    """
+    last, record = _record(spark, store)
+    out = []
+    for name, table in record.items():
+        used = set(table["folders"].values())
+        out += [f"{store}/{name}/v={n}" for n in _numbered(spark, f"{store}/{name}", complete=False) if n not in used and n <= last]
+        for n in used:
+            fs, p = _fs(spark, f"{store}/{name}/v={n}")
+            out += [s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory()
+                    and table["folders"].get(s.getPath().getName().partition("=")[2]) != n]
+    return sorted(out)
 
 
 def upsert(spark: SparkSession, path: str, source: DataFrame, keys: Sequence[str],
@@ -101,7 +203,7 @@ def upsert(spark: SparkSession, path: str, source: DataFrame, keys: Sequence[str
     Source keys must be unique: with ``order`` the latest row per key is
     kept; otherwise duplicate non-null keys raise ``ValueError``.  Callers
     whose keys are unique by construction pass ``check_unique=False`` to skip
-    the check's aggregation.
+    the check's aggregation.  Only the buckets of the source's keys are rewritten.
     """
     present = F.lit(True)
     for k in keys:
@@ -115,38 +217,21 @@ def upsert(spark: SparkSession, path: str, source: DataFrame, keys: Sequence[str
         dupes = source.where(present).groupBy(*keys).count().where(F.col("count") > 1)
         if not dupes.isEmpty():
             raise ValueError(f"source rows repeat keys {list(keys)}; pass an order to keep the latest")
+    source = materialize(spark, source)
     if source.isEmpty():
         return 0
-    vs = versions(spark, path)
-    current = spark.read.parquet(f"{path}/v={vs[-1]}") if vs else None
-    nxt = (vs[-1] + 1) if vs else 1
-    upsert_frames(current, source, keys).write.mode("overwrite").parquet(f"{path}/v={nxt}")
-    return nxt
-
+    store, name = _home(spark, path)
+    return commit(spark, store, [Change(name, source.select(*keys), source)])
 
-def stored_tables(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the tables in ``folder`` that have a current version."""
-    fs, p = _fs(spark, folder)
-    names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
-    return sorted(n for n in names if versions(spark, f"{folder}/{n}"))
 
+def stored_tables(spark: SparkSession, store: str) -> dict[str, dict]:
+    """The tables that ``store`` holds, with what is noted about each."""
+    return {name: table["about"] for name, table in sorted(_record(spark, store)[1].items())}
 
-def replace_rows(spark: SparkSession, path: str, source: DataFrame | None, loaded: DataFrame) -> int:
-    """Replace the stored rows of all ``loaded`` keys (one column) by ``source``; returns the new version (0 = unchanged).
 
-    A loaded key that ``source`` has fewer rows of, or none, keeps no old row.
-    """
-    key, current = loaded.columns[0], read_current(spark, path)
-    if current is None:
-        return 0 if source is None else upsert(spark, path, source, [key], check_unique=False)
-    if source is None and current.join(loaded, key, "left_semi").isEmpty():
-        return 0
-    rows = purge_key(current, key, loaded)
-    if source is not None:
-        rows = rows.unionByName(align_types(source, current.schema), allowMissingColumns=True)
-    version = versions(spark, path)[-1] + 1
-    rows.write.mode("overwrite").parquet(f"{path}/v={version}")
-    return version
+def read_tables(spark: SparkSession, store: str) -> dict[str, DataFrame]:
+    """All tables of a store as of one commit."""
+    return {name: _read(spark, store, name, table) for name, table in sorted(_record(spark, store)[1].items())}
 
 
 def coalescing_merge(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -163,15 +248,3 @@ def coalescing_merge(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> Dat
         else:
             out.append(F.col(f"o.`{c}`").alias(c))
     return joined.select(*keys, *out)
-
-
-def union_dedupe(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Union both, keeping the new row per key."""
-    from coverlake.operators.relational import latest_per_key
-    both = old.withColumn("_p", F.lit(0)).unionByName(new.withColumn("_p", F.lit(1)), allowMissingColumns=True)
-    return latest_per_key(both, list(keys), [F.col("_p")]).drop("_p")
-
-
-def purge_key(df: DataFrame, column: str, values: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose ``column`` is not among ``values`` (one column)."""
-    return df.join(values.select(F.col(values.columns[0]).alias(column)).distinct(), column, "left_anti")

@@ -43,7 +43,8 @@ def counted_postings(postings: DataFrame, codes: DataFrame, digit_codes_use_cove
         use_coverage = use_coverage | F.col("cov_stat_code").rlike("^[0-9]$")
     cov = F.when(use_coverage, F.col("cov_code")).otherwise(F.col("cov_stat_code"))
     return p.select("company", F.when(F.col("lob") == "PA", F.lit("PPA")).otherwise(F.col("lob")).alias("lob"),
-                    "policy_state", coverage_key(cov).alias("coverage"), "acc_date", "amount", "category", "policy_number", "claim_number")
+                    "policy_state", coverage_key(cov).alias("coverage"), "acc_date", "amount", "category", "policy_number",
+                    *[c for c in postings.columns if c == "claim_number"])
 
 
 def claim_measures(postings: DataFrame, codes: DataFrame, periods: DataFrame | None = None,

@@ -317,8 +317,7 @@ def member_profile(docs):
     out = []
     for m in names:
         absent = sum(1 for d in docs.values() if m not in d)
-        nulls = sum(1 for d in docs.values() if m in d and (d[m] is None or (isinstance(d[m], float) and math.isnan(d[m]))
-                                                            or d[m] in ("NaN", "nan")))
+        nulls = sum(1 for d in docs.values() if m in d and (d[m] is None or (isinstance(d[m], float) and math.isnan(d[m]))))
         empty = sum(1 for d in docs.values() if m in d and d[m] == [])
         n = len(docs)
         out.append((m, n, absent, nulls, empty, n - absent - nulls - empty))
@@ -360,7 +359,8 @@ def repeated_ids(rows):
         version = str(v) if v is not None else (None if raw is None else text(raw))
         g = groups.setdefault((r["source"], int(doc_key(doc))), {"lines": set(), "versions": set(), "times": []})
         g["lines"].add((r["file_name"], r["line_no"]))
-        g["versions"].add(version)
+        if version is not None or r["source"] == "policy":
+            g["versions"].add(version)
         g["times"].append(r["received_at"].replace(tzinfo=None))
     return [(s, i, len(g["lines"]), len(g["versions"]), min(g["times"]), max(g["times"]))
             for (s, i), g in groups.items() if len(g["lines"]) > 1]
