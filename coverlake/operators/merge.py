@@ -224,14 +224,15 @@ def upsert(spark: SparkSession, path: str, source: DataFrame, keys: Sequence[str
     return commit(spark, store, [Change(name, source.select(*keys), source)])
 
 
-def stored_tables(spark: SparkSession, store: str) -> dict[str, dict]:
-    """The tables that ``store`` holds, with what is noted about each."""
-    return {name: table["about"] for name, table in sorted(_record(spark, store)[1].items())}
+@dataclass
+class StoredTable:
+    frame: DataFrame
+    about: dict
 
 
-def read_tables(spark: SparkSession, store: str) -> dict[str, DataFrame]:
-    """All tables of a store as of one commit."""
-    return {name: _read(spark, store, name, table) for name, table in sorted(_record(spark, store)[1].items())}
+def read_tables(spark: SparkSession, store: str) -> dict[str, StoredTable]:
+    """All tables of a store as of one commit, with what is noted about them."""
+    return {name: StoredTable(_read(spark, store, name, table), table["about"]) for name, table in sorted(_record(spark, store)[1].items())}
 
 
 def coalescing_merge(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:

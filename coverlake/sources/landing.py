@@ -11,10 +11,10 @@ arrays, bare NaN) loadable without a fixed schema, all on the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coverlake.functions.coerce import is_nan_marker, strip_bom, utc_instant, whole_number
+from coverlake.functions.coerce import BOM, is_nan_marker, strip_bom, utc_instant, whole_number
 from coverlake.operators.relational import latest_per_key
 
 POLICY = "policy"
@@ -129,36 +129,63 @@ def review_deliveries(landing: DataFrame) -> DataFrame:
             .dropDuplicates(["file_name", "line_no"]))
 
 
-def documents_from_files(files: DataFrame, source: str) -> DataFrame:
-    """Landing rows from (file_name, received_at, text) rows, one JSON array per file."""
-    elements = F.from_json(strip_bom("text"), "array<string>")
-    return files.select("file_name", "received_at", F.lit(source).alias("source"),
-                        F.posexplode(F.coalesce(elements, F.array(strip_bom("text")))).alias("pos", "body")) \
-        .select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "received_at", "source", "body")
+def split_elements(pieces: DataFrame, source: str) -> DataFrame:
+    """Landing rows from the comma-separated pieces of JSON-array files (file_name, received_at, block, value).
 
-
-def stream_documents(spark, path: str, source: str = POLICY, max_files: int = 100) -> DataFrame:
-    """Landing rows from a folder that receives JSON-array files, as a stream.
-
-    Each new file becomes the rows of its elements; ``received_at`` is the
-    file's modification time, so a replayed batch yields the same rows.
+    An element ends at a comma outside all strings and inner brackets.  Running sums over a file's pieces
+    find those, so no file is held as one text, and what an element contains doesn't matter to
+    its neighbours as long as its quotes and brackets are balanced.  ``line_no`` is the element's
+    position from 1.  A file that is no array gives its values as they are.
+    """
+    file = Window.partitionBy("file_name").orderBy("i")
+    so_far, before = file.rowsBetween(Window.unboundedPreceding, 0), file.rowsBetween(Window.unboundedPreceding, -1)
+    bare = F.regexp_replace("value", r"(?s)\\.", "")
+    rows = pieces.withColumn("i", F.struct("block", F.monotonically_increasing_id().alias("n"))).select(
+        "*", bare.alias("bare"), F.regexp_count(bare, F.lit('"')).alias("quotes"))
+    rows = rows.withColumns({"quoted": F.coalesce(F.sum("quotes").over(before), F.lit(0)) % 2,
+                             "is_array": F.first("value").over(so_far).rlike(rf"^{BOM}?\s*\[")})
+    outside = F.regexp_replace(F.concat(F.repeat(F.lit('"'), F.col("quoted").cast("int")), "bare"), r'"[^"]*("|$)', "")
+    rows = rows.withColumn("change", F.regexp_count(outside, F.lit(r"[\[{]")) - F.regexp_count(outside, F.lit(r"[\]}]")))
+    rows = rows.withColumn("depth", F.sum("change").over(so_far))
+    ends = (F.col("depth") == F.col("is_array").cast("int")) & ((F.col("quoted") + F.col("quotes")) % 2 == 0)
+    rows = rows.withColumn("ends", ends.cast("int"))
+    rows = rows.withColumn("line_no", (1 + F.coalesce(F.sum("ends").over(before), F.lit(0))).cast("int"))
+    joined = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("i", "value"))), lambda x: x["value"]), ",")
+    elements = rows.groupBy("file_name", "line_no").agg(
+        F.max("received_at").alias("received_at"), joined.alias("body"), F.first("is_array").alias("is_array"), (F.min("depth") <= 0).alias("closes"))
+    body = F.when(F.col("is_array") & (F.col("line_no") == 1), F.regexp_replace("body", rf"^{BOM}?\s*\[", "")).otherwise(F.col("body"))
+    elements = elements.withColumn("body", body)
+    elements = elements.withColumn("body", F.when(F.col("is_array") & F.col("closes"), F.regexp_replace("body", r"\]\s*$", "")).otherwise(F.col("body")))
+    empty = F.col("is_array") & F.col("closes") & (F.col("line_no") == 1) & (F.trim("body") == "")
+    return elements.where(~empty).select("file_name", "line_no", "received_at", F.lit(source).alias("source"), "body")
+
+
+def _pieces(reader, path: str) -> DataFrame:
+    return reader.option("lineSep", ",").text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("_metadata.file_block_start").alias("block"), "value")
+
+
+def stream_pieces(spark: SparkSession, path: str, max_files: int = 100) -> DataFrame:
+    """Pieces of JSON-array files from a folder that receives them, as a stream; ``split_elements`` takes each batch.
+
+    A batch holds whole files.  ``received_at`` is the file's modification time, so a replayed batch yields the same rows.
     """
-    files = (spark.readStream.option("wholetext", True).option("maxFilesPerTrigger", max_files).text(path)
-             .select(F.col("_metadata.file_path").alias("file_name"),
-                     F.col("_metadata.file_modification_time").alias("received_at"), F.col("value").alias("text")))
-    return documents_from_files(files, source)
+    return _pieces(spark.readStream.option("maxFilesPerTrigger", max_files), path)
 
 
-def read_documents(spark, path: str, source: str = POLICY) -> DataFrame:
+def read_documents(spark: SparkSession, path: str, source: str = POLICY) -> DataFrame:
     """Landing rows from files that each hold one JSON array of documents (optional BOM).
 
-    Each file is read whole, split into its element texts on the executors
-    (``from_json`` to ``array<string>``), and numbered from 1 as ``line_no``,
-    so the files land in the same shape as the landing table; ``received_at``
-    is the file's modification time.  Files that are not one JSON array
-    yield a single unparseable row.
+    The files land in the same shape as the landing table, one row per element; ``received_at``
+    is the file's modification time.
     """
-    files = (spark.read.option("wholetext", True).text(path)
-             .select(F.col("_metadata.file_path").alias("file_name"),
-                     F.col("_metadata.file_modification_time").alias("received_at"), F.col("value").alias("text")))
-    return documents_from_files(files, source)
+    return split_elements(_pieces(spark.read.option("recursiveFileLookup", True), path), source)
+
+
+def load_status(landing: DataFrame) -> DataFrame:
+    """What became of each landed element: file_name, element_no, ``status`` and the document_id of loaded ones."""
+    return landing_rows(landing).select(
+        "file_name", F.col("line_no").alias("element_no"),
+        F.when(F.col("reason").isNull(), "loaded").when(F.col("reason") == MISSING_ID, MISSING_ID).otherwise("not an object").alias("status"),
+        F.when(F.col("reason").isNull(), F.col("doc_id")).alias("document_id"))
