@@ -1,7 +1,7 @@
 """Reporting periods as small DataFrames.
 
 A period is a half-open range of dates ``[period_start, period_end)``.  Facts
-are assigned to periods by joining with the (broadcast) period table, so one
+are assigned to periods by joining with the (broadcast) months of the period table, so one
 plan serves any number of months, year-to-date and trailing ranges instead
 of re-running a query per period.  The period table holds one row per
 requested period, a count set by the caller and independent of data size.
@@ -44,15 +44,14 @@ def range_period(spark: SparkSession, start: str | dt.date, end: str | dt.date,
 
 
 def assign_periods(df: DataFrame, periods: DataFrame, date: Column) -> DataFrame:
-    """Rows whose ``date`` lies in a period, once per matching period."""
-    p = F.broadcast(periods)
-    return df.join(p, (date >= p["period_start"]) & (date < p["period_end"]), "inner")
+    """Rows whose ``date`` lies in a period, once per matching period.
 
-
-def before_period_end(df: DataFrame, periods: DataFrame, date: Column) -> DataFrame:
-    """Rows whose ``date`` is before a period's end, once per such period (as-of snapshots)."""
-    p = F.broadcast(periods)
-    return df.join(p, date < p["period_end"], "inner")
+    Periods are cut into the months they touch, so a row meets only the periods of its own month.
+    """
+    months = F.sequence(F.trunc("period_start", "month"), F.trunc(F.date_sub("period_end", 1), "month"), F.expr("INTERVAL 1 MONTH"))
+    cut = F.broadcast(periods.where("period_start < period_end").withColumn("_month", F.explode(months)))
+    inside = (F.trunc(date, "month") == cut["_month"]) & (date >= cut["period_start"]) & (date < cut["period_end"])
+    return df.join(cut, inside, "inner").drop("_month")
 
 
 def month_of(c: Column) -> Column:

@@ -89,6 +89,27 @@ def aggregate_match(df: DataFrame, other: DataFrame, on: Sequence[str], aggs: Se
     return df.join(other.groupBy(*on).agg(*aggs), [*on], "left")
 
 
+def latest_as_of(facts: DataFrame, history: DataFrame, key: str, at: str, order: Sequence[str], name: str) -> DataFrame:
+    """Each fact with the version of its ``key`` that was the latest at the date ``at``, as struct ``name`` (null if none).
+
+    ``order`` are the columns of ``history`` that rank its versions, the date of each first; the struct holds all
+    its columns but the key.  Facts and versions pass by together in order of date, so no fact meets
+    every version.  The history of a key is cut into years, each of which starts with what was the latest before it.
+    """
+    state = F.struct(*order, *[c for c in history.columns if c not in (key, *order)])
+    known = facts.where(F.col(key).isNotNull() & F.col(at).isNotNull())
+    both = history.where(F.col(key).isNotNull() & F.col(order[0]).isNotNull()).select(key, F.col(order[0]).alias("_at"), state.alias("_state")).unionByName(
+        known.select(key, F.col(at).alias("_at"), F.struct(*facts.columns).alias("_fact")), allowMissingColumns=True)
+    both = both.withColumn("_year", F.year("_at"))
+    years = both.groupBy(key, "_year").agg(F.max("_state").alias("_last"))
+    earlier = Window.partitionBy(key).orderBy("_year").rowsBetween(Window.unboundedPreceding, -1)
+    before = years.select(key, "_year", F.max("_last").over(earlier).alias("_before"))
+    so_far = Window.partitionBy(key, "_year").orderBy("_at", F.col("_fact").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    latest = both.join(before, [key, "_year"]).withColumn("_latest", F.greatest("_before", F.max("_state").over(so_far)))
+    found = latest.where(F.col("_fact").isNotNull()).select("_fact.*", F.col("_latest").alias(name))
+    return found.unionByName(facts.where(F.col(key).isNull() | F.col(at).isNull()), allowMissingColumns=True)
+
+
 def code_lookup(codes: DataFrame, code_type: str, value: str = "description", name: str | None = None) -> DataFrame:
     """One row per code of a code type, ready to broadcast.
 
@@ -113,11 +134,11 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def ordered_string_agg(df: DataFrame, keys: Sequence[str], value: ColumnLike, order: ColumnLike,
-                       sep: str = ", ", name: str = "joined") -> DataFrame:
-    """Join the values of each key in ``order`` (like STRING_AGG ... WITHIN GROUP).
+                       sep: str = ", ", name: str = "joined", extra: Sequence[Column] = ()) -> DataFrame:
+    """Join the values of each key in ``order`` (like STRING_AGG ... WITHIN GROUP), beside ``extra`` aggregates.
 
     The joined text holds every value of the group, so it suits small
     per-entity lists (providers of a policy), not groups of unbounded size.
     """
     pairs = F.array_sort(F.collect_list(F.struct(_c(order).alias("o"), _c(value).alias("v"))))
-    return df.groupBy(*keys).agg(F.array_join(F.transform(pairs, lambda p: p["v"]), sep).alias(name))
+    return df.groupBy(*keys).agg(F.array_join(F.transform(pairs, lambda p: p["v"]), sep).alias(name), *extra)

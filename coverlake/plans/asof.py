@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coverlake.functions.text import base_number, is_renewal_number, money_text, policy_type
-from coverlake.operators.relational import code_lookup, latest_per_key
+from coverlake.operators.relational import code_lookup, latest_per_key, ordered_string_agg
 from coverlake.session import materialize
 from coverlake.sources.tables import Tables
 
@@ -168,10 +168,31 @@ def billing_plan_label(spark: SparkSession, folder: str) -> DataFrame:
     return billing_plan(t.billing_terms, t.code_values)
 
 
+def provider_lists(providers: DataFrame) -> DataFrame:
+    """Logistics providers of each version as one list, ordered by name; ``Other`` gives way to its free text."""
+    other = F.trim("other_name")
+    label = F.when((F.lower(F.trim("name")) == "other") & (other != ""), other).otherwise(F.col("name"))
+    return ordered_string_agg(providers.where("name IS NOT NULL"), ["policy_ref"], label, "name", name="providers",
+                              extra=[F.count(F.lit(1)).alias("provider_count")])
+
+
+def logistics_providers(versions: DataFrame, providers: DataFrame, as_of: str) -> DataFrame:
+    """Each commercial auto policy's providers as of a date; policies without any are kept."""
+    v = commercial_versions(versions, as_of, "product").select("policy_number", "policy_ref")
+    return (v.join(provider_lists(providers), "policy_ref", "left")
+            .select("policy_number", "policy_ref", "providers", F.coalesce("provider_count", F.lit(0)).alias("provider_count")))
+
+
+def logistics_providers_as_of(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The logistics providers that each commercial auto policy hauls for as of a date."""
+    t = Tables(spark, folder)
+    return logistics_providers(t.policy_versions, t.policy_providers, as_of)
+
+
 def earned_unearned(versions: DataFrame, coverages: DataFrame, terms: DataFrame, codes: DataFrame,
-                    as_of: str) -> DataFrame:
+                    providers: DataFrame, as_of: str) -> DataFrame:
     """One row per commercial auto policy: written, earned and unearned premium in total and by
-    coverage group, billing plan, insured location, prorated units and agency commission."""
+    coverage group, billing plan, logistics providers, insured location, prorated units and agency commission."""
     asof = F.lit(as_of).cast("date")
     located = versions.withColumns({"city": F.col("insured.city"), "insured_state": F.col("insured.state")})
     v = materialize(versions.sparkSession, commercial_versions(located, as_of))
@@ -187,9 +208,9 @@ def earned_unearned(versions: DataFrame, coverages: DataFrame, terms: DataFrame,
                     base_number("policy_number").alias("base_number"))
            .join(groups, "policy_ref", "left").join(units, "policy_number", "left")
            .join(commission, "policy_number", "left").join(plan, "base_number", "left")
-           .join(cancels, "policy_number", "left"))
+           .join(cancels, "policy_number", "left").join(provider_lists(providers).drop("provider_count"), "policy_ref", "left"))
     term_days, earned_days, _, _ = prorate(F.lit(0), F.col("effective_date"), F.col("expiration_date"), asof)
-    cols = [F.col("policy_number"), F.coalesce(F.col("billing_plan"), F.lit("")).alias("billing_plan"),
+    cols = [F.col("policy_number"), F.coalesce(F.col("billing_plan"), F.lit("")).alias("billing_plan"), "providers",
             "effective_date", "expiration_date", "cancellation_date",
             F.concat_ws(" - ", F.year("effective_date").cast("string"), F.year("expiration_date").cast("string")).alias("term_group"),
             "city", "state", "prorated_units", F.col("rate").alias("commission_rate"),
@@ -207,9 +228,9 @@ def earned_unearned(versions: DataFrame, coverages: DataFrame, terms: DataFrame,
 
 def earned_unearned_as_of(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Per commercial auto policy as of a date: written, earned and unearned by coverage group, with
-    plan, location, units and commission."""
+    plan, providers, location, units and commission."""
     t = Tables(spark, folder)
-    return earned_unearned(t.policy_versions, t.coverage_premiums, t.billing_terms, t.code_values, as_of)
+    return earned_unearned(t.policy_versions, t.coverage_premiums, t.billing_terms, t.code_values, t.policy_providers, as_of)
 
 
 # Reference SQL (DuckDB dialect) stating what the billing plan label returns, used to test it.
@@ -313,3 +334,17 @@ FROM x
 
 # Reference SQL (DuckDB dialect) stating what prorated active units as of 2025-09-30 return, used to test them.
 PRORATED_ACTIVE_UNITS_SQL = _units_sql()
+
+
+# Reference SQL (DuckDB dialect) stating the providers of each policy as of 2025-09-30, used to test it.
+LOGISTICS_PROVIDERS_AS_OF_SQL = """
+WITH latest AS (
+  SELECT policy_number, policy_ref, product FROM policy_versions
+  WHERE txn_status = 'Committed' AND txn_effective_date < DATE '2025-09-30'
+  QUALIFY row_number() OVER (PARTITION BY policy_number ORDER BY txn_number DESC, policy_ref DESC) = 1),
+labels AS (
+  SELECT policy_ref, name, CASE WHEN lower(trim(name)) = 'other' AND trim(other_name) <> '' THEN trim(other_name) ELSE name END AS label
+  FROM policy_providers WHERE name IS NOT NULL)
+SELECT v.policy_number, v.policy_ref, string_agg(label, ', ' ORDER BY name, label) AS providers, count(label) AS provider_count
+FROM latest v LEFT JOIN labels USING (policy_ref) WHERE upper(trim(v.product)) = 'CA' GROUP BY ALL
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from coverlake.functions.coerce import utc_date
 from coverlake.functions.text import is_renewal_number
+from coverlake.operators.relational import latest_as_of
 from coverlake.plans.reports import exposure_rows
 from coverlake.sources.tables import Tables
 
@@ -21,11 +22,8 @@ def audit_commissions(lines: DataFrame, versions: DataFrame) -> DataFrame:
     """
     v = versions.where("txn_status = 'Committed'").select(
         "policy_number", F.col("txn_effective_date").alias("since"), "txn_number", "policy_ref", "renewal_rate", "new_business_rate")
-    # Only the line's key and date take part in the choice; the other columns are joined back to it.
-    chosen = (lines.select("commission_id", "policy_number", "effective_date").join(v, "policy_number")
-              .where("since <= effective_date").groupBy("commission_id")
-              .agg(F.max(F.struct("since", "txn_number", "policy_ref", "renewal_rate", "new_business_rate")).alias("version")))
-    rows = lines.join(chosen, "commission_id", "left").withColumn("agreed_rate", F.when(
+    rows = latest_as_of(lines, v, "policy_number", "effective_date", ["since", "txn_number", "policy_ref"], "version")
+    rows = rows.withColumn("agreed_rate", F.when(
         is_renewal_number("policy_number"), F.col("version.renewal_rate")).otherwise(F.col("version.new_business_rate")).cast("decimal(9,4)"))
     expected = F.round(F.col("paid_premium") * F.col("agreed_rate") * F.lit("0.01").cast("decimal(2,2)"), 2).cast(MONEY)
     rows = rows.withColumn("expected", expected).withColumn("difference", (F.col("amount") - F.col("expected")).cast(MONEY))

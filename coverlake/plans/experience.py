@@ -1,10 +1,11 @@
 """Premium and loss experience reports.
 
-All measures of a report run in one plan over a small periods table: for
-each report month, range 1 is the month, range 2 the year to date and
+For each report month, range 1 is the month, range 2 the year to date and
 range 3 the thirteen months ending with it (one period per month, keeping
-its source month).  Facts are scanned once and joined to the periods,
-instead of re-running a query per period.  Measures come from
+its source month).  The running month is reported with what is booked so far.
+Premium, commission and claims are summed once per calendar month, and the ranges add up
+those sums.  Earned premium doesn't add up over months, so it is computed once
+for each distinct period.  Measures come from
 ``premium``, ``claims`` and ``fees`` and are stacked by reporting group
 with zeros for the measures a source lacks, then summed.
 """
@@ -12,17 +13,19 @@ with zeros for the measures a source lacks, then summed.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverlake.functions.coerce import utc_date
 from coverlake.functions.text import base_number, policy_type
+from coverlake.operators.periods import assign_periods
 from coverlake.operators.relational import latest_per_key
 from coverlake.plans import claims as claims_
 from coverlake.plans import fees as fees_
 from coverlake.plans import premium
-from coverlake.session import materialize, run_dir
+from coverlake.session import materialize, run_dir, store_columns
 from coverlake.sources.tables import Tables, read_path, replace_partitions, replace_periods
 
 MONEY = "decimal(18,2)"
@@ -47,12 +50,12 @@ def _add_months(d: dt.date, n: int) -> dt.date:
 
 
 def report_months(as_of: str, months: int) -> list[dt.date]:
-    """First days of the last ``months`` closed months before ``as_of``."""
-    return [_add_months(_month(as_of), -1 - k) for k in range(months)]
+    """First days of the running month and those before it, ``months`` in all."""
+    return [_add_months(_month(as_of), -k) for k in range(months)]
 
 
 def experience_periods(spark: SparkSession, as_of: str, months: int = 2) -> DataFrame:
-    """Periods for the last ``months`` closed months before ``as_of``: month, YTD and 13 months."""
+    """Periods of each report month: the month, the year to date and thirteen months."""
     rows = []
     for m in report_months(as_of, months):
         rows.append((m, 1, m, _add_months(m, 1), m))
@@ -65,7 +68,6 @@ def experience_periods(spark: SparkSession, as_of: str, months: int = 2) -> Data
 
 def fee_rows(t: Tables, periods: DataFrame) -> DataFrame:
     """Fee income per period and reporting group; the fee code stands in the coverage column."""
-    from coverlake.operators.periods import assign_periods
     pol = (t.policy_versions.where(F.col("txn_status") == "Committed")
            .select("company", "state", "product", utc_date(F.col("txn_date")).alias("fee_date"), F.explode("fees_and_taxes").alias("f")))
     code = F.col("f.code")
@@ -89,12 +91,25 @@ def fee_rows(t: Tables, periods: DataFrame) -> DataFrame:
 
 def written_policies(rows: DataFrame, periods: DataFrame) -> DataFrame:
     """(period, policy_number) of policies with written premium rows booked in the period."""
-    from coverlake.operators.periods import assign_periods
     booked = premium.booking_date(F.col("booked_date"), F.col("txn_effective_date"))
     return assign_periods(rows.select("policy_number", "booked_date", "txn_effective_date"), periods, booked) \
         .select(*periods.columns, "policy_number")
 
 
+def monthly_sums(t: Tables, rows: DataFrame, periods: DataFrame, with_claims: bool = True) -> DataFrame:
+    """Written premium, commission and claims per calendar month and group, for the months that ``periods`` touch."""
+    first, end = periods.agg(F.min("period_start"), F.max("period_end")).first()
+    inside = lambda date: (date >= F.lit(first)) & (date < F.lit(end))
+    booked = rows.where(inside(premium.booking_date(F.col("booked_date"), F.col("txn_effective_date"))))
+    parts = [premium.written_premium(None, None, rows=booked), premium.commission_sums(None, None, rows=booked)]
+    if with_claims:
+        parts.append(claims_.claim_measures(t.claim_postings.where(inside(F.col("acc_date"))), t.code_values)
+                     .withColumnRenamed("lob", "policy_type"))
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    measures = [c for c in stacked.columns if c not in ("period_start", "period_end", *GROUP)]
+    return stacked.groupBy(F.col("period_start").alias("month"), *GROUP).agg(*[F.sum(m).alias(m) for m in measures])
+
+
 def stacked_measures(t: Tables, periods: DataFrame, claims_with_premium_only: bool = False) -> DataFrame:
     """All experience measures per period and group, zero where a source has no rows.
 
@@ -106,23 +121,21 @@ def stacked_measures(t: Tables, periods: DataFrame, claims_with_premium_only: bo
     written premium in the same period.
     """
     v, c = t.policy_versions, t.coverage_premiums
-    point = periods.where(F.col("date_range") == 1)
-    rows = materialize(t.spark, premium.version_coverages(v, c))
+    point, distinct = periods.where(F.col("date_range") == 1), periods.select("period_start", "period_end").distinct()
+    rows = store_columns(t.spark, premium.version_coverages(v, c), "version_coverages")
+    months = assign_periods(monthly_sums(t, rows, periods, with_claims=not claims_with_premium_only), periods, F.col("month"))
+    sums = months.groupBy(*periods.columns, *GROUP).agg(*[F.sum(m).alias(m) for m in months.columns if m not in ("month", *periods.columns, *GROUP)])
     parts = [
-        premium.written_premium(v, c, periods, rows),
-        premium.commission(v, c, periods, rows),
-        premium.earned_premium(v, c, periods, rows).withColumnRenamed("earned_prem", "EarnedPrem"),
+        sums.withColumn("commission", premium.commission_amount(F.col("percent_sum"))).drop("percent_sum"),
+        premium.earned_premium(v, c, distinct, rows).withColumnRenamed("earned_prem", "EarnedPrem").join(F.broadcast(periods), ["period_start", "period_end"]),
         premium.unearned_premium(v, c, point, rows).withColumnRenamed("unearned_prem", "UnearnedPrem"),
         premium.inforce(v, c, point),
-        claims_.claim_measures(t.claim_postings, t.code_values, periods,
-                               policies=written_policies(rows, periods) if claims_with_premium_only else None)
-        .withColumnRenamed("lob", "policy_type").withColumnRenamed("incurred", "Incurred")
-        .drop("paid_loss", "paid_expense"),
         fee_rows(t, point),
     ]
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p, allowMissingColumns=True)
+    if claims_with_premium_only:  # whether a claim counts depends on the whole period
+        parts.append(claims_.claim_measures(t.claim_postings, t.code_values, periods, policies=written_policies(rows, periods))
+                     .withColumnRenamed("lob", "policy_type"))
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).withColumnRenamed("incurred", "Incurred")
     sums = [F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in EXPERIENCE_MEASURES]
     return stacked.groupBy(*periods.columns, *GROUP).agg(*sums)
 
@@ -155,7 +168,7 @@ def experience(t: Tables, periods: DataFrame, claims_with_premium_only: bool = F
 
 def experience_report(spark: SparkSession, folder: str, as_of: str = "2026-01-15", months: int = 2,
                       claims_with_premium_only: bool = False) -> DataFrame:
-    """Experience per group for the last closed months: month, year to date and thirteen months."""
+    """Experience per group for the running month and those before: month, year to date and thirteen months."""
     t = Tables(spark, folder)
     return experience(t, experience_periods(spark, as_of, months), claims_with_premium_only)
 
@@ -190,20 +203,21 @@ def range_label(date_range: Column) -> Column:
     return label
 
 
+def compare_totals(stored: DataFrame, detail: DataFrame) -> DataFrame:
+    """Control totals of a stored report, and whether those of the detail it came from are the same."""
+    measures = ["rows", *CONTROL_MEASURES]
+    expected = control_totals(detail).select("reporting_period", "date_range", *[F.col(c).alias(f"d_{c}") for c in measures])
+    out = control_totals(stored).join(expected, ["reporting_period", "date_range"], "full")
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"d_{c}")) for c in measures])
+    return out.select("reporting_period", "date_range", range_label(F.col("date_range")).alias("period_label"), *measures, same.alias("matches_detail"))
+
+
 def experience_control_totals(spark: SparkSession, folder: str, as_of: str = "2026-01-15", months: int = 2) -> DataFrame:
     """Control totals of the stored report after a refresh, checked against the detail."""
-    detail = experience_report(spark, folder, as_of, months)
+    detail = materialize(spark, experience_report(spark, folder, as_of, months))
     target = run_dir(spark, "experience_report")
     refresh(detail, target)
-    stored = control_totals(read_path(spark, target))
-    expected = control_totals(detail).select("reporting_period", "date_range",
-                                             *[F.col(c).alias(f"d_{c}") for c in ["rows", *CONTROL_MEASURES]])
-    out = stored.join(expected, ["reporting_period", "date_range"], "full")
-    same = F.lit(True)
-    for c in ["rows", *CONTROL_MEASURES]:
-        same = same & F.col(c).eqNullSafe(F.col(f"d_{c}"))
-    return out.select("reporting_period", "date_range", range_label(F.col("date_range")).alias("period_label"), "rows",
-                      *CONTROL_MEASURES, same.alias("matches_detail"))
+    return compare_totals(read_path(spark, target), detail)
 
 
 def p4_periods(spark: SparkSession, as_of: str) -> DataFrame:
@@ -223,7 +237,7 @@ def premium_and_paid_loss(spark: SparkSession, folder: str, as_of: str = "2026-0
     t = Tables(spark, folder)
     periods = p4_periods(spark, as_of)
     v, c = t.policy_versions, t.coverage_premiums
-    rows = materialize(spark, premium.version_coverages(v, c))
+    rows = store_columns(spark, premium.version_coverages(v, c), "version_coverages")
     parts = [
         premium.written_premium(v, c, periods, rows).drop("cancelled"),
         premium.commission(v, c, periods, rows),

@@ -110,17 +110,27 @@ def commission_rate(coverage: Column, agent_commission: Column) -> Column:
     return F.coalesce(total, zero)
 
 
-def commission(versions: DataFrame, coverages: DataFrame, periods: DataFrame | None = None,
-               rows: DataFrame | None = None) -> DataFrame:
-    """Agent commission on written premium per period (default: booking month) and group."""
+def commission_sums(versions: DataFrame, coverages: DataFrame, periods: DataFrame | None = None,
+                    rows: DataFrame | None = None) -> DataFrame:
+    """Exact sums of premium times commission percent per period (default: booking month) and group."""
     rows = version_coverages(versions, coverages) if rows is None else rows
     rows, pcols = periodize(rows, periods, booking_date(F.col("booked_date"), F.col("txn_effective_date")))
     rate = commission_rate(F.col("coverage"), F.col("agent_commission"))
     rows = rows.withColumn("_amount", F.coalesce(F.col("cov_effective_premium"), F.lit(0)) * rate)
-    out = rows.groupBy(*pcols, *group_columns(rows)).agg(F.sum("_amount").alias("c"))
-    # Rates are percents.  The exact sum is divided, and rounded once.
-    hundredth = F.col("c").cast("decimal(32,6)") * F.lit("0.01").cast("decimal(2,2)")
-    return out.select(*pcols, *GROUP, F.round(hundredth, 2).cast(MONEY).alias("commission"))
+    return rows.groupBy(*pcols, *group_columns(rows)).agg(F.sum("_amount").alias("percent_sum"))
+
+
+def commission_amount(percent_sum: Column) -> Column:
+    """Rates are percents.  The exact sum is divided, and rounded once."""
+    hundredth = percent_sum.cast("decimal(32,6)") * F.lit("0.01").cast("decimal(2,2)")
+    return F.round(hundredth, 2).cast(MONEY)
+
+
+def commission(versions: DataFrame, coverages: DataFrame, periods: DataFrame | None = None,
+               rows: DataFrame | None = None) -> DataFrame:
+    """Agent commission on written premium per period (default: booking month) and group."""
+    sums = commission_sums(versions, coverages, periods, rows)
+    return sums.select(*[c for c in sums.columns if c != "percent_sum"], commission_amount(F.col("percent_sum")).alias("commission"))
 
 
 # ---------------------------------------------------------------- segments, earned, unearned

@@ -225,6 +225,17 @@ def transaction_label(as_of: Column) -> Column:
             .otherwise(ty))
 
 
+def client_names(clients: DataFrame) -> DataFrame:
+    """policy_ref and ``client`` of each version with a client, without regard to case and blanks around the name."""
+    name = F.upper(F.trim("client"))
+    return clients.where(name != "").select("policy_ref", name.alias("client"))
+
+
+def of_client(rows: DataFrame, clients: DataFrame, client: str) -> DataFrame:
+    """The rows (by policy_ref) that belong to one client."""
+    return rows.join(client_names(clients).where(F.col("client") == client.strip().upper()), "policy_ref", "left_semi").select(*rows.columns)
+
+
 def daily_feed(versions: DataFrame, as_of: str, latest_term_only: bool = False) -> DataFrame:
     """Expired current documents and labelled versions.
 
@@ -248,9 +259,11 @@ def daily_feed(versions: DataFrame, as_of: str, latest_term_only: bool = False)
 
 
 def daily_transactions(spark: SparkSession, folder: str, as_of: str = "2026-06-30",
-                       latest_term_only: bool = False) -> DataFrame:
-    """Daily transaction feed: labelled versions plus expired current documents."""
-    return daily_feed(Tables(spark, folder).policy_versions, as_of, latest_term_only)
+                       latest_term_only: bool = False, client: str | None = None) -> DataFrame:
+    """Daily transaction feed: labelled versions plus expired current documents, of one ``client`` or all."""
+    t = Tables(spark, folder)
+    rows = daily_feed(t.policy_versions, as_of, latest_term_only)
+    return rows if client is None else of_client(rows, t.policy_clients, client)
 
 
 def selected_plan(payplans: Column) -> Column:
@@ -344,10 +357,11 @@ def signature_list(versions: DataFrame, codes: DataFrame, statuses: list[str] |
         F.coalesce(F.col("flag"), F.lit(0)).alias("policy_cancelled_flag"))
 
 
-def pending_signature(spark: SparkSession, folder: str) -> DataFrame:
-    """Policy versions for the e-signature follow-up with plan, agency labels, contacts and status flag."""
+def pending_signature(spark: SparkSession, folder: str, client: str | None = None) -> DataFrame:
+    """Policy versions for the e-signature follow-up with plan, agency labels, contacts and status flag, of one ``client`` or all."""
     t = Tables(spark, folder)
-    return signature_list(t.policy_versions, t.code_values)
+    rows = signature_list(t.policy_versions, t.code_values)
+    return rows if client is None else of_client(rows, t.policy_clients, client)
 
 
 def call_list(versions: DataFrame, as_of: str) -> DataFrame:

@@ -92,3 +92,10 @@ def materialize(spark: SparkSession, df):
     """
     shared_dir(spark)
     return df.checkpoint(eager=True)
+
+
+def store_columns(spark: SparkSession, df, name: str):
+    """Like ``materialize``, but written by column: right for wide rows of which each branch reads a few columns."""
+    path = run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
