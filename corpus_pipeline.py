@@ -31,17 +31,27 @@ def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every group of near copies."""
-    copies = simhash.near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of every group of near copies, that with the smallest doc_id.
+
+    Rows are told apart by all their columns, so repeated doc_ids and rows without one are documents like
+    others: of copies one stays, and different texts stay that share a doc_id.
+    """
+    row = F.xxhash64(*docs.columns)
+    groups = simhash.near_duplicates(docs.select(row.alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id").distinct()
+    ids = docs.select(row.alias("row"), "doc_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
+    kept = groups.join(ids, "row").groupBy("component_id").agg(first.alias("_row")).select("_row")
+    return docs.withColumn("_row", row).join(kept, "_row", "left_semi").dropDuplicates(["_row", "doc_id"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove passages that stand in an earlier document, or earlier in the same one."""
-    others = tuple(c for c in docs.columns if c not in ("text", "n_chars"))
-    cut = phrases.remove_repeated_passages(docs, columns=(*others, "text"))
+    others = {c: f"other_{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text", "n_chars")}  # whatever they are called
+    renamed = docs.select("doc_id", "text", *[F.col(f"`{c}`").alias(name) for c, name in others.items()])
+    cut = phrases.remove_repeated_passages(renamed, columns=tuple(renamed.columns))
     text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
-    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    back = {"doc_id": F.col("doc_id"), "text": text, "n_chars": F.length(text).cast("long")} | {c: F.col(name) for c, name in others.items()}
+    return cut.select(*[back[c].alias(c) for c in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import math
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -166,17 +167,18 @@ def near_duplicate_vectors(embeddings: DataFrame, cosine: float = LEAST_COSINE)
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` of every row of ``embeddings`` (vec_id, embedding).
 
     Vectors with a cosine of ``cosine`` or more are linked; ``component_id`` is the smallest vec_id that links
-    reach, and a vector with its own is kept.  Null, zero and non-finite vectors, and those of another
-    length than most, link with nothing.  Repeated rows are vectors of their own.
+    reach, and a vector with its own is kept.  Null, zero and non-finite vectors link with nothing, nor do vectors
+    of different lengths with each other.  Repeated rows are vectors of their own.
     """
     spark = embeddings.sparkSession
     rows = embeddings.select("vec_id", "embedding").withColumn("vector", F.when(comparable(), F.col("embedding")))
-    sizes = rows.groupBy(F.size("vector").alias("size")).count().where("size > 0").orderBy(F.desc("count"), "size").first()
-    dimension = sizes["size"] if sizes else 1
-    rows = rows.withColumn("vector", F.when(F.size("vector") == dimension, F.col("vector"))).select("vec_id", "vector")
+    rows = rows.select("vec_id", "vector")
     classes = materialize(spark, rows.where("vector is not null and vec_id is not null").groupBy(F.col("vector").alias("embedding"))
                           .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
-    links = materialize(spark, vector_links(classes, dimension, cosine))
+    # Most tables have one length; each is a search of its own.
+    lengths = [row.size for row in classes.groupBy(F.size("embedding").alias("size")).count().where("count > 1").orderBy("size").collect()]
+    links = materialize(spark, reduce(DataFrame.union, [vector_links(classes.where(F.size("embedding") == n), n, cosine) for n in lengths],
+                                      spark.createDataFrame([], "a long, b long, linked long")))
     counts = links.groupBy(F.col("a").alias("id")).agg(F.sum("linked").alias("others"))
     components = connected_components(links.select("a", "b"))
     found = (classes.join(counts, "id", "left").join(components, F.col("id") == F.col("node"), "left")

@@ -47,3 +47,10 @@ def test_embeddings(spark):
     assert (links <= near.sum(1)).all() and links.sum() >= 0.98 * near.sum() > 1000
     assert all(found[2000 + i].n_links == 0 and found[2000 + i].kept for i in range(len(odd)))
     assert all(r.kept == (r.vec_id == r.component_id) for r in found.values())
+
+
+def test_vectors_of_each_length_are_compared(spark):
+    rows = [(1, [1.0, 2.0, 3.0, 4.0]), (2, [1.0, 2.0, 3.0, 4.1]), (3, [5.0, 1.0, 1.0]), (4, [5.0, 1.0, 1.1]), (5, [5.0, 1.0, 1.0]), (6, [1.0, 2.0]), (7, None)]
+    found = embeddings.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {1: (1, 1), 2: (1, 1), 3: (2, 3), 4: (2, 3), 5: (2, 3), 6: (0, 6), 7: (0, 7)}
+    assert embeddings.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
