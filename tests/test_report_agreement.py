@@ -17,7 +17,7 @@ def test_monthly_measures_agree(spark, small):
     month = dt.date(2025, 12, 1)
     written = premium.written_premium_by_month(spark, small).where(F.col("month") == month)
     commission = premium.commission_by_month(spark, small).where(F.col("month") == month)
-    report = experience.experience_report(spark, small, as_of="2026-01-15", months=1)
+    report = experience.experience_report(spark, small, as_of="2025-12-31", months=1)
     month_rows = report.where((F.col("date_range") == 1) & (F.col("reporting_period") == month))
     exp = by_group(month_rows, ["grosswritten", "netwritten", "commission"])
     w = by_group(written, ["grosswritten", "netwritten"])
@@ -33,7 +33,7 @@ def test_monthly_measures_agree(spark, small):
 
 
 def test_year_to_date_is_sum_of_months(spark, small):
-    report = experience.experience_report(spark, small, as_of="2026-01-15", months=1)
+    report = experience.experience_report(spark, small, as_of="2025-12-31", months=1)
     ytd = report.where(F.col("date_range") == 2).groupBy().agg(F.sum("netwritten")).first()[0]
     months = premium.written_premium_by_month(spark, small).where(F.year("month") == 2025).groupBy().agg(F.sum("netwritten")).first()[0]
     assert ytd == months
@@ -42,7 +42,7 @@ def test_year_to_date_is_sum_of_months(spark, small):
 def test_month_range_measures_agree_with_monthly_jobs(spark, small):
     from coverlake.plans import claims, fees
     month = dt.date(2025, 12, 1)
-    report = experience.experience_report(spark, small, as_of="2026-01-15", months=1)
+    report = experience.experience_report(spark, small, as_of="2025-12-31", months=1)
     rows = report.where((F.col("date_range") == 1) & (F.col("reporting_period") == month))
     exp = by_group(rows, ["EarnedPrem", "UnearnedPrem", "inforce_prem", "inforce_policies", "Incurred", "paid"])
     jobs = {
@@ -63,7 +63,7 @@ def test_month_range_measures_agree_with_monthly_jobs(spark, small):
 
 def test_ranges_and_ratios(spark, small):
     from decimal import ROUND_HALF_UP, Decimal
-    report = experience.experience_report(spark, small, as_of="2026-01-15", months=1).cache()
+    report = experience.experience_report(spark, small, as_of="2025-12-31", months=1).cache()
     monthly_written = premium.written_premium_by_month(spark, small)
     monthly_earned = premium.earned_premium_by_month(spark, small, "2024-12", "2025-12")
     written = {(r["month"], *[r[g] for g in GROUP]): r["netwritten"] for r in monthly_written.collect()}
