@@ -1,27 +1,33 @@
 """Removal of long byte strings that occur more than once, found with suffix arrays.
 
 Spans of text that share an anchor but differ are gathered into shards.  Each shard gets a suffix array,
-refined from groups of equal eight-byte beginnings by doubling, up to the length of a window.  Windows of
-an anchor that fills several shards are merged across them.
+refined from groups of equal eight-byte beginnings by doubling, up to the length of a window.
+
+An anchor that fills several shards is spread over tasks.  Its shards also return their text in pieces of a few
+windows, keyed by what these windows have in common, and the pieces are compared in the same way.  Only
+if a piece's key fills several shards again do single windows, by their hashes, have to meet.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverlake.llm.spans import SPAN_SCHEMA, compare_spans, covered, find_spans, span_rows, spans_by_document
-from coverlake.llm.texts import BYTE_VALUES, byte_slices, prefix_sums, range_hashes, read_documents
+from coverlake.llm.spans import SPAN_SCHEMA, compare_spans, covered, find_spans, span_rows
+from coverlake.llm.texts import BYTE_VALUES, byte_slices, mix, prefix_sums, range_hashes, read_documents
 from coverlake.session import materialize
 
 WINDOW_BYTES = 400
 PHRASE_BYTES = 32
 # Text of one suffix array.
 SHARD_BYTES = 2 << 20
+# Pieces that a window's length is divided into where an anchor fills several shards.
+PIECES = 8
 
 
 def equal_beginnings(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -60,32 +66,97 @@ def equal_beginnings(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndar
     return order, rank[:size]
 
 
-def _resolve(rows: list[tuple], cut: set[int], window: int) -> pa.RecordBatch:
-    """Repeated windows of the rows of one shard; of ``cut`` anchors every different window, to be merged."""
-    data = np.frombuffer(b"".join(r[4] for r in rows), np.uint8)
-    begins = np.concatenate([[0], np.cumsum([len(r[4]) for r in rows])])
-    counts = np.array([r[3] for r in rows])
+def _pieces(data: np.ndarray, at: np.ndarray, row: np.ndarray, anchor: np.ndarray, places: np.ndarray, window: int, phrase: int, block: int) -> tuple[np.ndarray, ...]:
+    """Runs of up to ``block`` windows whose common text is their key: first window, number of windows, and key.
+
+    The windows begin ``at`` these places of ``data``, in these rows; ``anchor`` is each row's anchor, and ``places`` are the row
+    of every byte.  A window is aligned by the first place of its anchor in it, so equal windows get equal keys.
+    Of equal runs only one is returned.
+    """
+    prefix = prefix_sums(BYTE_VALUES[data])
+    begin = np.arange(len(data) - phrase + 1)
+    phrases = range_hashes(prefix, begin, begin + phrase).view(np.int64)
+    anchored = np.flatnonzero(phrases == anchor[places[:len(begin)]])
+    aligned = anchored[np.searchsorted(anchored, at)]
+    step = (aligned - at) // block
+    core = aligned - step * block
+    new = np.concatenate([[True], (core[1:] != core[:-1]) | (step[1:] != step[:-1]) | (row[1:] != row[:-1])])
+    first = np.flatnonzero(new)
+    count = np.diff(np.append(first, len(at)))
+    start, core = at[first], core[first]
+    key = range_hashes(prefix, core, core + window - block + 1) ^ mix(step[first].astype(np.uint64))
+    content = range_hashes(prefix, start, start + count - 1 + window) ^ mix(key)
+    one = np.unique(content, return_index=True)[1]
+    return first[one], count[one], key[one].view(np.int64)
+
+
+def _resolve(rows: list[tuple], cut: set[int], window: int, phrase: int, block: int) -> pa.RecordBatch:
+    """Repeated windows of the rows of one shard, as runs; of ``cut`` keys also all different pieces, to meet those of other shards."""
+    data = np.frombuffer(b"".join(r[5] for r in rows), np.uint8)
+    sizes = np.array([len(r[5]) for r in rows])
+    begins = np.cumsum(sizes) - sizes
+    key, anchor, doc_id, start, counts = (np.array([r[i] for r in rows]) for i in range(5))
     row = np.repeat(np.arange(len(rows)), counts)
     offset = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
     _, rank = equal_beginnings(data, window)
     at = begins[row] + offset
     group = rank[at]
     often = np.bincount(group, minlength=len(data))[group] > 1
-    anchor, doc_id, start = (np.array([r[i] for r in rows]) for i in range(3))
-    # Runs of repeated windows in one row.
-    edge = np.flatnonzero(np.diff(np.concatenate([[0], often.astype(np.int8), [0]])) | np.concatenate([[0], row[1:] != row[:-1], [0]]))
-    edge = np.unique(np.concatenate([edge, [0, len(often)]])) if len(often) else edge
-    first, size = edge[:-1], np.diff(edge)
+    new = np.concatenate([[True], (row[1:] != row[:-1]) | (often[1:] != often[:-1])])
+    first = np.flatnonzero(new)
+    size = np.diff(np.append(first, len(row)))
     first, size = first[often[first]], size[often[first]]
-    parts = [(np.zeros(len(first), np.int64), np.zeros(len(first), np.int64), doc_id[row[first]], start[row[first]] + offset[first], size, np.ones(len(first), bool))]
-    if cut:
-        one = np.unique(group[np.isin(anchor[row], list(cut))], return_index=True)[1]
-        one = np.flatnonzero(np.isin(anchor[row], list(cut)))[one]
-        hashes = range_hashes(prefix_sums(BYTE_VALUES[data]), at[one], at[one] + window).view(np.int64)
-        parts.append((hashes, hashes, doc_id[row[one]], start[row[one]] + offset[one], np.ones(len(one), np.int64), np.zeros(len(one), bool)))
+    none = np.zeros(len(first), np.int64)
+    parts = [(none, none, doc_id[row[first]], start[row[first]] + offset[first], size, np.ones(len(first), bool))]
+    texts = [None] * len(first)
+    there = np.flatnonzero(np.isin(key, list(cut))[row])
+    if len(there):
+        piece, size, keys = _pieces(data, at[there], row[there], anchor, np.repeat(np.arange(len(rows)), sizes), window, phrase, block)
+        piece = there[piece]
+        parts.append((keys, anchor[row[piece]], doc_id[row[piece]], start[row[piece]] + offset[piece], size, np.zeros(len(piece), bool)))
+        # A single window is known by its key alone.
+        texts += [None if block == 1 else data[i:i + n - 1 + window].tobytes() for i, n in zip(at[piece].tolist(), size.tolist(), strict=True)]
     columns = [np.concatenate(x) for x in zip(*parts, strict=True)]
     kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.bool_())
-    return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["anchor", "content", "doc_id", "start", "count", "repeated"])
+    return pa.record_batch([*(pa.array(c, k) for c, k in zip(columns, kinds, strict=True)), pa.array(texts, pa.binary())],
+                           ["key", "anchor", "doc_id", "start", "count", "repeated", "text"])
+
+
+def _in_parts(spans: DataFrame, window: int, part_bytes: int) -> DataFrame:
+    """Add ``part``: 0, or the part that a span belongs to if the text of its key would fill more than one."""
+    size = F.sum(F.col("count") + F.lit(window - 1).cast("long"))
+    crowded = spans.groupBy("key").agg(F.ceil(size / part_bytes).alias("parts")).where("parts > 1")
+    part = F.coalesce(F.pmod(F.xxhash64("doc_id", "start"), F.col("parts")) + 1, F.lit(0)).cast("int")
+    return spans.join(crowded, "key", "left").withColumn("part", part).drop("parts")
+
+
+def _compare_texts(rows: DataFrame, window: int, phrase: int, block: int, shard_bytes: int) -> DataFrame:
+    """Compare the windows in the ``text`` of rows with one ``key``, shard by shard.
+
+    A key whose text fills several shards also gives its different pieces of ``block`` windows, with new keys, to be compared again.
+    """
+    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size, cut, last = [], 0, set(), None
+        for batch in batches:
+            for part, *row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                place = (row[0], part, row[2], row[3])
+                if place == last:  # a copy of the same document's row
+                    continue
+                same = last is not None and place[:2] == last[:2]
+                if held and size + len(row[5]) > (shard_bytes if same else shard_bytes // 2):
+                    yield _resolve(held, cut | ({row[0]} if same else set()), window, phrase, block)
+                    held, size, cut = [], 0, {row[0]} if same else set()
+                if part:
+                    cut.add(row[0])
+                held.append(row)
+                size += len(row[5])
+                last = place
+        if held:
+            yield _resolve(held, cut, window, phrase, block)
+
+    columns = ["part", "key", "anchor", "doc_id", "start", "count", "text"]
+    return (rows.repartition("key", "part").sortWithinPartitions("key", "part", "doc_id", "start").select(columns)
+            .mapInArrow(shards, "key long, anchor long, doc_id long, start int, count int, repeated boolean, text binary"))
 
 
 def repeated_strings(docs: DataFrame, window: int = WINDOW_BYTES, phrase: int = PHRASE_BYTES, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -108,32 +179,23 @@ def repeated_strings(docs: DataFrame, window: int = WINDOW_BYTES, phrase: int =
                 for s in wanted:
                     for at in range(0, s["count"], shard_bytes // 2):
                         count = min(shard_bytes // 2, s["count"] - at)
-                        rows.append((s["anchor"], doc_id, s["start"] + at, count, data[s["start"] + at:s["start"] + at + count - 1 + window]))
-            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
+                        rows.append((s["part"], s["key"], s["key"], doc_id, s["start"] + at, count, data[s["start"] + at:s["start"] + at + count - 1 + window]))
+            kinds = (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
             for i in range(0, len(rows), 4096):
-                yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows[i:i + 4096], strict=True), kinds, strict=True)], ["anchor", "doc_id", "start", "count", "text"])
-
-    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size, cut = [], 0, None
-        for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if held and size + len(row[4]) > shard_bytes:
-                    goes_on = held[-1][0] == row[0]
-                    yield _resolve(held, {x for x in (cut, row[0] if goes_on else None) if x is not None}, window)
-                    held, size, cut = [], 0, row[0] if goes_on else None
-                held.append(row)
-                size += len(row[4])
-        if held:
-            yield _resolve(held, set() if cut is None else {cut}, window)
+                yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows[i:i + 4096], strict=True), kinds, strict=True)],
+                                      ["part", "key", "anchor", "doc_id", "start", "count", "text"])
 
     spark, docs = docs.sparkSession, docs.select("doc_id", "text").where("doc_id is not null")
     found = materialize(spark, compare_spans(docs.mapInArrow(spans, SPAN_SCHEMA), keep_first=False))
-    rows = (docs.join(spans_by_document(found, "compare"), "doc_id").mapInArrow(texts, "anchor long, doc_id long, start int, count int, text binary")
-            .repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start"))
-    resolved = materialize(spark, rows.mapInArrow(shards, "anchor long, content long, doc_id long, start int, count int, repeated boolean"))
-    merged = compare_spans(resolved.where("not repeated").select("anchor", "content", "doc_id", "start", "count", F.lit(0).cast("byte").alias("state")), keep_first=False)
+    unsure = _in_parts(found.where("compare").select(F.col("anchor").alias("key"), "doc_id", "start", "count"), window, shard_bytes // 2)
+    unsure = unsure.groupBy("doc_id").agg(F.collect_list(F.struct("key", "part", "start", "count")).alias("spans"))
+    rows = docs.join(unsure, "doc_id").mapInArrow(texts, "part int, key long, anchor long, doc_id long, start int, count int, text binary")
+    by_anchor = materialize(spark, _compare_texts(rows, window, phrase, max(2, window // PIECES), shard_bytes))
+    pieces = _in_parts(by_anchor.where("not repeated").drop("repeated"), window, shard_bytes // 2)
+    by_piece = materialize(spark, _compare_texts(pieces, window, phrase, 1, shard_bytes))
+    single = by_piece.where("not repeated").select(F.col("key").alias("anchor"), F.col("key").alias("content"), "doc_id", "start", "count", F.lit(0).cast("byte").alias("state"))
     columns = ["doc_id", "start", "count"]
-    return (found.where("repeated").select(columns).union(resolved.where("repeated").select(columns)).union(merged.where("repeated").select(columns)))
+    return reduce(DataFrame.union, [x.where("repeated").select(columns) for x in (found, by_anchor, by_piece, compare_spans(single, keep_first=False))])
 
 
 def remove_repeated_strings(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
