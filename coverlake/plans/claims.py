@@ -122,6 +122,32 @@ def claim_development(spark: SparkSession, folder: str) -> DataFrame:
     return develop_claims(t.claim_postings, t.code_values)
 
 
+def project_ultimate(triangle: DataFrame) -> DataFrame:
+    """Expected final cost of each origin quarter by the chain-ladder method on incurred claims.
+
+    A line of business grows from one development quarter to the next as all its origins that have reached
+    the next one did together.  ``to_ultimate`` is the growth still ahead of an origin.
+    """
+    origin = Window.partitionBy("lob", "origin_quarter").orderBy("development_quarter")
+    rows = triangle.withColumn("next", F.lead("incurred").over(origin))
+    now, later = F.sum("incurred").cast("double"), F.sum("next").cast("double")
+    factors = rows.where("next is not null").groupBy("lob", "development_quarter").agg(F.when(now == 0, F.lit(1.0)).otherwise(later / now).alias("factor"))
+    # One row per line of business and development quarter, from the last one back.
+    ahead = F.product("factor").over(Window.partitionBy("lob").orderBy(F.desc("development_quarter")))
+    latest = rows.where("next is null").join(factors.select("lob", "development_quarter", ahead.alias("ahead")), ["lob", "development_quarter"], "left")
+    to_ultimate = F.coalesce("ahead", F.lit(1.0))
+    ultimate, incurred = F.col("incurred").cast("double") * to_ultimate, F.col("incurred").cast("double")
+    return latest.select("lob", "origin_quarter", F.col("development_quarter").alias("latest_quarter"), "claims", "incurred", "paid",
+                         to_ultimate.alias("to_ultimate"), ultimate.alias("ultimate"), (ultimate - incurred).alias("to_come"),
+                         (ultimate - F.col("paid").cast("double")).alias("unpaid"))
+
+
+def claim_reserves(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected final claims cost, and what is still to come, per line of business and quarter of origin."""
+    t = Tables(spark, folder)
+    return project_ultimate(develop_claims(t.claim_postings, t.code_values))
+
+
 # Reference SQL (DuckDB dialect) stating what the monthly claims measures return, used to test them.
 CLAIM_MEASURES_BY_MONTH_SQL = """
 WITH p AS (
